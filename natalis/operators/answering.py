@@ -13,7 +13,6 @@ import re
 from dataclasses import dataclass
 from typing import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,7 +182,3 @@ def latest_cache_entries(cache: DataFrame) -> DataFrame:
     return keyed.groupBy("_key").agg(
         F.min_by("answer", F.struct(-F.unix_micros("created_at"), F.col("cache_id"))).alias("cached_answer")
     )
-
-
-def to_pandas_safe(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf

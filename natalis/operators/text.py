@@ -32,16 +32,13 @@ def clean_text(text: Column, phrases=codes.HEADING_PHRASES) -> Column:
 
 
 def pages_as_documents(pages: DataFrame) -> DataFrame:
-    """Page text with its metadata; the key is ``source#page``."""
-    meta = F.map_concat(
-        F.map_filter("metadata", lambda k, v: ~k.isin("source", "page")),
-        F.create_map(F.lit("source"), F.col("source"), F.lit("page"), F.col("page").cast("string")),
-    )
+    """Page text with its stored metadata (which carries ``source`` and
+    ``page``); the key is ``source#page``."""
     return pages.select(
         "page_id",
         F.concat(F.col("source"), F.lit("#"), F.col("page").cast("string")).alias("doc_key"),
         "text",
-        meta.alias("metadata"),
+        "metadata",
     )
 
 

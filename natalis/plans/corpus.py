@@ -25,6 +25,12 @@ def documents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.pages_as_documents(pages(spark, tables_dir))
 
 
+DOCUMENTS_FROM_PAGES_SQL = """
+SELECT DISTINCT ON (page_id) page_id, source || '#' || page::VARCHAR AS doc_key, text, metadata
+FROM corpus_pages ORDER BY page_id
+"""
+
+
 def chunk_documents(spark: SparkSession, tables_dir: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                     cleaned: bool = False) -> DataFrame:
     p = pages(spark, tables_dir)

@@ -109,3 +109,9 @@ def test_vector_table_rejects_other_encoder(spark, tables, tmp_path):
     assert spark.read.parquet(path).count() == n
     back = C.vector_table_round_trip(spark, tables, path=str(tmp_path / "rt")).count()
     assert back == n
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_documents_from_pages_sql(spark, which, request):
+    t = request.getfixturevalue(which)
+    assert_same(C.documents_from_pages(spark, t), C.DOCUMENTS_FROM_PAGES_SQL, t)
