@@ -59,6 +59,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
