@@ -40,7 +40,9 @@ def chat_history(messages: DataFrame, key: str = "conv_id", order: str = "turn")
     """Each message with the ordered (role, text) of the earlier messages of its chat.
 
     Messages are repartitioned by chat once; dropping repeated (chat, turn)
-    rows and the history window both reuse that partitioning.
+    rows and the history window both reuse that partitioning. The output itself
+    holds each chat's prefix per message, so one chat is one window partition;
+    chats, not messages, are the unit of parallelism.
     """
     once = messages.repartition(key).dropDuplicates([key, order])
     w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

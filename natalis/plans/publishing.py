@@ -164,8 +164,10 @@ def load_normalized_births(spark: SparkSession, tables_dir: str, out_dir: str |
         nan_to_null("IDADEMAE").alias("IDADEMAE"), nan_to_null("RACACORMAE").alias("RACACORMAE"),
         nan_to_null("PESO").alias("PESO"),
     )
+    # Rows stay spread by record (the deduplication's hash partitioning): every
+    # task writes its share of each year, so a large year is not one writer.
     (
-        table.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        table.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year").parquet(out_dir)
     )
     read = births.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read")).unionByName(
