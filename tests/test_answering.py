@@ -94,3 +94,23 @@ def test_answer_chat_sessions(spark, tables):
     assert df.question.str.len().min() > 0
     empty = spark.read.parquet(f"{tables}/chat_messages.parquet").filter((F.col("role") == "human") & (F.length("text") == 0))
     assert empty.join(spark.createDataFrame(df[["conv_id", "turn"]]), ["conv_id", "turn"]).count() == 0
+
+
+def test_cache_hits_and_single_generation(spark, tmp_path):
+    # Made-up prompts and cache rows for the test.
+    from datetime import datetime
+
+    req = spark.createDataFrame(
+        [(1, "m", None, "a"), (2, "m", None, "a"), (3, "m", None, "b"), (4, "m", 0.0, "b"), (5, "m", None, "b ")],
+        "request_id bigint, model string, temperature double, prompt string",
+    )
+    cache = spark.createDataFrame(
+        [(10, datetime(2024, 1, 1), "m", None, "b", "old"), (11, datetime(2024, 2, 1), "m", None, "b", "new"),
+         (12, datetime(2024, 2, 1), "m", None, "b", "other")],
+        "cache_id bigint, created_at timestamp, model string, temperature double, prompt string, answer string",
+    )
+    latest = {r._key: r.cached_answer for r in qa.latest_cache_entries(cache).collect()}
+    assert list(latest.values()) == ["new"]
+    keyed = req.withColumn("_key", qa.generation_key(F.col("model"), F.col("temperature"), F.col("prompt")))
+    hits = keyed.join(qa.latest_cache_entries(cache), "_key", "left").orderBy("request_id").collect()
+    assert [r.cached_answer for r in hits] == [None, None, "new", None, None]
