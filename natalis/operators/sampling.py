@@ -2,9 +2,10 @@
 
 Rows are ordered by a seeded hash of their key (the key breaks hash ties), so a
 seed fixes the choice however the input is partitioned or ordered. Exact sizes
-come from a bucket histogram: rows are bucketed by hash, the bucket counts (a
-bounded table of at most ``max_buckets`` rows) give each bucket's offset, and
-only the one bucket that straddles a cut is ranked row by row.
+come from one histogram pass: rows are bucketed by hash, the bucket counts (a
+bounded table of at most ``HISTOGRAM_BUCKETS`` rows) give the total and each
+bucket's offset, and only the one bucket that straddles a cut is ranked row by
+row.
 """
 
 from __future__ import annotations
@@ -15,36 +16,40 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 65_536
+# Hash slices of the histogram; its bound is also the size of what reaches the driver.
+HISTOGRAM_BUCKETS = 65_536
 
 
 def seeded_hash(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(key))
 
 
-def _bucket_count(n: int) -> int:
-    return max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET + 1))
-
-
 def _bucket(h: Column, buckets: int) -> Column:
     # Order-preserving bucket of a signed 64-bit hash: its rank among equal-width slices.
     raw = F.floor((h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64 / buckets)).cast("int")
     return F.least(raw, F.lit(buckets - 1))
 
 
-def smallest_k_flag(df: DataFrame, key: str, seed: int, k: int, flag: str, n: int | None = None) -> DataFrame:
-    """Mark the ``k`` rows that come first in seeded-hash order.
+def _histogram(df: DataFrame, key: str, seed: int):
+    """Rows tagged with their hash and bucket, and the sorted non-empty
+    (bucket, rows) pairs: one aggregate pass, at most HISTOGRAM_BUCKETS pairs."""
+    tagged = df.withColumn("_h", seeded_hash(key, seed)).withColumn("_bk", _bucket(F.col("_h"), HISTOGRAM_BUCKETS))
+    counts = sorted(tuple(r) for r in tagged.groupBy("_bk").count().collect())
+    return tagged, counts
+
+
+def smallest_k_flag(df: DataFrame, key: str, seed: int, flag: str, k: int | None = None,
+                    fraction: float | None = None) -> DataFrame:
+    """Mark the ``k`` rows (or ceil(fraction x n)) that come first in
+    seeded-hash order.
 
     Buckets wholly before the cut are flagged, buckets after it are not, and
     only the straddling bucket is ranked with a window over that bucket alone.
     """
-    h = seeded_hash(key, seed)
-    if n is None:
-        n = df.count()
-    buckets = _bucket_count(n)
-    tagged = df.withColumn("_h", h).withColumn("_bk", _bucket(F.col("_h"), buckets))
-    counts = sorted(tuple(r) for r in tagged.groupBy("_bk").count().collect())
+    tagged, counts = _histogram(df, key, seed)
+    n = sum(c for _, c in counts)
+    if k is None:
+        k = exact_count(fraction, n)
     cum, cut_bucket, remaining = 0, None, 0
     for b, c in counts:
         if cum + c >= k:
@@ -52,8 +57,7 @@ def smallest_k_flag(df: DataFrame, key: str, seed: int, k: int, flag: str, n: in
             break
         cum += c
     if k <= 0 or cut_bucket is None:
-        value = F.lit(k > 0)
-        return tagged.withColumn(flag, value).drop("_h", "_bk")
+        return tagged.withColumn(flag, F.lit(k > 0)).drop("_h", "_bk")
     before = tagged.filter(F.col("_bk") != cut_bucket).withColumn(flag, F.col("_bk") < cut_bucket)
     w = Window.partitionBy("_bk").orderBy("_h", key)
     at = (
@@ -65,26 +69,24 @@ def smallest_k_flag(df: DataFrame, key: str, seed: int, k: int, flag: str, n: in
     return before.unionByName(at).drop("_h", "_bk")
 
 
-def positions(df: DataFrame, key: str, seed: int, name: str = "position", n: int | None = None) -> DataFrame:
+def positions(df: DataFrame, key: str, seed: int, name: str = "position") -> DataFrame:
     """0-based position of every row in seeded-hash order.
 
-    The bucket offsets (at most ``MAX_BUCKETS`` numbers) are applied as a
-    literal array; ranking is a window partitioned by bucket.
+    Bucket offsets come from the histogram as a table of at most
+    HISTOGRAM_BUCKETS rows, a proven bound, so it is broadcast; ranking is a
+    window partitioned by bucket.
     """
-    if n is None:
-        n = df.count()
-    buckets = _bucket_count(n)
-    tagged = df.withColumn("_h", seeded_hash(key, seed)).withColumn("_bk", _bucket(F.col("_h"), buckets))
-    counts = dict(tuple(r) for r in tagged.groupBy("_bk").count().collect())
+    tagged, counts = _histogram(df, key, seed)
     offsets, cum = [], 0
-    for b in range(buckets):
-        offsets.append(cum)
-        cum += counts.get(b, 0)
-    off = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+    for b, c in counts:
+        offsets.append((b, cum))
+        cum += c
+    off = df.sparkSession.createDataFrame(offsets, "_bk int, _off bigint")
     w = Window.partitionBy("_bk").orderBy("_h", key)
     return (
-        tagged.withColumn(name, F.element_at(off, F.col("_bk") + 1) + F.row_number().over(w) - 1)
-        .drop("_h", "_bk")
+        tagged.join(F.broadcast(off), "_bk")
+        .withColumn(name, F.col("_off") + F.row_number().over(w) - 1)
+        .drop("_h", "_bk", "_off")
     )
 
 
@@ -95,8 +97,7 @@ def exact_count(fraction: float, n: int) -> int:
 
 def train_validation_split(df: DataFrame, key: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``is_validation``: exactly ceil(fraction x n) rows, chosen by seed."""
-    n = df.count()
-    return smallest_k_flag(df, key, seed, exact_count(fraction, n), "is_validation", n)
+    return smallest_k_flag(df, key, seed, "is_validation", fraction=fraction)
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -111,7 +112,7 @@ def undersample(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFram
     minority = min(counts, key=lambda c: (counts[c], c))
     majority = max(counts, key=lambda c: (counts[c], -c))
     m = counts[minority]
-    major = smallest_k_flag(df.filter(F.col(label) == majority), key, seed, m, "_keep", counts[majority])
+    major = smallest_k_flag(df.filter(F.col(label) == majority), key, seed, "_keep", k=m)
     return df.filter(F.col(label) == minority).unionByName(major.filter("_keep").drop("_keep"))
 
 
@@ -132,7 +133,7 @@ def oversample(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFrame
     m, deficit = counts[minority], counts[majority] - counts[minority]
     if deficit == 0:
         return base
-    ranked = positions(df.filter(F.col(label) == minority), key, seed, "_pos", m)
+    ranked = positions(df.filter(F.col(label) == minority), key, seed, "_pos")
     draws = spark.range(deficit).select(
         F.col("id").alias("_draw"),
         F.pmod(F.xxhash64(F.lit(int(seed) + 1), F.col("id")), F.lit(m)).alias("_pos"),

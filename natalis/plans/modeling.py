@@ -23,9 +23,13 @@ LABEL = models.LABEL
 
 
 def split_training_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Training rows with ``is_validation``, materialized and lineage cut."""
-    rows = sampling.train_validation_split(train_rows(spark, tables_dir), "record_id", 0.2, seed)
-    return checkpoint(rows)
+    """Training rows with ``is_validation``, materialized and lineage cut.
+
+    The deduplicated rows are written once; the split's histogram and flag
+    passes then read that copy instead of deduplicating the registry again.
+    """
+    rows = checkpoint(train_rows(spark, tables_dir))
+    return checkpoint(sampling.train_validation_split(rows, "record_id", 0.2, seed))
 
 
 def _scored_validation(model: PipelineModel, split: DataFrame) -> DataFrame:
