@@ -21,6 +21,22 @@ def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages(spark, tables_dir).select("page_id", text.clean_text(F.col("text")).alias("cleaned"))
 
 
+_WS = r"[\s\x{0B}\x{85}\p{Z}]+"
+_HEADINGS = (
+    r"(^|[^\p{L}\p{N}\p{M}_])(?i:resumo|introdução|revisão da literatura|métodos|base de dados)([^\p{L}\p{N}\p{M}_]|$)"
+)
+
+# The same cleaning in DuckDB, whose regular expressions have no Unicode word
+# boundary: a heading must sit between non-word characters, and the deletion is
+# applied twice so headings that share a boundary character are both removed.
+CLEAN_TEXT_SQL = rf"""
+WITH p AS (SELECT DISTINCT ON (page_id) page_id, text FROM corpus_pages ORDER BY page_id),
+c1 AS (SELECT page_id, regexp_replace(text, '{_WS}', ' ', 'g') AS t FROM p),
+c2 AS (SELECT page_id, regexp_replace(regexp_replace(t, '{_HEADINGS}', '\1\2', 'g'), '{_HEADINGS}', '\1\2', 'g') AS t FROM c1)
+SELECT page_id, trim(regexp_replace(lower(t), '{_WS}', ' ', 'g')) AS cleaned FROM c2
+"""
+
+
 def documents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.pages_as_documents(pages(spark, tables_dir))
 

@@ -111,6 +111,12 @@ def test_vector_table_rejects_other_encoder(spark, tables, tmp_path):
     assert back == n
 
 
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_clean_text_sql(spark, which, request):
+    t = request.getfixturevalue(which)
+    assert_same(C.clean_text(spark, t), C.CLEAN_TEXT_SQL, t)
+
+
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_documents_from_pages_sql(spark, which, request):
     t = request.getfixturevalue(which)
