@@ -18,7 +18,7 @@ from natalis.functions.registry import (
     state_code,
 )
 from natalis.operators import prevalence as prev
-from natalis.plans.sql_fragments import ALL_NORMALIZED_CTE, ALL_ROWS_CTE, EXPORT_ROWS_CTE
+from natalis.plans.sql_fragments import ALL_NORMALIZED_CTE, ALL_ROWS_CTE, EXPORT_ROWS_CTE, NORMALIZED_BIRTHS_CTE
 from natalis.sources import csv_files
 from natalis.sources.geo import explode_features
 from natalis.sources.registry import (
@@ -289,7 +289,26 @@ SELECT collection_id, (i - 1)::INTEGER AS feature_no, features[i].properties.sig
 FROM state_shapes, range(1, len(features) + 1) t(i)
 """
 
-READ_SCORING_SHEETS_SQL = "SELECT DISTINCT ON (sheet_id, row_no) sheet_id, row_no, NOME_PACIENTE, " + ", ".join(
+LOAD_NORMALIZED_BIRTHS_SQL = f"""
+WITH {ALL_NORMALIZED_CTE}
+SELECT record_id, source_file, birth_date, year, UF, region, state,
+  CASE WHEN isnan(IDADEMAE) THEN NULL ELSE IDADEMAE END AS IDADEMAE,
+  CASE WHEN isnan(RACACORMAE) THEN NULL ELSE RACACORMAE END AS RACACORMAE,
+  CASE WHEN isnan(PESO) THEN NULL ELSE PESO END AS PESO
+FROM allb
+"""
+
+ATTACH_RATES_TO_FEATURES_SQL = f"""
+WITH {NORMALIZED_BIRTHS_CTE},
+r AS (SELECT ANO, ESTADO, printf('%.2f', 100.0::DOUBLE * sum(LOW_INCL) / count(*)) AS label
+      FROM births WHERE ANO IS NOT NULL GROUP BY ANO, ESTADO),
+y AS (SELECT ESTADO, label FROM r WHERE ANO = (SELECT max(ANO) FROM r)),
+f AS ({EXPLODE_STATE_FEATURES_SQL})
+SELECT f.collection_id, f.feature_no, f.sigla, y.label::DOUBLE AS rate, coalesce(y.label, 'N/A') AS rate_label
+FROM f LEFT JOIN y ON y.ESTADO = f.sigla
+"""
+
+READ_SCORING_SHEETS_SQL ="SELECT DISTINCT ON (sheet_id, row_no) sheet_id, row_no, NOME_PACIENTE, " + ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in codes.SHEET_FEATURES
 ) + " FROM patient_sheets ORDER BY sheet_id, row_no"
 

@@ -251,6 +251,27 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("sheet_id", "row_no", F.inline(F.array(*entries)))
 
 
+def _capped(c: str) -> str:
+    return f"CASE WHEN {c} > 10 THEN 10 ELSE {c} END" if c in codes.COUNT_FEATURES else c
+
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {TRAINING_ROWS_CTE},
+m AS (SELECT {_mode_sql()}),
+tf AS (SELECT {', '.join(f'coalesce({_capped(c)}, m_{c}) AS {c}' for c in codes.CATEGORICAL_FEATURES)} FROM train, m),
+cats AS (
+  {' UNION ALL '.join(f"SELECT '{c}' AS feature, list_sort(list_distinct(list({c}))) AS vals FROM tf" for c in codes.CATEGORICAL_FEATURES)}
+),
+s AS (SELECT DISTINCT ON (sheet_id, row_no) * FROM patient_sheets ORDER BY sheet_id, row_no),
+sv AS (
+  {' UNION ALL '.join(f"SELECT sheet_id, row_no, '{c}' AS feature, coalesce({_sheet_value(c)}, m_{c})::DOUBLE AS value FROM s, m" for c in codes.CATEGORICAL_FEATURES)}
+)
+SELECT sv.sheet_id, sv.row_no, sv.feature, sv.value, (list_position(c.vals, sv.value) - 1)::INTEGER AS slot,
+  len(c.vals)::INTEGER AS n_categories
+FROM sv JOIN cats c USING (feature)
+"""
+
+
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 

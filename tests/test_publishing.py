@@ -15,6 +15,8 @@ CASES = [
     (P.explode_state_features, P.EXPLODE_STATE_FEATURES_SQL),
     (P.read_scoring_sheets, P.READ_SCORING_SHEETS_SQL),
     (P.build_state_map_layer, P.BUILD_STATE_MAP_LAYER_SQL),
+    (P.attach_rates_to_features, P.ATTACH_RATES_TO_FEATURES_SQL),
+    (P.load_normalized_births, P.LOAD_NORMALIZED_BIRTHS_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (T.balanced_class_weights, T.BALANCED_CLASS_WEIGHTS_SQL),
     (T.impute_mean, T.IMPUTE_MEAN_SQL),
     (T.impute_mode, T.IMPUTE_MODE_SQL),
+    (T.one_hot_encode, T.ONE_HOT_ENCODE_SQL),
 ]
 
 
