@@ -132,7 +132,7 @@ def vector_table_round_trip(spark: SparkSession, tables_dir: str, path: str | No
     rows = build_document_index(spark, tables_dir, path=path)
     before = rows.count()
     other = retrieval.HashedTermEncoder(dim=retrieval.DEFAULT_ENCODER.dim // 2)
-    probe = other.embed(rows.select(*INDEX_COLUMNS[:-2]).limit(1), "text", "embedding").withColumn(
+    probe = other.embed(rows.select(*INDEX_COLUMNS[:-2]), "text", "embedding").withColumn(
         "encoder", F.lit(other.name)
     )
     try:
@@ -175,7 +175,11 @@ FROM d QUALIFY rank <= 3
 
 def similarity_top_k_approx(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     emb = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
-    out, _ = retrieval.knn_join_approx(emb, k, "vec_id", "embedding")
+    out, stated = retrieval.knn_join_approx(emb, k, "vec_id", "embedding")
+    # The recall measured on the sample and the chosen setting, kept with the run.
+    spark.createDataFrame([stated]).coalesce(1).write.mode("overwrite").json(
+        work_dir(spark, tables_dir, "similarity_top_k_approx_recall")
+    )
     return out.select(
         F.col("q_vec_id").alias("vec_id"), F.col("rank").cast("int").alias("rank"),
         F.col("n_vec_id").alias("neighbour_id"), "distance",
