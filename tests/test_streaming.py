@@ -34,6 +34,26 @@ def test_stream_rate_in_arrival_batches(spark, tables, tmp_path):
     assert (m.births_x == m.births_y).all() and (m.AVG_BAIXO_PESO_x == m.AVG_BAIXO_PESO_y).all()
 
 
+def test_stream_rate_restarts_after_stop(spark, tables, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "o")
+    df = spark.read.parquet(os.path.join(tables, "birth_records.parquet"))
+    cut = df.select(F.percentile_approx(F.unix_micros("loaded_at"), 0.5).alias("q")).first().q
+    t = F.unix_micros("loaded_at")
+
+    def stream():
+        return spark.readStream.schema(df.schema).option("recursiveFileLookup", True).parquet(src)
+
+    df.filter(t <= cut).write.parquet(os.path.join(src, "a"))
+    first = S.stream_rate_by_year(spark, tables, out_dir=out, source=stream()).toPandas()
+    # The job stops here; later files arrive and it restarts from its checkpoint.
+    df.filter(t > cut).write.parquet(os.path.join(src, "b"))
+    second = S.stream_rate_by_year(spark, tables, out_dir=out, source=stream()).toPandas()
+    want = P.rate_by_year(spark, tables).toPandas()
+    assert first.births.sum() < second.births.sum() == want.births.sum()
+    m = second.merge(want, on="ANO", how="outer")
+    assert (m.births_x == m.births_y).all() and (m.AVG_BAIXO_PESO_x == m.AVG_BAIXO_PESO_y).all()
+
+
 def test_stream_history_matches_batch(spark, tables, tmp_path):
     got = S.stream_conversation_history(spark, tables, out_dir=str(tmp_path / "h")).toPandas()
     want = A.conversation_history(spark, tables).toPandas()
