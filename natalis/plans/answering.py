@@ -15,6 +15,7 @@ K = 3
 
 
 def filter_empty_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions to answer: one per id, dropping missing and empty text (whitespace-only text is kept)."""
     return corpus.questions(spark, tables_dir).select("question_id", "asked_at", "question")
 
 
@@ -25,6 +26,7 @@ WHERE question IS NOT NULL AND length(question) > 0 ORDER BY question_id
 
 
 def chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat messages with the columns the history needs."""
     return read_table(spark, tables_dir, "chat_messages").select("conv_id", "turn", "role", "text")
 
 
@@ -34,6 +36,7 @@ def _human_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each human message with the ordered (role, text) of the earlier turns of its chat."""
     return _human_turns(spark, tables_dir).select(
         "conv_id", "turn", F.col("text").alias("question"), "history", F.col("history_size").cast("int").alias("history_size")
     )
@@ -53,6 +56,7 @@ SELECT conv_id, turn, text AS question, history, len(history)::INTEGER AS histor
 
 def render_chat_prompts(spark: SparkSession, tables_dir: str, system_text: str = qa.ANSWER_SYSTEM_TEXT,
                         context: str = "") -> DataFrame:
+    """The message list sent for each non-empty human turn: system instruction, history, question."""
     turns = _human_turns(spark, tables_dir).filter(F.length("text") > 0)
     system = qa.fill(system_text, context=F.lit(context))
     return turns.select(
@@ -85,6 +89,7 @@ def _standalone(turns: DataFrame, spec: qa.GeneratorSpec, path: str) -> DataFram
 
 
 def standalone_questions(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
+    """Human turns rewritten to stand alone when they have history; others pass unchanged."""
     turns = _human_turns(spark, tables_dir).filter(F.length("text") > 0)
     st = _standalone(turns, spec, work_dir(spark, tables_dir, "standalone_questions"))
     return turns.select("conv_id", "turn", F.col("text").alias("question")).join(st, ["conv_id", "turn"]).select(
@@ -93,10 +98,12 @@ def standalone_questions(spark: SparkSession, tables_dir: str, spec: qa.Generato
 
 
 def generation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prompts sent to text generators, with model and temperature."""
     return read_table(spark, tables_dir, "generation_requests")
 
 
 def generate_answers(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
+    """Every request's reply or error from its generator, written once to a table."""
     req = generation_requests(spark, tables_dir).select("request_id", "model", "temperature", "prompt")
     out = qa.generate(req, "prompt", "model", "temperature", spec).select(
         "request_id", "model", "temperature", "answer", "error"
@@ -160,6 +167,7 @@ def retrieve(spark: SparkSession, tables_dir: str, queries: DataFrame, key: str,
 
 
 def answer_question_batch(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
+    """Each question answered from its 3 nearest index chunks; answers written once to a table."""
     qs = corpus.questions(spark, tables_dir).select("question_id", "question")
     ctx = retrieve(spark, tables_dir, qs, "question_id", "question")
     prompts = qs.join(ctx, "question_id").withColumn(

@@ -18,6 +18,7 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned page text: white space collapsed, heading phrases removed, lowercase, trimmed."""
     return pages(spark, tables_dir).select("page_id", text.clean_text(F.col("text")).alias("cleaned"))
 
 
@@ -38,6 +39,7 @@ SELECT page_id, trim(regexp_replace(lower(t), '{_WS}', ' ', 'g')) AS cleaned FRO
 
 
 def documents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page texts as documents with their metadata and a source#page key."""
     return text.pages_as_documents(pages(spark, tables_dir))
 
 
@@ -49,6 +51,7 @@ FROM corpus_pages ORDER BY page_id
 
 def chunk_documents(spark: SparkSession, tables_dir: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                     cleaned: bool = False) -> DataFrame:
+    """Overlapping chunks of at most ``size`` characters of every page, with start offsets."""
     p = pages(spark, tables_dir)
     if cleaned:
         p = p.withColumn("text", text.clean_text(F.col("text")))
@@ -56,6 +59,7 @@ def chunk_documents(spark: SparkSession, tables_dir: str, size: int = CHUNK_SIZE
 
 
 def chunk_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of chunked pages and chunks, and the spread of chunk lengths."""
     chunks = chunk_documents(spark, tables_dir)
     n = F.length("text")
     return chunks.agg(
@@ -68,6 +72,7 @@ def chunk_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's pages joined in page order with blank lines between them."""
     return text.assemble_context(pages(spark, tables_dir), ["source"], ["page", "page_id"])
 
 
@@ -98,6 +103,7 @@ def embed_texts(spark: SparkSession, tables_dir: str, encoder=retrieval.DEFAULT_
 
 
 def index_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the document index of these tables is stored."""
     return work_dir(spark, tables_dir, "document_index")
 
 
@@ -148,6 +154,7 @@ def vector_table_round_trip(spark: SparkSession, tables_dir: str, path: str | No
 
 
 def similarity_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every stored vector, its 3 nearest other vectors by squared distance (exact)."""
     emb = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     out = retrieval.knn_join(emb, emb, k, ["vec_id"], ["vec_id"], "embedding", exclude_self=True)
     return out.select(
@@ -174,6 +181,7 @@ FROM d QUALIFY rank <= 3
 
 
 def similarity_top_k_approx(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Approximate 3 nearest neighbours per vector with a measured recall; distances exact."""
     emb = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     out, stated = retrieval.knn_join_approx(emb, k, "vec_id", "embedding")
     # The recall measured on the sample and the chosen setting, kept with the run.

@@ -37,18 +37,21 @@ def _scored_validation(model: PipelineModel, split: DataFrame) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen boosted-tree model fitted on the training part; validation scores."""
     split = split_training_rows(spark, tables_dir)
     model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees())
     return _scored_validation(model, split)
 
 
 def train_boosted_trees_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The depth-6 boosting candidate fitted on the training part; validation scores."""
     split = split_training_rows(spark, tables_dir)
     model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees_deep())
     return _scored_validation(model, split)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100-tree random forest candidate fitted on the training part; validation scores."""
     split = split_training_rows(spark, tables_dir)
     model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.random_forest())
     return _scored_validation(model, split)
@@ -98,6 +101,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the saved risk model of these tables is stored."""
     return work_dir(spark, tables_dir, "risk_model")
 
 
@@ -169,6 +173,7 @@ def score_sheets(model: PipelineModel, sheets: DataFrame) -> DataFrame:
 
 
 def score_patient_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each uploaded sheet line scored by the saved model, with its name and risk band."""
     model, _ = saved_model(spark, tables_dir)
     return score_sheets(model, patient_sheet_rows(spark, tables_dir))
 
@@ -217,6 +222,7 @@ def out_of_time_evaluation(spark: SparkSession, tables_dir: str, weight_filter:
 
 
 def out_of_time_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk-band report of the saved model on the 2024 export rows."""
     model, _ = saved_model(spark, tables_dir)
     scored = models.score(model, out_of_time_rows(spark, tables_dir))
     return metrics.risk_band_report(scored, [], label_col=LABEL).select(

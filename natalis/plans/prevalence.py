@@ -25,6 +25,7 @@ _NORM_COLS = ["DTNASC", "CODMUNNASC", "PESO", "IDADEMAE", "RACACORMAE"]
 
 
 def normalized_births(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record reduced to the columns the prevalence reports use."""
     return prev.normalize_births(distinct_births(spark, tables_dir, _NORM_COLS))
 
 
@@ -32,6 +33,7 @@ def normalized_births(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth date and year parsed from the packed ddMMyyyy field of each record."""
     return prev.with_birth_date(distinct_births(spark, tables_dir, ["DTNASC"]))
 
 
@@ -42,6 +44,7 @@ SELECT record_id, DTNASC, birth_date, ANO AS birth_year FROM births
 
 
 def state_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State code, region, abbreviation and name of each record's birth municipality."""
     return prev.with_state_attributes(distinct_births(spark, tables_dir, ["CODMUNNASC"]))
 
 
@@ -52,6 +55,7 @@ SELECT record_id, UF, REGIAO AS region, ESTADO AS abbreviation, STATE_NAME AS st
 
 
 def normalize_births(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record reduced to mother's age and race, date, state, year, weight and region."""
     return normalized_births(spark, tables_dir)
 
 
@@ -68,6 +72,7 @@ FROM births
 
 
 def filter_valid_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a recorded positive birth weight."""
     return distinct_births(spark, tables_dir, ["PESO"]).filter(valid_weight("PESO")).select("record_id", "PESO")
 
 
@@ -78,6 +83,7 @@ WHERE PESO > 0 AND NOT isnan(PESO) ORDER BY record_id
 
 
 def label_low_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model label of each record: 1 below 2,500 g."""
     return distinct_births(spark, tables_dir, ["PESO"]).select(
         "record_id", low_weight_flag("PESO").alias("PESO_BAIXO")
     )
@@ -91,6 +97,7 @@ FROM birth_records ORDER BY record_id
 
 
 def flag_low_weight_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting flag of each record: 1 at or below 2,500 g."""
     return distinct_births(spark, tables_dir, ["PESO"]).select(
         "record_id", low_weight_flag("PESO", inclusive=True).alias("BAIXO_PESO")
     )
@@ -104,6 +111,7 @@ FROM birth_records ORDER BY record_id
 
 
 def cap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five count columns of each record capped at 10 (missing stays missing)."""
     df = distinct_births(spark, tables_dir, codes.COUNT_FEATURES)
     return df.select("record_id", *[cap_count(c).alias(c) for c in codes.COUNT_FEATURES])
 
@@ -114,6 +122,7 @@ CAP_COUNTS_SQL = "SELECT DISTINCT ON (record_id) record_id, " + ", ".join(
 
 
 def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mother's and father's age band of each record."""
     df = distinct_births(spark, tables_dir, ["IDADEMAE", "IDADEPAI"])
     return df.select("record_id", age_band("IDADEMAE").alias("mother_band"), age_band("IDADEPAI").alias("father_band"))
 
@@ -169,6 +178,7 @@ _MODEL_COLUMNS = [
 
 
 def select_model_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 12 modelling columns of the 2022-23 records, NaN as null."""
     df = (
         birth_records(spark, tables_dir)
         .filter(F.col("source_file").isin(codes.TRAINING_FILES))
@@ -189,6 +199,7 @@ SELECT_MODEL_COLUMNS_SQL = (
 
 
 def rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published yearly low-weight rate over all records."""
     return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO")
 
 
@@ -198,6 +209,7 @@ RATE_BY_YEAR_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, {_RATE_SELECT} FRO
 
 
 def rate_by_year_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate per birth year and region."""
     return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO", "REGIAO")
 
 
@@ -205,6 +217,7 @@ RATE_BY_YEAR_REGION_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, REGIAO, {_R
 
 
 def rate_by_year_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate per birth year and state."""
     return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO", "ESTADO")
 
 
@@ -212,6 +225,7 @@ RATE_BY_YEAR_STATE_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, ESTADO, {_RA
 
 
 def series_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years of the lowest and highest published yearly rate (ties: latest year)."""
     yearly = rate_by_year(spark, tables_dir).filter(F.col("ANO").isNotNull()).select(
         "ANO", F.col("AVG_BAIXO_PESO").cast("double").alias("value")
     )
@@ -229,6 +243,7 @@ SELECT * FROM (SELECT 'highest' AS kind, ANO, value FROM y ORDER BY value DESC,
 
 
 def rate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six equal-width colour classes of the state rates of each year."""
     rates = (
         rate_by_year_state(spark, tables_dir)
         .filter((F.col("ESTADO") != codes.UNKNOWN_STATE) & F.col("ANO").isNotNull())
@@ -266,6 +281,7 @@ SELECT row_number() OVER (ORDER BY ESTADO COLLATE "binary" DESC, ANO DESC NULLS
 
 
 def round_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two percentage roundings of each year-and-state share."""
     births = normalized_births(spark, tables_dir)
     agg = births.groupBy("ANO", "ESTADO").agg(
         F.sum(low_weight_flag("PESO", inclusive=True)).alias("_low"), F.count(F.lit(1)).alias("_births")

@@ -49,6 +49,7 @@ def ingest_registry_exports(spark: SparkSession, tables_dir: str, quarantine_pat
 
 
 def union_registry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly records and parsed 2024 export rows appended by column name."""
     return all_registry_rows(spark, tables_dir)
 
 
@@ -105,6 +106,7 @@ def _latest_year(df: DataFrame, year_col: str) -> DataFrame:
 
 
 def rate_summary_for_year(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """The published state rates of one year (default: the latest)."""
     state = _state_level(spark, tables_dir)
     if year is None:
         chosen = _latest_year(state, "year")
@@ -190,6 +192,7 @@ def load_normalized_births(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def explode_state_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feature of each state-shape collection."""
     return explode_features(read_table(spark, tables_dir, "state_shapes"))
 
 
@@ -203,6 +206,7 @@ def _attach(features: DataFrame, rates: DataFrame, rate_col: str, label_col: str
 
 
 def attach_rates_to_features(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Map features with the selected year's state rate, or N/A."""
     from natalis.plans.prevalence import rate_by_year_state
 
     rates = rate_by_year_state(spark, tables_dir)

@@ -18,6 +18,7 @@ GROUP = ["model_version"]
 
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged scores: one row per prediction id, null scores dropped."""
     log = read_table(spark, tables_dir, "prediction_log").select("pred_id", "model_version", "PESO_BAIXO", "Predito")
     return one_per_key(log.filter(F.col("Predito").isNotNull()), "pred_id").select(
         "pred_id", "model_version", F.col("PESO_BAIXO").alias("label"), F.col("Predito").alias("score")
@@ -25,6 +26,7 @@ def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Hard class of each logged score: 1 strictly above the threshold."""
     s = scored_rows(spark, tables_dir)
     return s.select("pred_id", "model_version", "score", metrics.predicted("score", threshold).alias("predicted"))
 
@@ -36,6 +38,7 @@ SELECT pred_id, model_version, score, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS
 
 
 def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk band of each logged score."""
     return metrics.with_risk_band(scored_rows(spark, tables_dir)).select("pred_id", "band", "band_order")
 
 
@@ -50,6 +53,7 @@ SELECT pred_id, {_BAND_SQL} AS band, {_BAND_ORDER_SQL} AS band_order FROM scored
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Counts of the four (actual, predicted) cells per model version."""
     counts = metrics.confusion_counts(scored_rows(spark, tables_dir), GROUP, threshold)
     return metrics.confusion_cells(counts, GROUP)
 
@@ -66,6 +70,7 @@ FROM v, cells
 
 
 def classification_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy and averages per version."""
     counts = metrics.confusion_counts(scored_rows(spark, tables_dir), GROUP, threshold)
     return metrics.classification_report(counts, GROUP)
 
@@ -98,6 +103,7 @@ UNION ALL SELECT model_version, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s
 
 
 def optimize_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-F1 threshold of 100 evenly spaced candidates per model version."""
     best = metrics.threshold_grid_best(scored_rows(spark, tables_dir), GROUP)
     return best.select("model_version", "best_index", "threshold", "f1", "precision", "recall")
 
@@ -123,6 +129,7 @@ QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY f1 DESC, best_ind
 
 
 def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared difference of score and label per model version."""
     return metrics.brier(scored_rows(spark, tables_dir), GROUP)
 
 
@@ -134,6 +141,7 @@ FROM scored GROUP BY model_version
 
 
 def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score and positive share in ten uniform bins per model version."""
     return metrics.calibration_curve(scored_rows(spark, tables_dir), GROUP)
 
 
@@ -146,6 +154,7 @@ FROM b GROUP BY model_version, bin
 
 
 def risk_band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positives, total and hit percentage per risk band and model version."""
     return metrics.risk_band_report(scored_rows(spark, tables_dir), GROUP).select(
         "model_version", "band", "band_order", "positives", "total", "pct"
     )

@@ -19,6 +19,7 @@ SEED = 42
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's training rows: 2022-23 records with a positive weight, labelled."""
     return training_rows(spark, tables_dir)
 
 
@@ -32,6 +33,7 @@ def patient_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each label among the training rows."""
     counts = train_rows(spark, tables_dir).groupBy("PESO_BAIXO").agg(F.count(F.lit(1)).alias("rows"))
     return _with_share(counts)
 
@@ -51,6 +53,7 @@ SELECT PESO_BAIXO, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS
 
 
 def mean_std_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample standard deviation of parental ages per label."""
     return train_rows(spark, tables_dir).groupBy("PESO_BAIXO").agg(
         F.avg("IDADEMAE").alias("mother_mean"), F.stddev_samp("IDADEMAE").alias("mother_std"),
         F.avg("IDADEPAI").alias("father_mean"), F.stddev_samp("IDADEPAI").alias("father_std"),
@@ -82,6 +85,7 @@ def _rate_by_variables(rows: DataFrame, variables, value_type: str) -> DataFrame
 
 
 def rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate and count per value of the four coded variables."""
     rows = train_rows(spark, tables_dir)
     return _rate_by_variables(rows, [(c, F.col(c)) for c in codes.CATEGORY_REPORT_FEATURES], "double")
 
@@ -98,6 +102,7 @@ FROM long WHERE value IS NOT NULL GROUP BY variable, value
 
 
 def rate_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate and count per parental age band."""
     rows = train_rows(spark, tables_dir)
     out = _rate_by_variables(rows, [("mother", age_band("IDADEMAE")), ("father", age_band("IDADEPAI"))], "string")
     return out.select(F.col("variable").alias("parent"), F.col("value").alias("band"), "rows", "rate")
@@ -121,6 +126,7 @@ SELECT parent, band, count(*)::BIGINT AS rows, 100.0::DOUBLE * avg(PESO_BAIXO::D
 
 
 def rate_by_capped_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate and count per value of each capped count column."""
     rows = train_rows(spark, tables_dir)
     return _rate_by_variables(rows, [(c, cap_count(c)) for c in codes.COUNT_FEATURES], "int")
 
@@ -145,15 +151,18 @@ def split_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFr
 
 
 def train_validation_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Seeded 80/20 assignment of the training rows, exact in size."""
     return split_rows(spark, tables_dir, seed).select("record_id", "is_validation")
 
 
 def undersample(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Minority rows plus as many seeded majority rows."""
     rows = train_rows(spark, tables_dir).select("record_id", "PESO_BAIXO")
     return sampling.undersample(rows, "record_id", "PESO_BAIXO", seed)
 
 
 def oversample(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """All rows plus seeded minority redraws until the classes match."""
     rows = train_rows(spark, tables_dir).select("record_id", "PESO_BAIXO")
     return sampling.oversample(rows, "record_id", "PESO_BAIXO", seed).select(
         "record_id", F.col("copy_no").cast("int").alias("copy_no"), "PESO_BAIXO"
@@ -161,6 +170,7 @@ def oversample(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFr
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-row weight making both classes carry equal total weight."""
     rows = train_rows(spark, tables_dir).select("record_id", "PESO_BAIXO")
     return sampling.balanced_weights(rows, "PESO_BAIXO")
 
@@ -181,6 +191,7 @@ def fit_features(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient sheet ages with missing values filled by the training means."""
     model = fit_features(spark, tables_dir)
     out = model.transform(patient_sheet_rows(spark, tables_dir))
     return out.select("sheet_id", "row_no", F.col(feat.MOTHER_AGE).alias("IDADEMAE"), F.col(feat.FATHER_AGE).alias("IDADEPAI"))
@@ -198,6 +209,7 @@ FROM s, m
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient sheet categoricals with missing values filled by the training modes."""
     model = fit_features(spark, tables_dir)
     out = model.transform(patient_sheet_rows(spark, tables_dir))
     return out.select(
@@ -273,6 +285,7 @@ FROM sv JOIN cats c USING (feature)
 
 
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full feature preparation fitted on training rows, applied to the sheets."""
     from pyspark.ml.functions import vector_to_array
 
     model = fit_features(spark, tables_dir)
