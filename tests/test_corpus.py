@@ -90,6 +90,18 @@ def test_similarity_top_k_approx_recall(spark, tables):
         assert math.isclose(((a - b) ** 2).sum(), r.distance, rel_tol=1e-6)
 
 
+def test_lsh_search_path(spark, tables):
+    emb = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    exact = C.similarity_top_k(spark, tables).toPandas()
+    out, stated = retrieval.knn_join_approx(emb, 3, "vec_id", min_speedup=0.0)
+    assert stated["bits"] > 0 and stated["sampled_recall"] >= 0.95
+    got = out.toPandas()
+    want = set(zip(exact.vec_id, exact.neighbour_id))
+    found = set(zip(got.q_vec_id, got.n_vec_id))
+    assert len(want & found) / len(want) >= 0.9
+    assert not got.duplicated(["q_vec_id", "n_vec_id"]).any() and got["rank"].max() <= 3
+
+
 def test_embeddings_laws(spark, tables):
     emb = C.embed_texts(spark, tables).toPandas()
     dims = emb.embedding.map(len)
