@@ -133,6 +133,12 @@ def two_decimals_text(c: Column | str) -> Column:
     return F.regexp_replace(F.format_number(col(c), 2), ",", "")
 
 
+def format_percent(c: Column | str, with_sign: bool = False) -> Column:
+    """A percentage as text with two decimals, optionally followed by ``%``."""
+    text = two_decimals_text(c)
+    return F.concat(text, F.lit("%")) if with_sign else text
+
+
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
     """100 x numerator / denominator as a double (null when the denominator is 0)."""
     return F.try_divide(F.lit(100.0) * col(numerator), col(denominator))

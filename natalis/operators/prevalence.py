@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.functions.registry import (
+    format_percent,
     low_weight_flag,
     nan_to_null,
     parse_packed_date,
@@ -153,4 +154,4 @@ def rounded_percents(low: Column, births: Column) -> list[Column]:
     x = low.cast("double") / births
     pct2 = round_half_even(F.lit(100.0) * x, 2)
     pct3 = F.lit(100.0) * round_half_even(x, 3)
-    return [pct2.alias("pct2"), pct3.alias("pct3"), F.concat(two_decimals_text(pct2), F.lit("%")).alias("text2")]
+    return [pct2.alias("pct2"), pct3.alias("pct3"), format_percent(pct2, with_sign=True).alias("text2")]

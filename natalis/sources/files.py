@@ -159,6 +159,16 @@ def pdf_pages(files: DataFrame, extractor_factory: Callable = default_pdf_extrac
     return files.select("path", "content").mapInPandas(run, PAGES_SCHEMA)
 
 
+def read_text_documents(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
+    """Plain-text files as one document each: the whole text with its source
+    path in the metadata."""
+    docs = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(path, wholetext=True)
+    src = F.input_file_name()
+    return docs.select(
+        src.alias("source"), F.col("value").alias("text"), F.create_map(F.lit("source"), src).alias("metadata")
+    )
+
+
 def read_pdf_pages(spark: SparkSession, path: str, extractor_factory: Callable = default_pdf_extractor) -> DataFrame:
     """PDF files under ``path`` (``*.pdf``) as page documents with metadata."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").option("recursiveFileLookup", True).load(path)

@@ -190,6 +190,22 @@ def test_summary_csv_keeps_na_text(spark, tmp_path):
     assert back["SP"].ANO is None and back["SP"].AVG_BAIXO_PESO == 100.0
 
 
+def test_text_documents(spark, tmp_path):
+    from natalis.sources.files import read_text_documents
+
+    (tmp_path / "a.txt").write_text("linha um\nlinha dois\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("", encoding="utf-8")
+    docs = {os.path.basename(r.source): r for r in read_text_documents(spark, str(tmp_path)).collect()}
+    assert docs["a.txt"].text == "linha um\nlinha dois\n"
+    assert docs["a.txt"].metadata["source"] == docs["a.txt"].source
+
+
+def test_format_percent(spark):
+    df = spark.createDataFrame([(9.125,), (100.0,)], "v double")
+    got = [tuple(r) for r in df.select(R.format_percent("v"), R.format_percent("v", with_sign=True)).collect()]
+    assert got == [("9.12", "9.12%"), ("100.00", "100.00%")]
+
+
 def test_geojson_file(spark, tmp_path):
     path = tmp_path / "states.json"
     path.write_text(
