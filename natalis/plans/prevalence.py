@@ -386,3 +386,59 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         for f in df.schema.fields
     ]
     return wide.select(F.inline(F.array(*entries)))
+
+
+def file_year(source_file: str = "source_file"):
+    """The year a yearly file covers: SINASC_YYYY.csv is YYYY, DNOPENYY.csv is 20YY."""
+    long_form = F.regexp_extract(F.col(source_file), r"^SINASC_(\d{4})\.csv$", 1)
+    short_form = F.regexp_extract(F.col(source_file), r"^DNOPEN(\d{2})\.csv$", 1)
+    return F.coalesce(
+        F.when(long_form != "", long_form.cast("int")),
+        F.when(short_form != "", (F.lit(2000) + short_form.cast("int"))),
+    )
+
+
+def registry_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counts per yearly file, to review a load before publishing.
+
+    Per file: rows, distinct records, repeated rows, and among distinct records
+    those with an invalid birth date, born before the file's year (late
+    registrations), with an unknown state, and without a usable weight (null,
+    NaN or 0). Copies are counted once by aggregating per record first.
+    """
+    from natalis.functions.registry import parse_packed_date, state_abbreviation, state_code
+
+    df = birth_records(spark, tables_dir).select("source_file", "record_id", "DTNASC", "CODMUNNASC", "PESO")
+    per_record = df.groupBy("source_file", "record_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("DTNASC").alias("DTNASC"), F.first("CODMUNNASC").alias("CODMUNNASC"), F.first("PESO").alias("PESO"),
+    )
+    date = parse_packed_date("DTNASC")
+    return per_record.groupBy("source_file").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_if(date.isNull()).alias("invalid_dates"),
+        F.count_if(F.year(date) < file_year()).alias("late_births"),
+        F.count_if(state_abbreviation(state_code("CODMUNNASC")) == codes.UNKNOWN_STATE).alias("unknown_state"),
+        F.count_if(~valid_weight("PESO")).alias("missing_weight"),
+    )
+
+
+REGISTRY_QUALITY_BY_FILE_SQL = f"""
+WITH {NORMALIZED_BIRTHS_CTE},
+c AS (SELECT source_file, count(*) AS rows, count(DISTINCT record_id) AS distinct_records FROM birth_records GROUP BY source_file),
+q AS (
+  SELECT source_file,
+    count_if(birth_date IS NULL) AS invalid_dates,
+    count_if(ANO < coalesce(TRY_CAST(regexp_extract(source_file, '^SINASC_(\\d{{4}})\\.csv$', 1) AS INTEGER),
+                            2000 + TRY_CAST(regexp_extract(source_file, '^DNOPEN(\\d{{2}})\\.csv$', 1) AS INTEGER))) AS late_births,
+    count_if(ESTADO = 'NA') AS unknown_state,
+    count_if(NOT (PESO > 0 AND NOT isnan(PESO)) OR PESO IS NULL) AS missing_weight
+  FROM births GROUP BY source_file
+)
+SELECT c.source_file, c.rows::BIGINT AS rows, c.distinct_records::BIGINT AS distinct_records,
+  (c.rows - c.distinct_records)::BIGINT AS repeated_rows, q.invalid_dates::BIGINT AS invalid_dates,
+  q.late_births::BIGINT AS late_births, q.unknown_state::BIGINT AS unknown_state, q.missing_weight::BIGINT AS missing_weight
+FROM c JOIN q USING (source_file)
+"""

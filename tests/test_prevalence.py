@@ -23,6 +23,7 @@ CASES = [
     (P.round_percent, P.ROUND_PERCENT_SQL),
     (P.preview_rows, P.PREVIEW_ROWS_SQL),
     (P.table_shape, P.TABLE_SHAPE_SQL),
+    (P.registry_quality_by_file, P.REGISTRY_QUALITY_BY_FILE_SQL),
 ]
 
 
