@@ -258,7 +258,7 @@ def read_scoring_sheets(spark: SparkSession, tables_dir: str, rejected_path: str
     return rows
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in DuckDB SQL
 
 INGEST_REGISTRY_EXPORTS_SQL = f"WITH {EXPORT_ROWS_CTE} SELECT * FROM exports"
 

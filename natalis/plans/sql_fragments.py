@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the SQL statements of what the jobs return.
 
 Each job module states, as SQL over the same tables, what it returns; the tests
 run that SQL in DuckDB and compare. The fragments below restate the common
