@@ -26,7 +26,7 @@ def boosted_trees(weight_col: str | None = None) -> GBTClassifier:
     """The chosen model: 100 rounds of log-loss boosting, learning rate 0.1.
 
     Trees are grown level by level to depth 4, so each has at most 16 leaves,
-    within the 31-leaf limit of the model it reproduces.
+    within a limit of 31 leaves per tree.
     """
     gbt = GBTClassifier(
         labelCol=LABEL, featuresCol="features", lossType="logistic", maxIter=100, stepSize=0.1,
