@@ -92,6 +92,31 @@ def classification_report(counts: DataFrame, group_cols) -> DataFrame:
     return counts.select(*group_cols, F.inline(rows))
 
 
+def grid_threshold(i: Column, lo: Column, hi: Column, n_thresholds: int) -> Column:
+    """Threshold ``i`` of ``n`` evenly spaced from lo to hi: lo + i x (hi - lo) / (n - 1),
+    and exactly hi for the last."""
+    last = n_thresholds - 1
+    return F.when(i == last, hi).otherwise(lo + i * (hi - lo) / F.lit(float(last)))
+
+
+def thresholds_below(score: Column, lo: Column, hi: Column, n_thresholds: int) -> Column:
+    """How many of the ``n`` grid thresholds lie strictly below ``score``.
+
+    The grid is non-decreasing, so the count is the first index whose
+    threshold is not below the score. It is estimated from the score's position
+    in the range and corrected by one step either way against the exact
+    threshold values, so no per-row array is built.
+    """
+    last = n_thresholds - 1
+    position = (score - lo) * F.lit(float(last)) / (hi - lo)
+    c = F.ceil(F.greatest(F.lit(0.0), F.least(F.lit(float(n_thresholds)), position))).cast("int")
+    step_down = F.when((c > 0) & (grid_threshold(c - 1, lo, hi, n_thresholds) >= score), F.lit(-1)).otherwise(F.lit(0))
+    step_up = F.when((c < n_thresholds) & (grid_threshold(c, lo, hi, n_thresholds) < score), F.lit(1)).otherwise(F.lit(0))
+    exact = c + step_down + step_up
+    flat = F.when(score > lo, F.lit(n_thresholds)).otherwise(F.lit(0))
+    return F.when(hi == lo, flat).otherwise(exact)
+
+
 def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
                         score_col: str = "score", label_col: str = "label") -> DataFrame:
     """Best-F1 threshold among ``n`` evenly spaced values from the lowest to the
@@ -116,7 +141,7 @@ def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
         )
 
     with_grid = scored.join(rng, list(group_cols), "inner")
-    below = F.size(F.filter(grid(F.col("_lo"), F.col("_hi")), lambda t: t < F.col(score_col)))
+    below = thresholds_below(F.col(score_col), F.col("_lo"), F.col("_hi"), n_thresholds)
     hist = (
         with_grid.withColumn("_b", below)
         .groupBy(*group_cols, "_lo", "_hi", "_b")

@@ -109,6 +109,23 @@ def test_eight_row_calibration(eight):
         assert r.p0 <= r.isotonic <= r.p1
 
 
+def test_thresholds_below_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(1)
+    rows = []
+    for _ in range(60):
+        lo = rng.choice([0.0, rng.random() * 0.3, 0.000123])
+        hi = lo + rng.choice([rng.random(), 1e-9, 0.0, 0.99])
+        scores = [lo, hi] + [lo + (hi - lo) * k / 99 for k in range(100)] + [rng.uniform(lo, hi) for _ in range(20)]
+        rows += [(lo, hi, float(s)) for s in scores]
+    df = spark.createDataFrame(rows, "lo double, hi double, s double")
+    got = df.select("lo", "hi", "s", metrics.thresholds_below(F.col("s"), F.col("lo"), F.col("hi"), 100).alias("b"))
+    for r in got.collect():
+        grid = [r.hi if i == 99 else r.lo + i * (r.hi - r.lo) / 99.0 for i in range(100)]
+        assert r.b == sum(1 for t in grid if t < r.s)
+
+
 def test_threshold_grid_with_equal_scores(spark):
     df = spark.createDataFrame([("m", 0.4, 1), ("m", 0.4, 0)], "model_version string, score double, label int")
     best = metrics.threshold_grid_best(df, ["model_version"]).first()
