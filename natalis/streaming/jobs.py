@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalis.functions import codes
 from natalis.functions.registry import low_weight_flag, nan_to_null, parse_packed_date
-from natalis.operators import answering as qa
 from natalis.operators import prevalence as prev
 from natalis.sources.tables import table_path, work_dir
 
@@ -70,33 +69,70 @@ def stream_rate_by_year(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return result.select("ANO", *prev.rate_columns(F.col("low"), F.col("births")))
 
 
+HISTORY_SCHEMA = (
+    "conv_id bigint, turn int, question string, "
+    "history array<struct<role:string,text:string>>, history_size int"
+)
+CHAT_STATE_SCHEMA = "turns array<int>, roles array<string>, texts array<string>"
+
+
+def _chat_histories(key, batches, state):
+    """Keep one chat's messages in state (one per turn, re-deliveries ignored)
+    and emit every human message's history, ordered by turn, whenever the chat
+    receives messages."""
+    import pandas as pd
+
+    messages = {}
+    if state.exists:
+        turns, roles, texts = state.get
+        messages = {int(t): (r, x) for t, r, x in zip(turns, roles, texts)}
+    for pdf in batches:
+        for t, r, x in zip(pdf["turn"], pdf["role"], pdf["text"]):
+            messages.setdefault(int(t), (r, x))
+    order = sorted(messages)
+    state.update(([int(t) for t in order], [messages[t][0] for t in order], [messages[t][1] for t in order]))
+    rows, history = [], []
+    for t in order:
+        role, text = messages[t]
+        if role == "human":
+            rows.append((key[0], t, text, list(history), len(history)))
+        history.append({"role": role, "text": text})
+    yield pd.DataFrame(rows, columns=["conv_id", "turn", "question", "history", "history_size"])
+
+
 def stream_conversation_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 source: DataFrame | None = None) -> DataFrame:
     """Chat histories maintained from a stream of messages that may arrive late,
     out of order or twice.
 
-    Each batch's messages are stored under their batch id (a replayed batch
-    overwrites its own folder), and histories are ordered by turn, never by
-    arrival, so the result equals the batch computation over all messages.
+    A stateful operator keyed by chat keeps each chat's messages and, for every
+    chat that receives messages in a batch, re-emits the histories of its human
+    messages in turn order. Each batch's output is written under its batch id
+    (a replayed batch overwrites its own folder); the current history of a
+    message is its row from the latest batch.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     out_dir = out_dir or work_dir(spark, tables_dir, "stream_chat_history")
     rows = source if source is not None else table_stream(spark, tables_dir, "chat_messages")
-    store = os.path.join(out_dir, "messages")
+    table = os.path.join(out_dir, "history")
+    updates = rows.select("conv_id", "turn", "role", "text").groupBy("conv_id").applyInPandasWithState(
+        _chat_histories, HISTORY_SCHEMA, CHAT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["conv_id", "turn"]).write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
     q = (
-        rows.select("conv_id", "turn", "role", "text").writeStream.foreachBatch(keep)
+        updates.writeStream.outputMode("update").foreachBatch(publish)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True).start()
     )
     _run(q)
-    messages = spark.read.parquet(store).drop("batch")
-    hist = qa.chat_history(messages).filter(F.col("role") == "human")
-    return hist.select(
-        "conv_id", "turn", F.col("text").alias("question"), "history", F.col("history_size").cast("int").alias("history_size")
-    )
+    versions = spark.read.parquet(table)
+    w = Window.partitionBy("conv_id", "turn").orderBy(F.col("batch").desc())
+    latest = versions.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    return latest.select("conv_id", "turn", "question", "history", F.col("history_size").cast("int").alias("history_size"))
 
 
 def stream_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

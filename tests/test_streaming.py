@@ -66,6 +66,24 @@ def test_stream_history_matches_batch(spark, tables, tmp_path):
     assert len(again) == len(got)
 
 
+def test_stream_history_late_and_repeated_messages(spark, tables, tmp_path):
+    src = str(tmp_path / "src")
+    df = spark.read.parquet(os.path.join(tables, "chat_messages.parquet"))
+    cut = df.select(F.percentile_approx(F.unix_micros("sent_at"), 0.5).alias("q")).first().q
+    t = F.unix_micros("sent_at")
+    # Later messages arrive first, and some early ones are delivered twice.
+    df.filter(t > cut).write.parquet(os.path.join(src, "a"))
+    df.filter(t <= cut).write.parquet(os.path.join(src, "b"))
+    df.filter(t <= cut).limit(50).write.parquet(os.path.join(src, "c"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(src)
+    got = S.stream_conversation_history(spark, tables, out_dir=str(tmp_path / "h"), source=stream).toPandas()
+    want = A.conversation_history(spark, tables).toPandas()
+    m = got.merge(want, on=["conv_id", "turn"])
+    assert len(m) == len(want) == len(got)
+    assert (m.history_size_x == m.history_size_y).all()
+    assert all(str(list(a)) == str(list(b)) for a, b in zip(m.history_x, m.history_y))
+
+
 def test_stream_score_sheets_dedupes(spark, tables, tmp_path):
     out = str(tmp_path / "s")
     got = S.stream_score_sheets(spark, tables, out_dir=out).toPandas()
