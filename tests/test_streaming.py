@@ -84,6 +84,25 @@ def test_stream_history_late_and_repeated_messages(spark, tables, tmp_path):
     assert all(str(list(a)) == str(list(b)) for a, b in zip(m.history_x, m.history_y))
 
 
+def test_stream_score_sheets_across_uploads(spark, tables, tmp_path):
+    from natalis.plans import modeling as M
+
+    src = str(tmp_path / "src")
+    df = spark.read.parquet(os.path.join(tables, "patient_sheets.parquet"))
+    cut = df.select(F.percentile_approx(F.unix_micros("uploaded_at"), 0.5).alias("q")).first().q
+    t = F.unix_micros("uploaded_at")
+    df.filter(t <= cut).write.parquet(os.path.join(src, "a"))
+    df.filter(t > cut).write.parquet(os.path.join(src, "b"))
+    # The last upload's lines are delivered a second time.
+    df.filter(t > cut).write.parquet(os.path.join(src, "c"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(src)
+    got = S.stream_score_sheets(spark, tables, out_dir=str(tmp_path / "s"), source=stream).toPandas()
+    want = M.score_patient_sheets(spark, tables).toPandas()
+    m = got.merge(want, on=["sheet_id", "row_no"])
+    assert len(got) == len(want) == len(m)
+    assert ((m.probability_x - m.probability_y).abs() < 1e-12).all() and (m.band_x == m.band_y).all()
+
+
 def test_stream_score_sheets_dedupes(spark, tables, tmp_path):
     out = str(tmp_path / "s")
     got = S.stream_score_sheets(spark, tables, out_dir=out).toPandas()
