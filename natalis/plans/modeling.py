@@ -37,10 +37,13 @@ def _scored_validation(model: PipelineModel, split: DataFrame) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chosen boosted-tree model fitted on the training part; validation scores."""
-    split = split_training_rows(spark, tables_dir)
-    model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees())
-    return _scored_validation(model, split)
+    """The chosen boosted-tree model fitted on the training part; validation scores.
+
+    This is the saved risk model (same split, features and settings), so it is
+    trained once and reused when already saved.
+    """
+    model, _ = saved_model(spark, tables_dir)
+    return _scored_validation(model, split_training_rows(spark, tables_dir))
 
 
 def train_boosted_trees_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +182,10 @@ def score_patient_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the in-memory model against the model reloaded in a new session."""
+    """Scores of the risk model in memory against the same model written with
+    its threshold to a new folder and reloaded in a new session."""
     path = work_dir(spark, tables_dir, "round_trip_model")
-    split = split_training_rows(spark, tables_dir)
-    model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees())
-    valid = _scored_validation(model, split)
-    threshold = float(metrics.threshold_grid_best(valid, [], label_col=LABEL).first()["threshold"])
+    model, threshold = saved_model(spark, tables_dir)
     models.save_model(model, threshold, path, spark)
     fresh = spark.newSession()
     reloaded, stored_threshold = models.load_model(fresh, path)
@@ -247,7 +248,11 @@ def compare_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     scored = None
     for name, (rows, weight) in strategies.items():
-        model = models.fit_pipeline(checkpoint(rows), models.boosted_trees(weight))
+        if name == "none":
+            # Without rebalancing the fit is the saved risk model itself.
+            model, _ = saved_model(spark, tables_dir)
+        else:
+            model = models.fit_pipeline(checkpoint(rows), models.boosted_trees(weight))
         s = models.score(model, valid).withColumn("strategy", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     scored = checkpoint(scored)
