@@ -140,36 +140,36 @@ def cached_generation(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSp
 # ------------------------------------------------------------------ retrieval answers
 
 
-def retrieve(spark: SparkSession, tables_dir: str, queries: DataFrame, key: str, text_col: str,
+def retrieve(spark: SparkSession, tables_dir: str, queries: DataFrame, keys: list[str], text_col: str,
              encoder=retrieval.DEFAULT_ENCODER) -> DataFrame:
     """The K nearest index chunks of each query text: per query key, the
     ordered chunk ids and the context (chunk texts joined by blank lines).
     Queries without a vector or a hit keep their row with an empty list."""
     index = corpus.document_index(spark, tables_dir, encoder)
-    qv = encoder.embed(queries.select(key, text_col), text_col, "embedding")
-    hits = retrieval.knn_join(qv, index.select("page_id", "chunk_no", "embedding"), K, [key], ["page_id", "chunk_no"])
+    qv = encoder.embed(queries.select(*keys, text_col), text_col, "embedding")
+    hits = retrieval.knn_join(qv, index.select("page_id", "chunk_no", "embedding"), K, keys, ["page_id", "chunk_no"])
     hits = hits.join(
         index.select(F.col("page_id").alias("n_page_id"), F.col("chunk_no").alias("n_chunk_no"), "text"),
         ["n_page_id", "n_chunk_no"],
     )
-    grouped = hits.groupBy(F.col(f"q_{key}").alias(key)).agg(
+    grouped = hits.groupBy(*[F.col(f"q_{k}").alias(k) for k in keys]).agg(
         F.array_sort(F.collect_list(F.struct("rank", "n_page_id", "n_chunk_no", "text"))).alias("_hits")
     )
     ctx = grouped.select(
-        key,
+        *keys,
         F.transform("_hits", lambda h: F.struct(h["n_page_id"].alias("page_id"), h["n_chunk_no"].alias("chunk_no"))).alias("context_ids"),
         F.array_join(F.transform("_hits", lambda h: h["text"]), "\n\n").alias("context"),
     )
     empty = F.array().cast("array<struct<page_id:bigint,chunk_no:int>>")
-    return queries.select(key).join(ctx, key, "left").select(
-        key, F.coalesce("context_ids", empty).alias("context_ids"), F.coalesce("context", F.lit("")).alias("context")
+    return queries.select(*keys).join(ctx, keys, "left").select(
+        *keys, F.coalesce("context_ids", empty).alias("context_ids"), F.coalesce("context", F.lit("")).alias("context")
     )
 
 
 def answer_question_batch(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
     """Each question answered from its 3 nearest index chunks; answers written once to a table."""
     qs = corpus.questions(spark, tables_dir).select("question_id", "question")
-    ctx = retrieve(spark, tables_dir, qs, "question_id", "question")
+    ctx = retrieve(spark, tables_dir, qs, ["question_id"], "question")
     prompts = qs.join(ctx, "question_id").withColumn(
         "_prompt", qa.fill(qa.QUESTION_TEMPLATE, context=F.col("context"), question=F.col("question"))
     )
@@ -182,9 +182,8 @@ def answer_chat_sessions(spark: SparkSession, tables_dir: str, spec: qa.Generato
     answer the original question with the chat's history."""
     turns = _human_turns(spark, tables_dir).filter(F.length("text") > 0)
     st = _standalone(turns, spec, work_dir(spark, tables_dir, "chat_standalone"))
-    keyed = st.withColumn("_qkey", F.xxhash64("conv_id", "turn"))
-    ctx = retrieve(spark, tables_dir, keyed.select("_qkey", "standalone"), "_qkey", "standalone")
-    joined = turns.join(keyed, ["conv_id", "turn"]).join(ctx, "_qkey")
+    ctx = retrieve(spark, tables_dir, st.select("conv_id", "turn", "standalone"), ["conv_id", "turn"], "standalone")
+    joined = turns.join(st, ["conv_id", "turn"]).join(ctx, ["conv_id", "turn"])
     system = qa.fill(qa.ANSWER_SYSTEM_TEXT, context=F.col("context"))
     messages = qa.render_messages(F.col("history"), F.col("text"), system)
     prompts = joined.withColumn("_prompt", qa.messages_as_text(messages))
