@@ -127,22 +127,5 @@ def fitted_categories(model: PipelineModel) -> list[list[float]]:
     raise ValueError("pipeline has no category indexer")
 
 
-def imputer_surrogates(model: PipelineModel) -> dict:
-    """Fitted fill values by input column (means of ages, modes of categoricals)."""
-    out = {}
-    from pyspark.ml.feature import ImputerModel
-
-    for stage in model.stages:
-        if isinstance(stage, ImputerModel):
-            row = stage.surrogateDF.first()
-            for c in stage.getInputCols():
-                out[c.replace("__prep", "")] = row[c]
-    return out
-
-
 def slot_columns() -> list[str]:
     return [f"{c}{SLOT_SUFFIX}" for c in codes.CATEGORICAL_FEATURES]
-
-
-def imputed_columns() -> list[str]:
-    return [f"{c}__imp" for c in codes.CATEGORICAL_FEATURES]

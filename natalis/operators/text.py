@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.functions import codes
@@ -153,7 +153,3 @@ def python_clean_text(text: str, phrases=codes.HEADING_PHRASES) -> str:
     s = re.sub(r"\s+", " ", text)
     s = re.sub(r"(?i)\b(?:" + "|".join(re.escape(p) for p in phrases) + r")\b", "", s)
     return re.sub(r"\s+", " ", s.lower()).strip()
-
-
-def rank_window(partition_cols, order_cols) -> Window:
-    return Window.partitionBy(*partition_cols).orderBy(*order_cols)

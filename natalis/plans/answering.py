@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from natalis.operators import answering as qa
 from natalis.operators import retrieval
 from natalis.plans import corpus
-from natalis.sources.registry import one_per_key
 from natalis.sources.tables import read_table, work_dir
 
 K = 3
