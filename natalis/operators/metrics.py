@@ -118,7 +118,8 @@ def thresholds_below(score: Column, lo: Column, hi: Column, n_thresholds: int) -
 
 
 def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
-                        score_col: str = "score", label_col: str = "label") -> DataFrame:
+                        score_col: str = "score", label_col: str = "label",
+                        pos_col: str | None = None, neg_col: str | None = None) -> DataFrame:
     """Best-F1 threshold among ``n`` evenly spaced values from the lowest to the
     highest score (both included); the smallest index wins ties.
 
@@ -127,9 +128,13 @@ def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
     predicted positive at threshold ``i`` exactly when more than ``i`` thresholds
     lie below its score, so suffix sums of the histogram give every threshold's
     counts. The histogram has at most ``n + 1`` cells per group.
+
+    Rows may also be pre-aggregated counts: with ``pos_col`` and ``neg_col``
+    each row stands for that many positive and negative scored rows.
     """
     if not group_cols:
-        best = threshold_grid_best(scored.withColumn("_all", F.lit(0)), ["_all"], n_thresholds, score_col, label_col)
+        best = threshold_grid_best(scored.withColumn("_all", F.lit(0)), ["_all"], n_thresholds, score_col, label_col,
+                                   pos_col, neg_col)
         return best.drop("_all")
     last = n_thresholds - 1
     rng = scored.groupBy(*group_cols).agg(F.min(score_col).alias("_lo"), F.max(score_col).alias("_hi"))
@@ -145,7 +150,10 @@ def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
     hist = (
         with_grid.withColumn("_b", below)
         .groupBy(*group_cols, "_lo", "_hi", "_b")
-        .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg"))
+        .agg(*(
+            [F.sum(pos_col).cast("bigint").alias("_pos"), F.sum(neg_col).cast("bigint").alias("_neg")] if pos_col
+            else [F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg")]
+        ))
     )
     cells = hist.groupBy(*group_cols, "_lo", "_hi").agg(
         F.collect_list(F.struct("_b", "_pos", "_neg")).alias("_cells"),

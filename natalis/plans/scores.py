@@ -199,12 +199,19 @@ METHODS = ["raw", "isotonic", "platt", "venn_abers"]
 def compare_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brier score and class-1 metrics of raw and calibrated scores per version.
 
-    The threshold is the raw scores' best-F1 threshold of that version. All
-    figures come from the per-score histogram, weighted by its counts.
+    The threshold is the raw scores' best-F1 threshold of that version. Both
+    the threshold and every figure come from one per-score histogram of the
+    log (written once), weighted by its counts.
     """
-    scored = scored_rows(spark, tables_dir)
-    cal = calibrated_scores(spark, tables_dir).withColumn("raw", F.col("score"))
-    best = metrics.threshold_grid_best(scored, GROUP).select("model_version", F.col("threshold").alias("t"))
+    from natalis.operators.calibration import calibrate_histogram, score_histogram
+    from natalis.sources.tables import checkpoint
+
+    hist = checkpoint(score_histogram(scored_rows(spark, tables_dir), GROUP))
+    cal = calibrate_histogram(hist, GROUP).withColumn("raw", F.col("score"))
+    counted = hist.withColumn("neg", F.col("n") - F.col("pos"))
+    best = metrics.threshold_grid_best(counted, GROUP, pos_col="pos", neg_col="neg").select(
+        "model_version", F.col("threshold").alias("t")
+    )
     long = cal.join(best, GROUP, "inner").select(
         "model_version", "pos", "n", "t",
         F.inline(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("value")) for m in METHODS])),

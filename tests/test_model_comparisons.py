@@ -43,3 +43,6 @@ def test_logged_score_calibration_laws(spark, tables):
     brier = S.brier_score(spark, tables).toPandas().set_index("model_version")
     raw = cmp[cmp.method == "raw"].set_index("model_version")
     assert ((raw.brier - brier.brier.reindex(raw.index)).abs() < 1e-9).all()
+    best = S.optimize_threshold(spark, tables).toPandas().set_index("model_version")
+    assert ((raw.f1 - best.f1.reindex(raw.index)).abs() < 1e-12).all()
+    assert ((raw.recall - best.recall.reindex(raw.index)).abs() < 1e-12).all()
