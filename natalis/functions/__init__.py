@@ -1,0 +1 @@
+"""Column expressions over registry fields and the registry code tables."""

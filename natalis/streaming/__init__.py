@@ -1,0 +1 @@
+"""Structured Streaming jobs that restart from their checkpoints."""
