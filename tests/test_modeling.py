@@ -21,6 +21,17 @@ def test_train_risk_model_laws(spark, tables, report):
     assert report.brier < p * (1 - p)
 
 
+def test_tuned_threshold_beats_half(spark, tables, report):
+    valid = M.train_boosted_trees(spark, tables).toPandas()
+    pred = valid.score > 0.5
+    tp = int((pred & (valid.PESO_BAIXO == 1)).sum())
+    fp = int((pred & (valid.PESO_BAIXO == 0)).sum())
+    fn = int((~pred & (valid.PESO_BAIXO == 1)).sum())
+    f1_half = 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+    assert report.f1 >= f1_half
+    assert valid.score.min() <= report.threshold <= valid.score.max()
+
+
 def test_predict_and_score(spark, tables, report):
     pred = M.predict_probability(spark, tables).toPandas()
     assert pred.record_id.is_unique
