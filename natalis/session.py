@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution (coalescing, skew-join
-# splitting), UTC timestamps and Arrow transfer for the pandas stages.
+# Settings the jobs are written for: adaptive execution (coalescing to about
+# 128 MB per shuffle partition, skew-join splitting), UTC timestamps and Arrow
+# transfer for the pandas stages.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -20,8 +22,12 @@ JOB_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply JOB_SETTINGS where the application's configuration does not
+    already name the key (settings given at submit time win)."""
+    given = spark.sparkContext.getConf()
     for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
+        if not given.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 
