@@ -48,9 +48,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A stable working folder for one tables folder: same input, same place."""
+    """A stable working folder for one tables folder: same input and library
+    version, same place. Saved models, indexes and stream checkpoints are reused
+    from it; a new library version starts from a fresh folder, so state written
+    in an older layout is never read back."""
+    from natalis import __version__
+
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "natalis", digest, *parts)
+    return os.path.join(shared_root(spark), "natalis", __version__, digest, *parts)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -39,6 +39,19 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _sink(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Read a stream's output; a checkpoint whose output is gone cannot be
+    replayed, so that is reported instead of returning an empty result."""
+    from natalis.sources.tables import path_exists
+
+    if not path_exists(spark, path):
+        raise RuntimeError(
+            f"stream checkpoint {checkpoint} has consumed its input but its output {path} is missing; "
+            "remove the checkpoint to rebuild the output from the start"
+        )
+    return spark.read.parquet(path)
+
+
 def stream_rate_by_year(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Yearly low-weight rate kept current as registry rows arrive.
@@ -65,7 +78,7 @@ def stream_rate_by_year(spark: SparkSession, tables_dir: str, out_dir: str | Non
         .trigger(availableNow=True).start()
     )
     _run(q)
-    result = spark.read.parquet(table)
+    result = _sink(spark, table, os.path.join(out_dir, "checkpoint"))
     return result.select("ANO", *prev.rate_columns(F.col("low"), F.col("births")))
 
 
@@ -129,7 +142,7 @@ def stream_conversation_history(spark: SparkSession, tables_dir: str, out_dir: s
         .trigger(availableNow=True).start()
     )
     _run(q)
-    versions = spark.read.parquet(table)
+    versions = _sink(spark, table, os.path.join(out_dir, "checkpoint"))
     w = Window.partitionBy("conv_id", "turn").orderBy(F.col("batch").desc())
     latest = versions.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     return latest.select("conv_id", "turn", "question", "history", F.col("history_size").cast("int").alias("history_size"))
@@ -157,4 +170,4 @@ def stream_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | Non
         .trigger(availableNow=True).start()
     )
     _run(q)
-    return spark.read.parquet(table)
+    return _sink(spark, table, os.path.join(out_dir, "checkpoint"))
