@@ -77,9 +77,15 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = feature_pipeline().fit(train)
     feats = checkpoint(prep.transform(split).select("record_id", LABEL, "is_validation", "features"))
     ftrain, fvalid = feats.filter(~F.col("is_validation")), feats.filter("is_validation")
-    scored = []
+    # The chosen boosted trees are the saved risk model: same split, features
+    # and settings, so it is reused rather than fitted again.
+    risk_model, _ = saved_model(spark, tables_dir)
+    scored = [
+        models.score(risk_model, split.filter("is_validation")).select(
+            F.lit("boosted_trees").alias("model"), LABEL, "score"
+        )
+    ]
     for name, clf in (
-        ("boosted_trees", models.boosted_trees()),
         ("boosted_trees_deep", models.boosted_trees_deep()),
         ("random_forest", models.random_forest()),
     ):
