@@ -75,7 +75,11 @@ class SortedCategoryModel(Model, _CategoryParams, DefaultParamsReadable, Default
             pos = F.array_position(arr, F.col(c).cast("double"))
             slot = F.when(pos > 0, (pos - 1).cast("int"))
             exprs[out] = slot
-            exprs[out + INDEX_SUFFIX] = F.coalesce(slot, F.lit(len(values))).cast("double")
+            # Nominal metadata with the category count lets the one-hot encoder
+            # size its vectors without another pass over the data.
+            index = F.coalesce(slot, F.lit(len(values))).cast("double")
+            meta = {"ml_attr": {"type": "nominal", "num_vals": max(1, len(values))}}
+            exprs[out + INDEX_SUFFIX] = index.alias(out + INDEX_SUFFIX, metadata=meta)
         return dataset.withColumns(exprs)
 
 
