@@ -36,6 +36,15 @@ def test_quarantine_reasons(spark, tables, tmp_path):
     assert set(bad.reason) <= {"blank", "header", "field_count"}
 
 
+def test_header_join_without_broadcast(spark, tables):
+    from natalis.sources.registry import parse_export_lines
+
+    lines = spark.read.parquet(f"{tables}/registry_lines.parquet")
+    broadcast = parse_export_lines(lines).toPandas().sort_values(["file_name", "line_no"]).reset_index(drop=True)
+    shuffled = parse_export_lines(lines, small_side_rows=0).toPandas().sort_values(["file_name", "line_no"]).reset_index(drop=True)
+    assert broadcast.fillna(-1).equals(shuffled.fillna(-1))
+
+
 def test_load_normalized_births_rerun(spark, tables, tmp_path):
     out = str(tmp_path / "births")
     first = P.load_normalized_births(spark, tables, out_dir=out).toPandas()
