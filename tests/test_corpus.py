@@ -90,6 +90,15 @@ def test_similarity_top_k_approx_recall(spark, tables):
         assert math.isclose(((a - b) ** 2).sum(), r.distance, rel_tol=1e-6)
 
 
+def test_blocked_knn_equals_single_block(spark, tables):
+    emb = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    one = retrieval.knn_join(emb, emb, 3, ["vec_id"], ["vec_id"], exclude_self=True).toPandas()
+    many = retrieval.knn_join(emb, emb, 3, ["vec_id"], ["vec_id"], exclude_self=True, block_rows=64).toPandas()
+    key = ["q_vec_id", "rank"]
+    one, many = one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
+    assert (one.n_vec_id == many.n_vec_id).all() and ((one.distance - many.distance).abs() < 1e-12).all()
+
+
 def test_lsh_search_path(spark, tables):
     emb = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
     exact = C.similarity_top_k(spark, tables).toPandas()
