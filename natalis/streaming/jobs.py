@@ -39,12 +39,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _sink(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-    """Read a stream's output; a checkpoint whose output is gone cannot be
-    replayed, so that is reported instead of returning an empty result."""
+def _sink(spark: SparkSession, path: str, checkpoint: str, empty_schema: str) -> DataFrame:
+    """Read a stream's output. With no committed batch yet (no input so far)
+    the result is empty; a checkpoint that has committed batches but whose
+    output is gone cannot be replayed, so that is reported instead."""
     from natalis.sources.tables import path_exists
 
     if not path_exists(spark, path):
+        if not path_exists(spark, os.path.join(checkpoint, "commits", "0")):
+            return spark.createDataFrame([], empty_schema)
         raise RuntimeError(
             f"stream checkpoint {checkpoint} has consumed its input but its output {path} is missing; "
             "remove the checkpoint to rebuild the output from the start"
@@ -78,7 +81,7 @@ def stream_rate_by_year(spark: SparkSession, tables_dir: str, out_dir: str | Non
         .trigger(availableNow=True).start()
     )
     _run(q)
-    result = _sink(spark, table, os.path.join(out_dir, "checkpoint"))
+    result = _sink(spark, table, os.path.join(out_dir, "checkpoint"), "ANO int, low bigint, births bigint")
     return result.select("ANO", *prev.rate_columns(F.col("low"), F.col("births")))
 
 
@@ -142,12 +145,17 @@ def stream_conversation_history(spark: SparkSession, tables_dir: str, out_dir: s
         .trigger(availableNow=True).start()
     )
     _run(q)
-    versions = _sink(spark, table, os.path.join(out_dir, "checkpoint"))
+    versions = _sink(spark, table, os.path.join(out_dir, "checkpoint"), HISTORY_SCHEMA + ", batch int")
     w = Window.partitionBy("conv_id", "turn").orderBy(F.col("batch").desc())
     latest = versions.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     return latest.select("conv_id", "turn", "question", "history", F.col("history_size").cast("int").alias("history_size"))
 
 
+SCORED_SHEET_SCHEMA = (
+    "sheet_id bigint, row_no int, NOME_PACIENTE string, probability double, band string, band_order int"
+)
+
+
 def stream_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Score sheet lines as uploads arrive with the saved model (not refitted).
@@ -170,4 +178,4 @@ def stream_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | Non
         .trigger(availableNow=True).start()
     )
     _run(q)
-    return _sink(spark, table, os.path.join(out_dir, "checkpoint"))
+    return _sink(spark, table, os.path.join(out_dir, "checkpoint"), SCORED_SHEET_SCHEMA)
