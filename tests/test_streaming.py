@@ -54,6 +54,19 @@ def test_stream_rate_restarts_after_stop(spark, tables, tmp_path):
     assert (m.births_x == m.births_y).all() and (m.AVG_BAIXO_PESO_x == m.AVG_BAIXO_PESO_y).all()
 
 
+def test_streams_without_input_are_empty(spark, tables, tmp_path):
+    empty = str(tmp_path / "nothing")
+    os.makedirs(empty)
+    chats = spark.read.parquet(os.path.join(tables, "chat_messages.parquet")).schema
+    births = spark.read.parquet(os.path.join(tables, "birth_records.parquet")).schema
+    h = S.stream_conversation_history(spark, tables, out_dir=str(tmp_path / "h"),
+                                      source=spark.readStream.schema(chats).parquet(empty))
+    r = S.stream_rate_by_year(spark, tables, out_dir=str(tmp_path / "r"),
+                              source=spark.readStream.schema(births).parquet(empty))
+    assert h.count() == 0 and h.columns == ["conv_id", "turn", "question", "history", "history_size"]
+    assert r.count() == 0 and r.columns == ["ANO", "births", "rate", "AVG_BAIXO_PESO"]
+
+
 def test_stream_history_matches_batch(spark, tables, tmp_path):
     got = S.stream_conversation_history(spark, tables, out_dir=str(tmp_path / "h")).toPandas()
     want = A.conversation_history(spark, tables).toPandas()
