@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 MESSAGE = "array<struct<role:string,text:string>>"
 
-# Instructions sent to the generator (our own wording).
+# Instructions sent to the generator.
 ANSWER_SYSTEM_TEXT = (
     "Você é um assistente que responde perguntas sobre baixo peso ao nascer usando apenas o contexto "
     "fornecido. Se a resposta não estiver no contexto, diga que não sabe.\n\nContexto:\n{context}"
@@ -28,8 +28,8 @@ QUESTION_TEMPLATE = (
     "Contexto:\n{context}\n\nPergunta: {question}\n\nResposta:"
 )
 REWRITE_INSTRUCTION = (
-    "Dado o histórico da conversa e a última pergunta, que pode depender do histórico, reescreva a "
-    "pergunta para que possa ser entendida sem o histórico. Não responda; apenas reescreva."
+    "Troque pronomes e referências da mensagem final pelos assuntos a que se referem, de modo que um "
+    "leitor que só veja essa mensagem a entenda. Devolva uma única pergunta completa, sem resposta."
 )
 
 
