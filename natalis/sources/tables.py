@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 
@@ -54,7 +55,8 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     in an older layout is never read back."""
     from natalis import __version__
 
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_root(spark), "natalis", __version__, digest, *parts)
 
 
@@ -66,6 +68,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
+    """Each data file of a table with its size and modification time."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = {}
+    while found.hasNext():
+        f = found.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            files[f.getPath().toString()] = f"{f.getLen()}-{f.getModificationTime()}"
+    return files
+
+
+def table_version(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A name for the present content of some tables: it changes when their files do."""
+    files = [sorted(table_files(spark, tables_dir, name).items()) for name in names]
+    return hashlib.sha1(json.dumps(files).encode("utf-8")).hexdigest()[:12]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the shared checkpoint folder and cut its lineage."""
     spark = df.sparkSession

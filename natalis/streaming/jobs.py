@@ -17,20 +17,34 @@ from pyspark.sql import functions as F
 from natalis.functions import codes
 from natalis.functions.registry import low_weight_flag, nan_to_null, parse_packed_date
 from natalis.operators import prevalence as prev
-from natalis.sources.tables import table_path, work_dir
-
-# How long a key is remembered for dropping re-delivered copies; copies of a
-# row carry the same event time, so this only bounds the deduplication state.
-DEDUP_DELAY = "30 days"
-
+from natalis.sources.tables import path_exists, table_files, table_path, work_dir
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a file stream with the table's own schema."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table, one file or a folder of files, read as a file stream with its own schema."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if any(f.endswith(f"/{name}.parquet") for f in table_files(spark, tables_dir, name)):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
+
+
+def refuse_replaced_files(spark: SparkSession, tables_dir: str, name: str, out_dir: str) -> None:
+    """Raise if a file that this stream has read was changed or removed since.
+
+    A stream reads each file once, so its result would mix old and new rows. The files
+    seen so far are listed beside the output; new files are added to the list.
+    """
+    seen_path = os.path.join(out_dir, "files")
+    now = table_files(spark, tables_dir, name)
+    seen = {r.file: r.version for r in spark.read.parquet(seen_path).collect()} if path_exists(spark, seen_path) else {}
+    gone = sorted(f for f, version in seen.items() if now.get(f) != version)
+    if gone:
+        raise RuntimeError(f"{gone[0]} was replaced after the stream in {out_dir} had read it; start the stream in a new folder")
+    new = [(f, version) for f, version in now.items() if f not in seen]
+    if new:
+        spark.createDataFrame(new, "file string, version string").coalesce(1).write.mode("append").parquet(seen_path)
 
 
 def _run(query) -> None:
@@ -43,8 +57,6 @@ def _sink(spark: SparkSession, path: str, checkpoint: str, empty_schema: str) ->
     """Read a stream's output. With no committed batch yet (no input so far)
     the result is empty; a checkpoint that has committed batches but whose
     output is gone cannot be replayed, so that is reported instead."""
-    from natalis.sources.tables import path_exists
-
     if not path_exists(spark, path):
         if not path_exists(spark, os.path.join(checkpoint, "commits", "0")):
             return spark.createDataFrame([], empty_schema)
@@ -59,13 +71,14 @@ def stream_rate_by_year(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         source: DataFrame | None = None) -> DataFrame:
     """Yearly low-weight rate kept current as registry rows arrive.
 
-    Re-delivered records are dropped by key within the watermark; the
-    per-year sums live in the aggregation state (one row per year), and every
+    Re-delivered records are dropped by key, however late they come; the per-year sums live in the aggregation state (one row per year), and every
     batch replaces the published table with the complete current result.
     """
     out_dir = out_dir or work_dir(spark, tables_dir, "stream_rate_by_year")
+    if source is None:
+        refuse_replaced_files(spark, tables_dir, "birth_records", out_dir)
     rows = source if source is not None else table_stream(spark, tables_dir, "birth_records")
-    once = rows.withWatermark("loaded_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["record_id"])
+    once = rows.dropDuplicates(["record_id"])
     year = F.year(parse_packed_date("DTNASC")).alias("ANO")
     counts = once.select(year, low_weight_flag("PESO", inclusive=True).alias("_low")).groupBy("ANO").agg(
         F.sum("_low").alias("low"), F.count(F.lit(1)).alias("births")
@@ -130,6 +143,8 @@ def stream_conversation_history(spark: SparkSession, tables_dir: str, out_dir: s
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     out_dir = out_dir or work_dir(spark, tables_dir, "stream_chat_history")
+    if source is None:
+        refuse_replaced_files(spark, tables_dir, "chat_messages", out_dir)
     rows = source if source is not None else table_stream(spark, tables_dir, "chat_messages")
     table = os.path.join(out_dir, "history")
     updates = rows.select("conv_id", "turn", "role", "text").groupBy("conv_id").applyInPandasWithState(
@@ -160,15 +175,17 @@ def stream_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         source: DataFrame | None = None) -> DataFrame:
     """Score sheet lines as uploads arrive with the saved model (not refitted).
 
-    Lines delivered twice are dropped by (sheet, line) within the watermark;
+    Lines delivered twice are dropped by (sheet, line), however late they come;
     the scored rows go to a file sink, exactly once across restarts.
     """
     from natalis.plans.modeling import saved_model, score_sheets
 
     out_dir = out_dir or work_dir(spark, tables_dir, "stream_scored_sheets")
     model, _ = saved_model(spark, tables_dir)
+    if source is None:
+        refuse_replaced_files(spark, tables_dir, "patient_sheets", out_dir)
     rows = source if source is not None else table_stream(spark, tables_dir, "patient_sheets")
-    once = rows.withWatermark("uploaded_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["sheet_id", "row_no"])
+    once = rows.dropDuplicates(["sheet_id", "row_no"])
     clean = once.select("sheet_id", "row_no", "NOME_PACIENTE", *[nan_to_null(c).alias(c) for c in codes.SHEET_FEATURES])
     scored = score_sheets(model, clean)
     table = os.path.join(out_dir, "table")
