@@ -142,6 +142,6 @@ def save_model(model: PipelineModel, threshold: float, path: str, spark: SparkSe
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, float]:
     """Load pipeline and threshold written by ``save_model``."""
-    model = PipelineModel.load(os.path.join(path, "pipeline"))
+    model = PipelineModel.read().session(spark).load(os.path.join(path, "pipeline"))
     threshold = spark.read.parquet(os.path.join(path, "threshold")).first()["threshold"]
     return model, float(threshold)

@@ -17,7 +17,7 @@ from natalis.operators.features import feature_pipeline
 from natalis.plans.training_data import SEED, patient_sheet_rows, train_rows
 from natalis.sources.registry import one_per_key, registry_exports, with_nan_as_null
 from natalis.sources.registry import birth_records
-from natalis.sources.tables import checkpoint, path_exists, work_dir
+from natalis.sources.tables import checkpoint, path_exists, table_version, work_dir
 
 LABEL = models.LABEL
 
@@ -37,13 +37,10 @@ def _scored_validation(model: PipelineModel, split: DataFrame) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chosen boosted-tree model fitted on the training part; validation scores.
-
-    This is the saved risk model (same split, features and settings), so it is
-    trained once and reused when already saved.
-    """
-    model, _ = saved_model(spark, tables_dir)
-    return _scored_validation(model, split_training_rows(spark, tables_dir))
+    """The chosen boosted-tree model fitted on the training part; validation scores."""
+    split = split_training_rows(spark, tables_dir)
+    model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees())
+    return _scored_validation(model, split)
 
 
 def train_boosted_trees_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,15 +74,9 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = feature_pipeline().fit(train)
     feats = checkpoint(prep.transform(split).select("record_id", LABEL, "is_validation", "features"))
     ftrain, fvalid = feats.filter(~F.col("is_validation")), feats.filter("is_validation")
-    # The chosen boosted trees are the saved risk model: same split, features
-    # and settings, so it is reused rather than fitted again.
-    risk_model, _ = saved_model(spark, tables_dir)
-    scored = [
-        models.score(risk_model, split.filter("is_validation")).select(
-            F.lit("boosted_trees").alias("model"), LABEL, "score"
-        )
-    ]
+    scored = []
     for name, clf in (
+        ("boosted_trees", models.boosted_trees()),
         ("boosted_trees_deep", models.boosted_trees_deep()),
         ("random_forest", models.random_forest()),
     ):
@@ -110,8 +101,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the saved risk model of these tables is stored."""
-    return work_dir(spark, tables_dir, "risk_model")
+    """Where the risk model of the present registry table is stored; other content, other folder."""
+    return work_dir(spark, tables_dir, "risk_model", table_version(spark, tables_dir, "birth_records"))
 
 
 def fit_risk_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -188,10 +179,12 @@ def score_patient_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the risk model in memory against the same model written with
-    its threshold to a new folder and reloaded in a new session."""
+    """Scores of a just fitted risk model against the same model written with
+    its threshold and reloaded in a new session."""
     path = work_dir(spark, tables_dir, "round_trip_model")
-    model, threshold = saved_model(spark, tables_dir)
+    split = split_training_rows(spark, tables_dir)
+    model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees())
+    threshold = metrics.threshold_grid_best(checkpoint(_scored_validation(model, split)), [], label_col=LABEL).first()["threshold"]
     models.save_model(model, threshold, path, spark)
     fresh = spark.newSession()
     reloaded, stored_threshold = models.load_model(fresh, path)
@@ -254,11 +247,7 @@ def compare_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     scored = None
     for name, (rows, weight) in strategies.items():
-        if name == "none":
-            # Without rebalancing the fit is the saved risk model itself.
-            model, _ = saved_model(spark, tables_dir)
-        else:
-            model = models.fit_pipeline(checkpoint(rows), models.boosted_trees(weight))
+        model = models.fit_pipeline(checkpoint(rows), models.boosted_trees(weight))
         s = models.score(model, valid).withColumn("strategy", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     scored = checkpoint(scored)
