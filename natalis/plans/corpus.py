@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from natalis.operators import retrieval, text
 from natalis.sources.registry import one_per_key
-from natalis.sources.tables import read_table, work_dir
+from natalis.sources.tables import read_table, table_version, work_dir
 
 CHUNK_SIZE, CHUNK_OVERLAP = 2000, 200
 
@@ -103,8 +103,8 @@ def embed_texts(spark: SparkSession, tables_dir: str, encoder=retrieval.DEFAULT_
 
 
 def index_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the document index of these tables is stored."""
-    return work_dir(spark, tables_dir, "document_index")
+    """Where the document index of the present pages is stored; other content, other folder."""
+    return work_dir(spark, tables_dir, "document_index", table_version(spark, tables_dir, "corpus_pages"))
 
 
 INDEX_COLUMNS = ["page_id", "chunk_no", "source", "page", "metadata", "start_index", "text", "encoder", "embedding"]
@@ -122,11 +122,11 @@ def build_document_index(spark: SparkSession, tables_dir: str, encoder=retrieval
 
 
 def document_index(spark: SparkSession, tables_dir: str, encoder=retrieval.DEFAULT_ENCODER) -> DataFrame:
-    """The stored index of these tables, built first when missing."""
-    from natalis.sources.tables import path_exists
-
+    """The stored index of these tables, built first when it is missing or holds the
+    vectors of another encoder."""
     path = index_path(spark, tables_dir)
-    if not path_exists(spark, path + "/" + retrieval.META_DIR):
+    stored = retrieval.stored_encoder(spark, path)
+    if stored is None or stored[0] != encoder.name:
         return build_document_index(spark, tables_dir, encoder, path)
     return retrieval.read_vectors(spark, path)
 
