@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.functions.registry import risk_band, risk_band_order, round_half_even
+from natalis.operators.joins import join_small
+from natalis.sources.tables import checkpoint
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -145,7 +147,8 @@ def threshold_grid_best(scored: DataFrame, group_cols, n_thresholds: int = 100,
             lambda i: F.when(i == last, hi).otherwise(lo + i * (hi - lo) / F.lit(float(last))),
         )
 
-    with_grid = scored.join(rng, list(group_cols), "inner")
+    # One row per group; broadcast while small, so no group's rows meet in one task.
+    with_grid = join_small(scored, checkpoint(rng), list(group_cols), "inner", 100_000)
     below = thresholds_below(F.col(score_col), F.col("_lo"), F.col("_hi"), n_thresholds)
     hist = (
         with_grid.withColumn("_b", below)

@@ -76,17 +76,42 @@ def yearly_rates(births: DataFrame, *group_cols: str, text_name: str = "AVG_BAIX
     return agg.select(*group_cols, *rate_columns(F.col("_low"), F.col("_births"), text_name))
 
 
-def rate_summaries(births: DataFrame) -> DataFrame:
-    """The three published summaries from one scan: by year, year and region,
+def birth_counts(rows: DataFrame) -> DataFrame:
+    """Births and low weights per year and state, each record counted once.
+
+    ``rows`` are registry rows, copies included. Dates and municipality codes become
+    numbers before copies are dropped: with columns of fixed width only, that is a hash
+    aggregate, while texts would make Spark sort the registry.
+    """
+    uf = state_code("CODMUNNASC")
+    # 99 is the registry's unknown state; codes that are no numbers are as unknown.
+    number = F.when(uf.isNotNull(), F.coalesce(uf.try_cast("int"), F.lit(99)))
+    once = rows.select(
+        "record_id", F.year(parse_packed_date("DTNASC")).alias("ANO"), number.alias("_uf"),
+        low_weight_flag("PESO", inclusive=True).alias("_low"),
+    ).dropDuplicates(["record_id"])
+    code = F.lpad(F.col("_uf").cast("string"), 2, "0")
+    return once.groupBy("ANO", "_uf").agg(F.sum("_low").alias("_low"), F.count(F.lit(1)).alias("_births")).select(
+        "ANO", region_of_state(code).alias("REGIAO"), state_abbreviation(code).alias("ESTADO"), "_low", "_births")
+
+
+def rates_of_counts(counts: DataFrame, *group_cols: str) -> DataFrame:
+    """The rates of ``yearly_rates`` from the small table of ``birth_counts``."""
+    agg = counts.groupBy(*group_cols).agg(F.sum("_low").alias("_low"), F.sum("_births").alias("_births"))
+    return agg.select(*group_cols, *rate_columns(F.col("_low"), F.col("_births")))
+
+
+def rate_summaries(counts: DataFrame) -> DataFrame:
+    """The three published summaries from ``birth_counts``: by year, year and region,
     year and state. One grouping-sets aggregate, told apart by ``level``.
     """
     agg = (
-        births.groupingSets(
+        counts.groupingSets(
             [["ANO"], ["ANO", "REGIAO"], ["ANO", "ESTADO"]], "ANO", "REGIAO", "ESTADO"
         )
         .agg(
-            F.sum(low_weight_flag("PESO", inclusive=True)).alias("_low"),
-            F.count(F.lit(1)).alias("_births"),
+            F.sum("_low").alias("_low"),
+            F.sum("_births").alias("_births"),
             F.grouping_id().alias("_gid"),
         )
     )

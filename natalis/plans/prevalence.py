@@ -200,7 +200,7 @@ SELECT_MODEL_COLUMNS_SQL = (
 
 def rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published yearly low-weight rate over all records."""
-    return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO")
+    return prev.rates_of_counts(prev.birth_counts(birth_records(spark, tables_dir)), "ANO")
 
 
 _RATE_SELECT = "count(*) AS births, 100.0::DOUBLE * sum(LOW_INCL) / count(*) AS rate, printf('%.2f', 100.0::DOUBLE * sum(LOW_INCL) / count(*)) AS AVG_BAIXO_PESO"
@@ -210,7 +210,7 @@ RATE_BY_YEAR_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, {_RATE_SELECT} FRO
 
 def rate_by_year_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low-weight rate per birth year and region."""
-    return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO", "REGIAO")
+    return prev.rates_of_counts(prev.birth_counts(birth_records(spark, tables_dir)), "ANO", "REGIAO")
 
 
 RATE_BY_YEAR_REGION_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, REGIAO, {_RATE_SELECT} FROM births GROUP BY ANO, REGIAO"
@@ -218,7 +218,7 @@ RATE_BY_YEAR_REGION_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, REGIAO, {_R
 
 def rate_by_year_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low-weight rate per birth year and state."""
-    return prev.yearly_rates(normalized_births(spark, tables_dir), "ANO", "ESTADO")
+    return prev.rates_of_counts(prev.birth_counts(birth_records(spark, tables_dir)), "ANO", "ESTADO")
 
 
 RATE_BY_YEAR_STATE_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, ESTADO, {_RATE_SELECT} FROM births GROUP BY ANO, ESTADO"

@@ -56,14 +56,9 @@ def union_registry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ prevalence job
 
 
-def _all_rows_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cols = ["record_id", "source_file", "DTNASC", "CODMUNNASC", "IDADEMAE", "RACACORMAE", "PESO"]
-    return one_per_key(all_registry_rows(spark, tables_dir).select(*cols), "record_id")
-
-
 def rate_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three summaries (year; year and region; year and state) in one scan."""
-    return prev.rate_summaries(prev.normalize_births(_all_rows_once(spark, tables_dir)))
+    return prev.rate_summaries(prev.birth_counts(all_registry_rows(spark, tables_dir)))
 
 
 def publish_rate_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,9 +143,9 @@ def summary_csv_round_trip(spark: SparkSession, tables_dir: str, path: str | Non
 def load_normalized_births(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every registry row once into a table partitioned by birth year.
 
-    A rerun replaces the partitions it writes (dynamic overwrite), so a stop
-    and restart leave exactly one copy of each record; the commit protocol
-    keeps a half-written attempt invisible. Per-file counts of rows read,
+    A rerun replaces the whole table, so each record has one row even if its
+    birth year was corrected since; the commit protocol keeps a half-written
+    attempt invisible. Per-file counts of rows read,
     written and skipped go to ``_load_stats`` beside the table.
     """
     out_dir = out_dir or work_dir(spark, tables_dir, "births_by_year")
@@ -169,7 +164,7 @@ def load_normalized_births(spark: SparkSession, tables_dir: str, out_dir: str |
     # Rows stay spread by record (the deduplication's hash partitioning): every
     # task writes its share of each year, so a large year is not one writer.
     (
-        table.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        table.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("year").parquet(out_dir)
     )
     read = births.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read")).unionByName(
@@ -222,9 +217,10 @@ def attach_rates_to_features(spark: SparkSession, tables_dir: str, year: int | N
 
 def build_state_map_layer(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Every feature of every collection with its state's rate and colour class
-    for the chosen year (default: the latest year with a rate)."""
-    state = _state_level(spark, tables_dir).filter(F.col("grp") != codes.UNKNOWN_STATE)
+    for the chosen year (default: the latest year)."""
+    state = _state_level(spark, tables_dir)
     chosen = _latest_year(state, "year") if year is None else state.filter(F.col("year") == year)
+    chosen = chosen.filter(F.col("grp") != codes.UNKNOWN_STATE)
     rates = chosen.select(
         "year", F.col("grp").alias("_state"), F.col("rate_text").cast("double").alias("_rate"),
         F.col("rate_text").alias("_label"),

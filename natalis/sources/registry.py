@@ -75,7 +75,7 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
 
     Input columns: ``file_name``, ``line_no``, ``line``; line 1 of each file is its
     header. Output: one row per input line with ``status`` (``ok``, ``blank``,
-    ``header`` or ``field_count``), and for ``ok`` lines ``record_id``, the three
+    ``header``, ``no_header``, ``field_count`` or ``no_record_id``), and for ``ok`` lines ``record_id``, the three
     text columns and the numeric columns as doubles. Layouts may order columns
     differently and carry extra columns; absent columns are null.
 
@@ -100,7 +100,7 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
     from natalis.operators.joins import join_small
 
     data = lines.filter(F.col("line_no") > 1)
-    joined = join_small(data, headers, ["file_name"], "inner", small_side_rows)
+    joined = join_small(data, headers, ["file_name"], "left", small_side_rows)
     fields = _fields(F.col("line"))
     joined = joined.withColumn("fields", fields)
 
@@ -108,10 +108,13 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
         pos = F.col(f"pos_{c}")
         return F.when(pos > 0, F.element_at(F.col("fields"), pos))
 
+    rid = F.coalesce(*[pick(c).try_cast("decimal(38,0)").try_cast("bigint") for c in codes.EXPORT_ID_COLUMNS])
     status = (
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
+        .when(F.col("header_line").isNull(), F.lit("no_header"))
         .when((F.col("line") == F.col("header_line")) | (F.col("fields") == F.col("header_fields")), F.lit("header"))
         .when(F.size("fields") != F.col("n_fields"), F.lit("field_count"))
+        .when(rid.isNull(), F.lit("no_record_id"))
         .otherwise(F.lit("ok"))
     )
     ok = status == "ok"
@@ -123,7 +126,6 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
     def number(c: str) -> Column:
         return F.when(ok, pick(c).try_cast("double")).alias(c)
 
-    rid = F.coalesce(*[pick(c).try_cast("decimal(38,0)").try_cast("bigint") for c in codes.EXPORT_ID_COLUMNS])
     return joined.select(
         "file_name",
         "line_no",
