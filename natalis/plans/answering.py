@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from natalis.operators import answering as qa
 from natalis.operators import retrieval
 from natalis.plans import corpus
-from natalis.sources.tables import read_table, work_dir
+from natalis.sources.tables import path_exists, read_table, work_dir
 
 K = 3
 
@@ -113,20 +113,26 @@ def generate_answers(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpe
 def cached_generation(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
     """Answer requests from the cache on an exact (model, temperature, prompt)
     match; generate each distinct missed key once, append those replies as new
-    cache rows, and answer the misses from them."""
+    cache rows, and answer the misses from them. Replies appended by an earlier run
+    are used again; ``from_cache`` tells of the given cache table alone."""
     req = generation_requests(spark, tables_dir).withColumn(
         "_key", qa.generation_key(F.col("model"), F.col("temperature"), F.col("prompt"))
     )
     cache = qa.latest_cache_entries(read_table(spark, tables_dir, "generation_cache"))
     matched = req.join(cache, "_key", "left")
-    misses = matched.filter(F.col("cached_answer").isNull()).dropDuplicates(["_key"]).select(
+    added = work_dir(spark, tables_dir, "generation_cache_new")
+    missed = matched.filter(F.col("cached_answer").isNull())
+    if path_exists(spark, added):
+        missed = missed.join(spark.read.parquet(added).select("_key"), "_key", "left_anti")
+    misses = missed.dropDuplicates(["_key"]).select(
         "_key", "model", "temperature", "prompt"
     )
     new_rows = qa.generate(misses, "prompt", "model", "temperature", spec).select(
         "_key", "model", "temperature", "prompt", "answer", F.current_timestamp().alias("created_at")
     )
-    new_rows = _write_once(new_rows, work_dir(spark, tables_dir, "generation_cache_new"))
-    fresh = new_rows.select("_key", F.col("answer").alias("_new_answer"))
+    # A failed call leaves no row, so the next run tries it again.
+    new_rows.filter(F.col("answer").isNotNull()).write.mode("append").parquet(added)
+    fresh = spark.read.parquet(added).groupBy("_key").agg(F.min_by("answer", "created_at").alias("_new_answer"))
     out = matched.join(fresh, "_key", "left")
     return out.select(
         "request_id",
