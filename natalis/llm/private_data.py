@@ -98,10 +98,14 @@ def disclosing_terms(docs: DataFrame, disclosure: float = 0.8, wordings: int = 3
     near = (docs.select(key, "text", F.explode("entities").alias("e"))
             .select("doc", F.md5(F.lower("e.hit")).alias("entity"), _beside(F.col("e")).alias("around"))
             .select("doc", "entity", F.xxhash64("around").alias("wording"), F.explode("around").alias("term")))
+    pairs = checkpoint(near.groupBy("term", "entity", "doc").agg(F.min("wording").alias("wording")))
+    # A term that stands beside many entities tells little about one: these texts alone
+    # bring common words below the limit, before the whole corpus is counted.
+    anywhere = pairs.groupBy("term").agg(F.count_distinct("doc").alias("anywhere"))
     candidates = checkpoint(
-        near.groupBy("term", "entity", "doc").agg(F.min("wording").alias("wording"))
-        .groupBy("term", "entity").agg(F.count("*").alias("beside"), F.count_distinct("wording").alias("wordings"))
-        .filter(F.col("wordings") >= wordings)
+        pairs.groupBy("term", "entity").agg(F.count("*").alias("beside"), F.count_distinct("wording").alias("wordings"))
+        .filter(F.col("wordings") >= wordings).join(anywhere, "term")
+        .filter(F.col("beside") >= disclosure * F.col("anywhere"))
         .groupBy("term").agg(F.max("beside").alias("beside")))
     # Only the candidates are counted over the corpus; other words go before the shuffle.
     words = docs.select(key, F.explode(_terms(F.col("text"))).alias("term"))
