@@ -17,22 +17,25 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from natalis.llm.text_batches import text_runs
 
 MARK = "▁"
 END_ID_NAME = "</s>"
-# Encoded words that a task remembers between batches.
-REMEMBERED_WORDS = 300_000
-# Symbols that are merged together, to bound memory.
-MERGED_SYMBOLS = 2_000_000
-_NEVER = np.iinfo(np.int64).max
+# Encoded words that a Python worker remembers.
+REMEMBERED_WORDS = 250_000
+# Characters whose words are listed at once.
+RUN_CHARACTERS = 1_000_000
+# Symbols that are merged together: few enough for the processor's cache.
+MERGED_SYMBOLS = 200_000
+_NEVER = np.iinfo(np.int32).max
 
 
 class PieceEncoder:
@@ -53,6 +56,11 @@ class PieceEncoder:
         for piece in pieces:
             for ch in piece:
                 self.symbols.setdefault(ch, size + len(self.symbols))
+        # The symbol of each character, by code point.
+        self.characters = -1 - np.arange(0x110000, dtype=np.int32)
+        for ch, i in self.symbols.items():
+            if len(ch) == 1:
+                self.characters[ord(ch)] = i
         self.width = max(self.symbols.values()) + 2
         self.names = {i: s for s, i in self.symbols.items()}
         rank = {p: r for r, p in enumerate(sorted(pieces, key=lambda p: (-lib.get_score(pieces[p]), pieces[p])))}
@@ -64,7 +72,7 @@ class PieceEncoder:
                     pairs[self.symbols[left] * self.width + self.symbols[right]] = (rank[piece], joined)
                     unsafe.update(pieces[p] for p in (left, right) if p in pieces and rank[p] > rank[piece])
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
-        self.ranks = np.array([pairs[k][0] for k in self.pairs.tolist()], dtype=np.int64)
+        self.ranks = np.array([pairs[k][0] for k in self.pairs.tolist()], dtype=np.int32)
         self.joined = np.zeros(len(rank), dtype=np.int64)
         self.safe = np.ones(len(rank), dtype=bool)
         for piece, r in rank.items():
@@ -79,7 +87,7 @@ class PieceEncoder:
         keys = left * self.width + right
         found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         joins = (after > at) & (word[at] == word[after]) & (left >= 0) & (right >= 0) & (self.pairs[found] == keys)
-        return np.where(joins, self.ranks[found], _NEVER)
+        return np.where(joins, self.ranks[found], np.int32(_NEVER))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Piece ids of each word as 32-bit integers; characters outside the model become
@@ -97,8 +105,7 @@ class PieceEncoder:
 
     def _encode_block(self, words: list[str]) -> list[bytes]:
         # A character that no piece holds gets a negative symbol, which joins nothing.
-        get = self.symbols.get
-        symbol = np.array([get(ch, -1 - ord(ch)) for w in words for ch in w], dtype=np.int64)
+        symbol = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)].astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done: list[tuple[np.ndarray, np.ndarray]] = []
         rank = self._ranks_at(np.arange(len(symbol)), symbol, word)
@@ -149,6 +156,12 @@ class PieceEncoder:
         return chr(-1 - symbol) if symbol < 0 else self.names[symbol]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> tuple[PieceEncoder, dict[str, bytes]]:
+    """The encoder and the words it has encoded so far, kept while a worker lives."""
+    return PieceEncoder(model), {}
+
+
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -163,19 +176,26 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
     with open(os.fspath(model), "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, known = PieceEncoder(content.value), {}
+    kept = docs.drop("ids", "decoded")
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, known = _encoder(content.value)
         end = np.int32(encoder.end).tobytes()
         for batch in batches:
-            ids: list[np.ndarray] = []
-            for run in text_runs(batch.fillna("").tolist()):
+            at = 0
+            # Each run is passed on at once, so a batch's ids are never held together.
+            for run in text_runs(batch[text].fillna("").tolist(), RUN_CHARACTERS):
                 split = [_WORD.findall(t) for t in encoder.library.normalize(run)]
                 new = list({w for words in split for w in words if w not in known})
                 known.update(zip(new, encoder.encode_words(new)))
-                ids += [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype=np.int32) for words in split]
+                ids = [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype=np.int32) for words in split]
+                # Frequent words come early; once the store is full, later ones are not kept.
                 if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(i.tolist()) for i in ids]})
-
-    return docs.drop("ids", "decoded").withColumn("_pieces", encode(text)).select("*", "_pieces.*").drop("_pieces")
+                    for word in new:
+                        del known[word]
+                rows = batch.iloc[at: at + len(run)]
+                at += len(run)
+                yield rows.assign(ids=ids, decoded=[encoder.library.decode(i.tolist()) for i in ids])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return kept.mapInPandas(encode, schema)
