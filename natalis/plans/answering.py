@@ -171,28 +171,40 @@ def retrieve(spark: SparkSession, tables_dir: str, queries: DataFrame, keys: lis
     )
 
 
-def answer_question_batch(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
-    """Each question answered from its 3 nearest index chunks; answers written once to a table."""
+def _with_settings(prompts: DataFrame, model: str | None, temperature: float | None) -> DataFrame:
+    return prompts.withColumns({"_model": F.lit(model).cast("string"), "_temperature": F.lit(temperature).cast("double")})
+
+
+def answer_question_batch(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec(),
+                          model: str | None = None, temperature: float | None = None,
+                          encoder=retrieval.DEFAULT_ENCODER) -> DataFrame:
+    """Each question answered from its 3 nearest index chunks; answers written once to a table.
+
+    ``model`` and ``temperature`` go to the generator; ``encoder`` embeds chunks and questions.
+    """
     qs = corpus.questions(spark, tables_dir).select("question_id", "question")
-    ctx = retrieve(spark, tables_dir, qs, ["question_id"], "question")
+    ctx = retrieve(spark, tables_dir, qs, ["question_id"], "question", encoder)
     prompts = qs.join(ctx, "question_id").withColumn(
         "_prompt", qa.fill(qa.QUESTION_TEMPLATE, context=F.col("context"), question=F.col("question"))
     )
-    out = qa.generate(prompts, "_prompt", None, None, spec).select("question_id", "question", "context_ids", "answer")
+    out = qa.generate(_with_settings(prompts, model, temperature), "_prompt", "_model", "_temperature", spec).select("question_id", "question", "context_ids", "answer")
     return _write_once(out, work_dir(spark, tables_dir, "question_answers"))
 
 
-def answer_chat_sessions(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec()) -> DataFrame:
+def answer_chat_sessions(spark: SparkSession, tables_dir: str, spec: qa.GeneratorSpec = qa.GeneratorSpec(),
+                         model: str | None = None, temperature: float | None = None,
+                         encoder=retrieval.DEFAULT_ENCODER) -> DataFrame:
     """Rewrite each human turn to stand alone, retrieve with the rewrite, and
-    answer the original question with the chat's history."""
+    answer the original question with the chat's history. Settings as for
+    ``answer_question_batch``."""
     turns = _human_turns(spark, tables_dir).filter(F.length("text") > 0)
     st = _standalone(turns, spec, work_dir(spark, tables_dir, "chat_standalone"))
-    ctx = retrieve(spark, tables_dir, st.select("conv_id", "turn", "standalone"), ["conv_id", "turn"], "standalone")
+    ctx = retrieve(spark, tables_dir, st.select("conv_id", "turn", "standalone"), ["conv_id", "turn"], "standalone", encoder)
     joined = turns.join(st, ["conv_id", "turn"]).join(ctx, ["conv_id", "turn"])
     system = qa.fill(qa.ANSWER_SYSTEM_TEXT, context=F.col("context"))
     messages = qa.render_messages(F.col("history"), F.col("text"), system)
     prompts = joined.withColumn("_prompt", qa.messages_as_text(messages))
-    out = qa.generate(prompts, "_prompt", None, None, spec).select(
+    out = qa.generate(_with_settings(prompts, model, temperature), "_prompt", "_model", "_temperature", spec).select(
         "conv_id", "turn", F.col("text").alias("question"), F.col("history_size").cast("int").alias("history_size"),
         "rewritten", "standalone", "answer",
     )

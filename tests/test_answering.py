@@ -114,3 +114,13 @@ def test_cache_hits_and_single_generation(spark, tmp_path):
     keyed = req.withColumn("_key", qa.generation_key(F.col("model"), F.col("temperature"), F.col("prompt")))
     hits = keyed.join(qa.latest_cache_entries(cache), "_key", "left").orderBy("request_id").collect()
     assert [r.cached_answer for r in hits] == [None, None, "new", None, None]
+
+
+def test_answers_use_the_chosen_settings(spark, tables):
+    class Settings:
+        def generate(self, prompts, model, temperature):
+            return [f"{model}:{temperature}"] * len(prompts)
+
+    spec = qa.GeneratorSpec(factory=Settings)
+    out = A.answer_question_batch(spark, tables, spec, model="small", temperature=0.5)
+    assert {r.answer for r in out.select("answer").distinct().collect()} == {"small:0.5"}
