@@ -86,8 +86,8 @@ def rewrite_prompt(history: Column, question: Column) -> Column:
 
 class ExtractiveGenerator:
     """Offline stand-in for a language model, deterministic and free of model
-    files: it answers with the first sentence of the prompt's context, and for
-    a rewrite request returns the question joined to the last earlier human
+    files: it answers with the sentence of the prompt's context that shares most
+    words with the question, and for a rewrite request returns the question joined to the last earlier human
     question. It fails on an empty prompt, like a model endpoint would."""
 
     def generate(self, prompts: list[str], model: str, temperature: float | None) -> list[str]:
@@ -105,11 +105,14 @@ class ExtractiveGenerator:
             humans = [line[len("human: "):] for line in prompt.splitlines() if line.startswith("human: ")]
             return f"{question} (sobre: {humans[-1].strip()})" if humans else question
         m = re.search(r"Contexto:\n(.*?)(?:\n\nPergunta:|\Z)", prompt, flags=re.S)
-        context = (m.group(1) if m else "").strip()
+        # In a chat the turns follow the context.
+        context = re.split(r"\n(?:human|ai): ", m.group(1) if m else "")[0].strip()
         if not context:
             return "Não sei."
-        first = re.split(r"(?<=[.!?])\s", context, maxsplit=1)[0]
-        return first[:500]
+        question = re.split(r"Pergunta: |\nhuman: ", prompt)[-1]
+        asked = set(re.findall(r"\w{4,}", question.lower()))
+        sentences = re.split(r"(?<=[.!?])\s+", context)
+        return max(sentences, key=lambda x: len(asked & set(re.findall(r"\w{4,}", x.lower()))))
 
 
 @dataclass
