@@ -15,6 +15,7 @@ from natalis.functions.registry import (
     cap_count,
     low_weight_flag,
     nan_to_null,
+    parse_packed_date,
     valid_weight,
 )
 from natalis.operators import prevalence as prev
@@ -224,6 +225,26 @@ def rate_by_year_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 RATE_BY_YEAR_STATE_SQL = f"WITH {NORMALIZED_BIRTHS_CTE} SELECT ANO, ESTADO, {_RATE_SELECT} FROM births GROUP BY ANO, ESTADO"
 
 
+def rate_by_year_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-weight rate per birth year and municipality of birth.
+
+    A municipality is the first six characters of its code; some older codes carry a
+    check digit after them. Copies are dropped by all remaining columns, which Spark does
+    by hashing although the code is text.
+    """
+    births = birth_records(spark, tables_dir).select(
+        "record_id", F.year(parse_packed_date("DTNASC")).alias("ANO"), F.substring("CODMUNNASC", 1, 6).alias("CODMUN"),
+        low_weight_flag("PESO", inclusive=True).alias("_low")).distinct()
+    counts = births.groupBy("ANO", "CODMUN").agg(F.sum("_low").alias("_low"), F.count(F.lit(1)).alias("_births"))
+    return prev.rates_of_counts(counts, "ANO", "CODMUN")
+
+
+RATE_BY_YEAR_MUNICIPALITY_SQL = f"""
+WITH {NORMALIZED_BIRTHS_CTE}
+SELECT ANO, substr(CODMUNNASC, 1, 6) AS CODMUN, {_RATE_SELECT} FROM births GROUP BY ALL
+"""
+
+
 def series_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years of the lowest and highest published yearly rate (ties: latest year)."""
     yearly = rate_by_year(spark, tables_dir).filter(F.col("ANO").isNotNull()).select(

@@ -6,13 +6,17 @@ non-null score; every metric is computed per ``model_version``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalis.functions import codes
+from natalis.functions.registry import age_band, nan_to_null, region_of_state, state_abbreviation, state_code
+from natalis.operators import calibration as cal
 from natalis.operators import metrics
-from natalis.plans.sql_fragments import SCORED_ROWS_CTE
-from natalis.sources.registry import one_per_key
-from natalis.sources.tables import read_table
+from natalis.operators.joins import join_small
+from natalis.plans.sql_fragments import NORMALIZED_BIRTHS_CTE, SCORED_ROWS_CTE
+from natalis.sources.registry import birth_records, one_per_key
+from natalis.sources.tables import checkpoint, path_exists, read_table, table_version, work_dir
 
 GROUP = ["model_version"]
 
@@ -172,30 +176,30 @@ SELECT *, 100.0::DOUBLE * (round_even(positives::DOUBLE / total * 1000.0::DOUBLE
 # ------------------------------------------------------------------ calibration
 
 
-def calibrated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per model version and distinct score: counts and every calibrated value."""
-    from natalis.operators.calibration import calibrate_histogram, score_histogram
-
-    return calibrate_histogram(score_histogram(scored_rows(spark, tables_dir), GROUP), GROUP)
-
-
 def calibrate_isotonic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-decreasing least-squares fit of label on score, at every distinct score."""
-    return calibrated_scores(spark, tables_dir).select(
-        "model_version", "score", "rows", F.col("isotonic").alias("calibrated")
-    )
+    hist = checkpoint(cal.score_histogram(scored_rows(spark, tables_dir), GROUP))
+    return cal.apply_isotonic(hist, cal.fit_isotonic(hist, GROUP), GROUP).select(
+        "model_version", "score", F.col("n").cast("bigint").alias("rows"), "calibrated")
 
 
 def calibrate_venn_abers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venn-Abers bounds p0 <= p1 and merged probability p1 / (1 - p0 + p1)."""
-    return calibrated_scores(spark, tables_dir).select(
-        "model_version", "score", "p0", "p1", F.col("venn_abers").alias("probability")
-    )
+    hist = checkpoint(cal.score_histogram(scored_rows(spark, tables_dir), GROUP))
+    return cal.venn_abers(hist, GROUP).select("model_version", "score", "p0", "p1", F.col("venn_abers").alias("probability"))
 
 
 METHODS = ["raw", "isotonic", "platt", "venn_abers"]
 
 
+def _value_by_method(hist: DataFrame) -> DataFrame:
+    """Per model version, distinct score and method: ``value`` and the counts ``pos`` and ``n``."""
+    fitted = cal.platt(checkpoint(cal.venn_abers(hist, GROUP)), GROUP).withColumn("raw", F.col("score"))
+    fitted = cal.apply_isotonic(fitted, cal.fit_isotonic(hist, GROUP), GROUP, name="isotonic")
+    return fitted.select("model_version", "pos", "n", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("method"), F.col(m).alias("value")) for m in METHODS])))
+
+
 def compare_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brier score and class-1 metrics of raw and calibrated scores per version.
 
@@ -203,19 +207,12 @@ def compare_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     the threshold and every figure come from one per-score histogram of the
     log (written once), weighted by its counts.
     """
-    from natalis.operators.calibration import calibrate_histogram, score_histogram
-    from natalis.sources.tables import checkpoint
-
-    hist = checkpoint(score_histogram(scored_rows(spark, tables_dir), GROUP))
-    cal = calibrate_histogram(hist, GROUP).withColumn("raw", F.col("score"))
+    hist = checkpoint(cal.score_histogram(scored_rows(spark, tables_dir), GROUP))
     counted = hist.withColumn("neg", F.col("n") - F.col("pos"))
     best = metrics.threshold_grid_best(counted, GROUP, pos_col="pos", neg_col="neg").select(
         "model_version", F.col("threshold").alias("t")
     )
-    long = cal.join(best, GROUP, "inner").select(
-        "model_version", "pos", "n", "t",
-        F.inline(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("value")) for m in METHODS])),
-    )
+    long = join_small(_value_by_method(hist), checkpoint(best), GROUP, "inner", cal.MAX_BROADCAST_ROWS)
     neg = F.col("n") - F.col("pos")
     v = F.col("value")
     hit = v > F.col("t")
@@ -228,3 +225,109 @@ def compare_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select(
         "model_version", "method", "brier", *metrics.class_one_metrics(F.col("tp"), F.col("fp"), F.col("fn"))
     )
+
+
+def _finite_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_rows(spark, tables_dir).filter(~F.isnan("score"))
+
+
+def compare_reliability_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value and positive share in ten bins of each method's own values.
+
+    A value within 1e-9 of a bin's edge counts as on the edge, which belongs to the lower
+    bin, so that rounding in a calibrator moves no row.
+    """
+    hist = checkpoint(cal.score_histogram(_finite_scores(spark, tables_dir), GROUP))
+    edges = F.array(*[F.lit(i / 10) for i in range(1, 10)])
+    binned = _value_by_method(hist).withColumn("bin", F.size(F.filter(edges, lambda e: F.col("value") > e + 1e-9)))
+    return binned.groupBy("model_version", "method", "bin").agg(
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_value"),
+        (F.sum("pos") / F.sum("n")).alias("fraction_positive"),
+        F.sum("n").cast("bigint").alias("rows"))
+
+
+def _scores_of_file(spark: SparkSession, tables_dir: str, source_file: str) -> DataFrame:
+    """Finite logged scores on the records of one yearly file."""
+    log = read_table(spark, tables_dir, "prediction_log").select(
+        "pred_id", "record_id", "model_version", F.col("PESO_BAIXO").alias("label"), F.col("Predito").alias("score"))
+    records = birth_records(spark, tables_dir).filter(F.col("source_file") == source_file).select("record_id")
+    return one_per_key(log.filter(F.col("score").isNotNull() & ~F.isnan("score")), "pred_id").join(records, "record_id", "left_semi")
+
+
+def calibrate_new_scores(spark: SparkSession, tables_dir: str, fitted_on: str = "DNOPEN22.csv",
+                         applied_to: str = "DNOPEN23.csv") -> DataFrame:
+    """One year's logged scores, calibrated by the outcomes of another year.
+
+    The calibrator is stored, so scores logged later are calibrated without a new fit; it
+    is fitted anew when the tables it was fitted on change. Between two scores it was
+    fitted on it follows the straight line.
+    """
+    version = table_version(spark, tables_dir, "prediction_log", "birth_records")
+    path = work_dir(spark, tables_dir, "calibrator", fitted_on, version)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        hist = checkpoint(cal.score_histogram(_scores_of_file(spark, tables_dir, fitted_on), GROUP))
+        cal.fit_isotonic(hist, GROUP).write.mode("overwrite").parquet(path)
+    new = _scores_of_file(spark, tables_dir, applied_to).select("pred_id", "model_version", "score")
+    return cal.apply_isotonic(new, spark.read.parquet(path), GROUP)
+
+
+# ------------------------------------------------------------------ audit
+
+
+def audit_model_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed and expected share of low weight per model version and group of births.
+
+    Groups are regions, states, mothers' age bands, races and schooling. Records are
+    reduced to columns of fixed width before copies are dropped, and the scored rows to one
+    row per combination of groups before they are reported attribute by attribute.
+    """
+    log = read_table(spark, tables_dir, "prediction_log").select(
+        "pred_id", "record_id", "model_version", F.col("PESO_BAIXO").alias("label"), F.col("Predito").alias("score"))
+    scored = checkpoint(one_per_key(log.filter(F.col("score").isNotNull() & ~F.isnan("score")), "pred_id"))
+    births = one_per_key(birth_records(spark, tables_dir).select(
+        "record_id", state_code("CODMUNNASC").try_cast("int").alias("uf"), "IDADEMAE", "RACACORMAE", "ESCMAE"), "record_id")
+
+    def code(c: str) -> Column:
+        return F.coalesce(nan_to_null(c).cast("bigint").cast("string"), F.lit(codes.UNKNOWN_BAND))
+
+    uf = F.lpad(F.col("uf").cast("string"), 2, "0")
+    groups = {"region": region_of_state(uf), "state": state_abbreviation(uf), "mother_age": age_band("IDADEMAE"),
+              "race": code("RACACORMAE"), "schooling": code("ESCMAE")}
+    best = metrics.threshold_grid_best(scored, GROUP).select("model_version", "threshold")
+    rows = join_small(scored, checkpoint(best), GROUP, "inner", cal.MAX_BROADCAST_ROWS).join(births, "record_id", "left")
+    error = F.col("score") - F.col("label")
+    counted = rows.groupBy("model_version", *[c.alias(name) for name, c in groups.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"), F.sum("score").alias("expected"),
+        F.sum(error * error).alias("error"), F.count_if((F.col("label") == 1) & (F.col("score") > F.col("threshold"))).alias("hits"))
+    long = counted.select("model_version", "n", "pos", "expected", "error", "hits", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("attribute"), F.col(name).alias("grp")) for name in groups])))
+    n = F.sum("n")
+    return long.groupBy("model_version", "attribute", "grp").agg(
+        n.alias("rows"), (F.sum("pos") / n).alias("observed"), (F.sum("expected") / n).alias("expected"),
+        (F.sum("error") / n).alias("brier"), metrics.safe_ratio(F.sum("hits"), F.sum("pos")).alias("recall"))
+
+
+def _code_sql(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR isnan({column}) THEN 'Unknown' ELSE trunc({column})::BIGINT::VARCHAR END"
+
+
+AUDIT_MODEL_BY_GROUP_SQL = f"""
+WITH {NORMALIZED_BIRTHS_CTE}, {SCORED_ROWS_CTE},
+best AS ({OPTIMIZE_THRESHOLD_SQL}),
+records AS (SELECT DISTINCT pred_id, record_id FROM prediction_log),
+r AS (
+  SELECT s.model_version, s.label, s.score, best.threshold,
+    coalesce(b.REGIAO, 'NA') AS region, coalesce(b.ESTADO, 'NA') AS state,
+    CASE WHEN b.IDADEMAE IS NULL OR isnan(b.IDADEMAE) THEN 'Unknown' WHEN b.IDADEMAE <= 16 THEN 'Idade_Menor16'
+      WHEN b.IDADEMAE <= 25 THEN 'Idade_16_25' WHEN b.IDADEMAE <= 35 THEN 'Idade_25_35'
+      WHEN b.IDADEMAE <= 45 THEN 'Idade_35_45' ELSE 'Idade_maior45' END AS mother_age,
+    {_code_sql("b.RACACORMAE")} AS race, {_code_sql("b.ESCMAE")} AS schooling
+  FROM scored s JOIN best USING (model_version) JOIN records USING (pred_id) LEFT JOIN births b USING (record_id)
+  WHERE NOT isnan(s.score)
+),
+long AS (UNPIVOT r ON region, state, mother_age, race, schooling INTO NAME attribute VALUE grp)
+SELECT model_version, attribute, grp, count(*)::BIGINT AS rows, avg(label::DOUBLE) AS observed, avg(score) AS expected,
+  avg((score - label) * (score - label)) AS brier,
+  coalesce(count_if(label = 1 AND score > threshold)::DOUBLE / nullif(sum(label), 0), 0) AS recall
+FROM long GROUP BY ALL
+"""

@@ -103,10 +103,11 @@ def test_eight_row_metrics(eight):
 
 def test_eight_row_calibration(eight):
     hist = cal.score_histogram(eight, ["model_version"])
-    fitted = {r.score: r for r in cal.calibrate_histogram(hist, ["model_version"]).collect()}
-    assert [fitted[s].isotonic for s, _ in EIGHT] == [0, 0, 0.5, 0.5, 0.5, 0.5, 1, 1]
-    for r in fitted.values():
-        assert r.p0 <= r.isotonic <= r.p1
+    lines = cal.fit_isotonic(hist, ["model_version"])
+    isotonic = {r.score: r.calibrated for r in cal.apply_isotonic(hist, lines, ["model_version"]).collect()}
+    assert [isotonic[s] for s, _ in EIGHT] == [0, 0, 0.5, 0.5, 0.5, 0.5, 1, 1]
+    for r in cal.venn_abers(hist, ["model_version"]).collect():
+        assert r.p0 <= isotonic[r.score] <= r.p1
 
 
 def test_thresholds_below_matches_brute_force(spark):

@@ -17,6 +17,7 @@ CASES = [
     (P.rate_by_year, P.RATE_BY_YEAR_SQL),
     (P.rate_by_year_region, P.RATE_BY_YEAR_REGION_SQL),
     (P.rate_by_year_state, P.RATE_BY_YEAR_STATE_SQL),
+    (P.rate_by_year_municipality, P.RATE_BY_YEAR_MUNICIPALITY_SQL),
     (P.series_extremes, P.SERIES_EXTREMES_SQL),
     (P.rate_classes, P.RATE_CLASSES_SQL),
     (P.sort_summary, P.SORT_SUMMARY_SQL),

@@ -12,6 +12,7 @@ CASES = [
     (S.brier_score, S.BRIER_SCORE_SQL),
     (S.calibration_curve, S.CALIBRATION_CURVE_SQL),
     (S.risk_band_report, S.RISK_BAND_REPORT_SQL),
+    (S.audit_model_by_group, S.AUDIT_MODEL_BY_GROUP_SQL),
 ]
 
 
