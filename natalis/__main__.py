@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from natalis.plans import answering, corpus, modeling, prevalence, publishing, scores, training_data
+from natalis.plans import answering, corpus, files, modeling, prevalence, publishing, scores, training_data
 from natalis.streaming import jobs as streaming
 
-MODULES = [prevalence, scores, training_data, publishing, modeling, corpus, answering, streaming]
+MODULES = [prevalence, scores, training_data, publishing, modeling, corpus, answering, files, streaming]
 
 
 def jobs() -> dict:

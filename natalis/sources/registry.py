@@ -58,18 +58,22 @@ def training_rows(spark: SparkSession, tables_dir: str, columns=None) -> DataFra
 
 # ---------------------------------------------------------------- export lines
 
-_FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def _fields(line: Column) -> Column:
-    """Split a ';' line outside double quotes and unquote each field."""
-    parts = F.split(line, _FIELD_SPLIT, -1)
+def fields_of(line: Column, sep: str = ";") -> Column:
+    """Split a line at ``sep`` outside double quotes and unquote each field."""
+    parts = F.split(line, sep + '(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
     return F.transform(
         parts,
         lambda p: F.regexp_replace(F.regexp_replace(p, '^"(.*)"$', "$1"), '""', '"'),
     )
 
 
+def field(fields: Column, header: Column, name: str) -> Column:
+    """The field under the column ``name``; null when empty or when the header lacks the column."""
+    at = F.array_position(header, F.lit(name)).cast("int")
+    value = F.when(at > 0, F.try_element_at(fields, at))
+    return F.when(value != "", value)
+
+
 def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> DataFrame:
     """Bind raw ``;`` export lines to columns by their own file's header.
 
@@ -88,7 +92,7 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
     headers = (
         lines.filter(F.col("line_no") == 1)
         .select("file_name", F.col("line").alias("header_line"))
-        .withColumn("header_fields", _fields(F.col("header_line")))
+        .withColumn("header_fields", fields_of(F.col("header_line")))
         .select(
             "file_name",
             "header_line",
@@ -101,7 +105,7 @@ def parse_export_lines(lines: DataFrame, small_side_rows: int = 100_000) -> Data
 
     data = lines.filter(F.col("line_no") > 1)
     joined = join_small(data, headers, ["file_name"], "left", small_side_rows)
-    fields = _fields(F.col("line"))
+    fields = fields_of(F.col("line"))
     joined = joined.withColumn("fields", fields)
 
     def pick(c: str) -> Column:

@@ -13,6 +13,7 @@ from natalis.operators import prevalence as prev
 from natalis.operators import sampling
 from natalis.operators.features import feature_pipeline, fitted_categories
 from natalis.sources import csv_files, geo
+from natalis.sources.registry import field
 
 
 def test_packed_dates(spark):
@@ -164,8 +165,9 @@ def test_reordered_headers(spark, tmp_path):
     a, b = tmp_path / "a.csv", tmp_path / "b.csv"
     a.write_text("A;B\n1;2\n")
     b.write_text("B;A\n20;10\n")
-    df = csv_files.read_by_layout(spark, [str(a), str(b)]).select("A", "B").orderBy("A").collect()
-    assert [tuple(r) for r in df] == [("1", "2"), ("10", "20")]
+    lines = csv_files.read_lines(spark, [str(a), str(b)])
+    rows = lines.select(*[field(F.col("fields"), F.col("header"), c).alias(c) for c in "AB"]).orderBy("A").collect()
+    assert [tuple(r) for r in rows] == [("1", "2"), ("10", "20")]
 
 
 def test_registry_files_by_layout(spark, tmp_path):
