@@ -16,6 +16,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from natalis.sources.tables import checkpoint, path_exists
+
 MESSAGE = "array<struct<role:string,text:string>>"
 
 # Instructions sent to the generator.
@@ -93,7 +95,7 @@ class ExtractiveGenerator:
     def generate(self, prompts: list[str], model: str, temperature: float | None) -> list[str]:
         out = []
         for p in prompts:
-            if not p or not p.strip():
+            if not p:
                 raise ValueError("empty prompt")
             out.append(self._reply(p))
         return out
@@ -123,6 +125,11 @@ class GeneratorSpec:
     factory: Callable = ExtractiveGenerator
     batch_size: int = 32
 
+    @property
+    def name(self) -> str:
+        """Tells the replies of one kind of generator from those of another."""
+        return f"{self.factory.__module__}.{self.factory.__qualname__}"
+
 
 def generate(df: DataFrame, prompt_col: str, model_col: str | None, temperature_col: str | None,
              spec: GeneratorSpec = GeneratorSpec()) -> DataFrame:
@@ -177,10 +184,31 @@ def generation_key(model: Column, temperature: Column, prompt: Column) -> Column
     """Exact key of a generation request: model, temperature (null as its own
     value) and the prompt byte for byte."""
     return F.sha2(
-        F.concat_ws("\u0000", model, F.coalesce(temperature.cast("string"), F.lit("\u0001null")), prompt), 256
+        F.concat_ws("\u0000", F.coalesce(model, F.lit("\u0001null")), F.coalesce(temperature.cast("string"), F.lit("\u0001null")), prompt), 256
     )
 
 
+def with_replies(requests: DataFrame, cache_path: str, spec: GeneratorSpec = GeneratorSpec()) -> DataFrame:
+    """``requests`` (``model``, ``temperature``, ``prompt`` and other columns) with ``answer``.
+
+    Replies are kept in a table at ``cache_path``, so each distinct prompt and setting is
+    generated once over all runs. A failed call leaves no row: its answer is null and the
+    next run tries again.
+    """
+    spark = requests.sparkSession
+    keyed = checkpoint(requests.withColumn("_key", generation_key(F.col("model"), F.col("temperature"), F.col("prompt"))))
+    missed = keyed.select("_key", "model", "temperature", "prompt")
+    if path_exists(spark, cache_path):
+        missed = missed.join(spark.read.parquet(cache_path).select("_key"), "_key", "left_anti")
+    new = generate(missed.dropDuplicates(["_key"]), "prompt", "model", "temperature", spec)
+    new.filter(F.col("answer").isNotNull()).select(
+        "_key", "model", "temperature", "prompt", "answer", F.current_timestamp().alias("created_at")
+    ).write.mode("append").parquet(cache_path)
+    # A task that was repeated may have stored two replies; the first one counts.
+    replies = spark.read.parquet(cache_path).groupBy("_key").agg(F.min_by("answer", F.struct("created_at", "answer")).alias("answer"))
+    return keyed.join(replies, "_key", "left").drop("_key")
+
+
 def latest_cache_entries(cache: DataFrame) -> DataFrame:
     """One cache row per key: the latest ``created_at``, ties to the smallest id."""
     keyed = cache.withColumn("_key", generation_key(F.col("model"), F.col("temperature"), F.col("prompt")))

@@ -1,3 +1,7 @@
+import hashlib
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +128,50 @@ def test_answers_use_the_chosen_settings(spark, tables):
     spec = qa.GeneratorSpec(factory=Settings)
     out = A.answer_question_batch(spark, tables, spec, model="small", temperature=0.5)
     assert {r.answer for r in out.select("answer").distinct().collect()} == {"small:0.5"}
+
+
+def counted_generator(folder):
+    """A generator that leaves a file for every prompt it answers."""
+    class Counted:
+        def generate(self, prompts, model, temperature):
+            for _ in prompts:
+                os.close(tempfile.mkstemp(dir=folder)[0])
+            return [f"{model}:{temperature}:{hashlib.md5(p.encode()).hexdigest()[:6]}" for p in prompts]
+
+    return qa.GeneratorSpec(factory=Counted)
+
+
+def test_models_are_compared_on_every_question(spark, odd_tables, tmp_path):
+    spec = counted_generator(str(tmp_path))
+    out = A.compare_answer_models(spark, odd_tables, spec=spec).toPandas()
+    calls = len(os.listdir(tmp_path))
+    settings = spark.read.parquet(f"{odd_tables}/generation_requests.parquet").select("model", "temperature").distinct().count()
+    assert len(out) == 2 * settings * A.filter_empty_questions(spark, odd_tables).count()
+    assert not out.assign(context_ids=0).duplicated(["question_id", "model", "temperature", "retrieval"]).any()
+    assert out.answer.notna().all() and out[out.retrieval].cached_answer.isna().all()
+    assert (out[~out.retrieval].context_ids.map(len) == 0).all() and (out[out.retrieval].context_ids.map(len) == 3).all()
+    again = A.compare_answer_models(spark, odd_tables, spec=spec).toPandas()
+    assert 0 < calls == len(os.listdir(tmp_path))
+    assert set(map(str, again.itertuples(index=False))) == set(map(str, out.itertuples(index=False)))
+
+
+def test_replayed_chats_build_on_new_answers(spark, tmp_path):
+    # Made-up chats and a made-up page for the test.
+    chats = [(1, 0, "ai", "olá"), (1, 1, "human", "um"), (1, 2, "ai", "velha"), (1, 3, "human", ""), (1, 4, "human", "dois"),
+             (1, 4, "human", "dois"), (2, 0, "human", "um"), (3, 0, "ai", "olá")]
+    spark.createDataFrame(chats, "conv_id bigint, turn int, role string, text string").write.parquet(str(tmp_path / "chat_messages.parquet"))
+    spark.createDataFrame([(1, "a.pdf", 0, "peso ao nascer", {"source": "a.pdf"})],
+                          "page_id bigint, source string, page int, text string, metadata map<string,string>"
+                          ).write.parquet(str(tmp_path / "corpus_pages.parquet"))
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    spec = counted_generator(str(calls))
+    got = {(r.conv_id, r.turn): r for r in A.replay_chat_sessions(spark, str(tmp_path), spec, "m", 0.5).collect()}
+    assert set(got) == {(1, 1), (1, 4), (2, 0)}
+    one, two = got[1, 1], got[1, 4]
+    assert [tuple(m) for m in one.history] == [("ai", "olá")]
+    assert [tuple(m) for m in two.history] == [("ai", "olá"), ("human", "um"), ("ai", one.answer)]
+    assert two.history_size == 3 and two.standalone.startswith("m:0.5:")
+    assert got[2, 0].history == [] and got[2, 0].standalone == "um"
+    made = len(os.listdir(calls))
+    assert A.replay_chat_sessions(spark, str(tmp_path), spec, "m", 0.5).count() == 3 and len(os.listdir(calls)) == made == 5
