@@ -21,6 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from natalis.operators.joins import join_small
 from natalis.sources.tables import checkpoint
 
 # Distinct scores of one group that are fitted in one task, on average.
-RANGE_SCORES = 20_000
+RANGE_SCORES = 4_000
 # Cells of the score range from 0 to 1 that bring a score to its calibration line.
 CELLS = 1_000
 # Rows of a side that may be broadcast.
@@ -213,8 +214,10 @@ def platt(hist: DataFrame, group_cols, score_col: str = "score", max_steps: int
     schema = ", ".join([f"`{k}` {hist.schema[k].dataType.simpleString()}" for k in keys] + ["_hi double", "_lo double", "_a double", "_b double"])
 
     def with_parameters(values: dict) -> DataFrame:
-        rows = [(*k, *target[k], float(v[0]), float(v[1])) for k, v in values.items()]
-        return join_small(hist, hist.sparkSession.createDataFrame(rows, schema), keys, "inner", MAX_BROADCAST_ROWS)
+        names = [*keys, "_hi", "_lo", "_a", "_b"]
+        rows = [dict(zip(names, (*k, *target[k], float(v[0]), float(v[1])))) for k, v in values.items()]
+        small = hist.sparkSession.createDataFrame(pa.Table.from_pylist(rows)) if rows else hist.sparkSession.createDataFrame([], schema)
+        return hist.join(F.broadcast(small) if len(rows) <= MAX_BROADCAST_ROWS else small, keys)
 
     s, n = F.col(score_col), F.col("n")
     f = F.col("_a") * s + F.col("_b")

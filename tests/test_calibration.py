@@ -35,7 +35,7 @@ def cells_of(rows, model):
     return [(s, *found[s]) for s in sorted(found)]
 
 
-@pytest.mark.parametrize("range_scores", [5, 20_000])
+@pytest.mark.parametrize("range_scores", [5, 4_000])
 def test_fits_match_their_definitions(history, range_scores, monkeypatch):
     monkeypatch.setattr(cal, "RANGE_SCORES", range_scores)
     rows, scored = history

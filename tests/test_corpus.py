@@ -102,7 +102,7 @@ def test_blocked_knn_equals_single_block(spark, tables):
 def test_lsh_search_path(spark, tables):
     emb = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
     exact = C.similarity_top_k(spark, tables).toPandas()
-    out, stated = retrieval.knn_join_approx(emb, 3, "vec_id", min_speedup=0.0)
+    out, stated = retrieval.knn_join_approx(emb, 3, "vec_id")
     assert stated["bits"] > 0 and stated["sampled_recall"] >= 0.95
     got = out.toPandas()
     want = set(zip(exact.vec_id, exact.neighbour_id))
@@ -111,6 +111,17 @@ def test_lsh_search_path(spark, tables):
     assert not got.duplicated(["q_vec_id", "n_vec_id"]).any() and got["rank"].max() <= 3
 
 
+def test_approximate_search_uses_structure(spark):
+    """Vectors in tight clusters are found with buckets that hold few others."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((100, 16))
+    rows = [(i, (centres[i % 100] + 0.01 * rng.standard_normal(16)).tolist()) for i in range(600)]
+    out, stated = retrieval.knn_join_approx(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 3, "vec_id")
+    found = out.collect()
+    assert stated["tables"] / 2 ** stated["bits"] < 0.1
+    assert sum(r.q_vec_id % 100 == r.n_vec_id % 100 for r in found) >= 0.9 * 3 * len(rows)
+
+
 def test_embeddings_laws(spark, tables):
     emb = C.embed_texts(spark, tables).toPandas()
     dims = emb.embedding.map(len)
