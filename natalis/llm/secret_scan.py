@@ -28,7 +28,8 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# '=' only pads the end of a token, so the value after NAME= is a token of its own.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+(?:={1,6}(?![A-Za-z0-9+/_=-]))?"
 KINDS = ("assign", "access", "hex", "random")
 
 # Inferred encodings: the characters a token may hold and its alphabet in order.
