@@ -1,9 +1,10 @@
 """Dealing rows into shards that all hold the same mixture of sources.
 
 Within each source the rows are put in a seeded random order, and a row's fractional
-rank is its place in that order divided by the source's size. Sorted by fractional
-rank, the sources interleave in proportion to their sizes, so any stretch of the order
-holds the mixture of the whole; it is cut into shards whose row counts differ by one
+rank is its place in that order, moved on by a seeded random part of one place, divided
+by the source's size. Sorted by fractional rank, the sources interleave in proportion to
+their sizes, and sources of a few rows are spread over the whole order, so any stretch of
+it holds the mixture of the whole; it is cut into shards whose row counts differ by one
 at most.
 
 Neither order is ever sorted in one place. Rows fall into narrow slices of the hash,
@@ -45,7 +46,9 @@ def interleave_shards(rows: DataFrame, shards: int, source: str = "source", key:
     keyed = keyed.withColumn("_slice", F.floor((F.col("_hash").cast("double") + 2.0 ** 63) / width))
     ranked = place_rows(keyed, ["_stratum"], "_slice", ["_hash"], "_rank")
     sizes = keyed.groupBy("_stratum").agg(F.count("*").alias("_size"))
-    share = ranked.join(sizes, "_stratum").withColumn("_share", (F.col("_rank") + 0.5) / F.col("_size"))
+    # One offset in [0, 1) per source: equal offsets would gather all small sources in one place.
+    offset = F.pmod(F.xxhash64(F.lit(seed), "_stratum"), F.lit(1 << 20)) / (1 << 20)
+    share = ranked.join(sizes, "_stratum").withColumn("_share", (F.col("_rank") + offset) / F.col("_size"))
     share = share.withColumn("_slice", F.floor(F.col("_share") * slices)).withColumn("_all", F.lit(0))
     dealt = place_rows(share, ["_all"], "_slice", ["_share", "_hash"], "_place")
     return dealt.withColumns(cut_evenly(F.col("_place"), total, shards)).drop(

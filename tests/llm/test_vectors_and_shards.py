@@ -48,6 +48,13 @@ def test_shards_hold_one_mixture(spark):
         assert sorted(r.slot for r in dealt if r.shard == shard) == list(range(sizes[shard]))
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = [(i, "big" if i % 2 else f"small-{i}") for i in range(8_000)]
+    dealt = interleave_shards(spark.createDataFrame(rows, "doc_id long, source string"), 8).collect()
+    held = Counter(r.shard for r in dealt if r.source != "big")
+    assert all(400 <= held[shard] <= 600 for shard in range(8))
+
+
 def test_few_or_no_rows(spark):
     few = spark.createDataFrame([(1, "a"), (None, None)], "doc_id long, source string")
     assert sorted((r.shard, r.slot) for r in interleave_shards(few, 40).collect()) == [(0, 0), (1, 0)]
