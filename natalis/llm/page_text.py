@@ -1,8 +1,8 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one site share a template, so the container that holds the article has the same
-place in most of them. Each page proposes one: the deepest container that holds nearly all
-of its text, headings and paragraphs counted, links and page furniture not. Containers are
+place in most of them. Each page proposes one: the deepest container that holds its title and
+nearly all of its text, headings and paragraphs counted, links and page furniture not. Containers are
 named by their path of tags and classes, with numbers generalised, so that
 ``div.post-17`` and ``div.post-18`` agree. Spark counts the proposals by host, and every
 page is then extracted again from its host's winning container. A page without that
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,12 +23,18 @@ from pyspark.sql import functions as F
 from natalis.operators.joins import join_small
 from natalis.sources.tables import checkpoint
 
-# Elements that never belong to the article, and words in a class, id or role that say so.
+# Elements that never belong to the article, and words that say so as a class, id or role.
 FURNITURE = frozenset("nav header footer aside form menu dialog button select iframe object svg template head".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that a furniture name may hold besides, as in "sidebar-left" or "site-footer".
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container global inner item items left links list main outer page post primary "
+    "right secondary section site top wrap wrapper".split())
+# Elements that hold the article whatever their names say.
+ARTICLE = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div table".split()) | FURNITURE
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
@@ -43,25 +50,52 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|d
 MOST = 0.8
 
 
-def read_blocks(html: str) -> list[tuple[str, str, int]]:
-    """The page's blocks of text outside its furniture: path of the container, text, weight.
+class Block(NamedTuple):
+    """A block of text: the path of its container, its length without links, its heading's
+    level (0 for other text, half a level more for a link), and the named furniture around it."""
 
-    White space within a block becomes one space. A heading counts a quarter of the page
-    on top of its length, so the proposed container includes the title.
+    path: str
+    text: str
+    weight: int
+    level: float
+    named: tuple[int, ...]
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role names furniture as a whole."""
+    words = set(re.split(r"[^a-z]+", name.lower())) - {""}
+    return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | PLACE_WORDS
+
+
+def find_title(blocks: list[Block]) -> Block | None:
+    """The first heading of the highest level."""
+    return min((b for b in blocks if b.level), key=lambda b: b.level, default=None)
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The page's blocks of text outside its furniture.
+
+    White space within a block becomes one space. An element that only its name makes
+    furniture is kept if it holds most of the page's unlinked text. Advertisements and
+    comments can outweigh a short article, so it must also hold the title, or all text
+    but headings.
     """
-    blocks: list[tuple[str, str, int]] = []
-    # Open elements: name, container path, and whether it or one around it is furniture.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    blocks: list[Block] = []
+    # Open elements: name, container path, whether it or one around it is furniture by its
+    # kind, and the numbers of those around it that are by their name.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    n_named = 0
     text: list[str] = []
     linked = 0
-    heading = False
+    heading = 0
 
     def flush() -> None:
         nonlocal linked
         if text:
             whole = " ".join(unescape("".join(text)).split())
             if whole:
-                blocks.append((stack[-1][1], whole, -1 if heading else max(len(whole) - 2 * linked, 0)))
+                level = heading + 0.5 * (2 * linked > len(whole)) if heading else 0
+                blocks.append(Block(stack[-1][1], whole, len(whole) if heading else max(len(whole) - 2 * linked, 0), level, stack[-1][3]))
             text.clear()
             linked = 0
 
@@ -91,34 +125,52 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
             text.append(" ")
         if tag[2]:
             close(name)
-            heading = heading and name not in HEADINGS
+            heading = 0 if name in HEADINGS else heading
         elif name not in VOID:
             if name in BLOCKS:
                 close("p")
-            _, path, furniture = stack[-1]
+            _, path, furniture, around = stack[-1]
             # The title may stand in a header of the article's own.
-            heading = name in HEADINGS and (not furniture or stack[-1][0] == "header" and "article" in path)
+            if name in BLOCKS:
+                titled = name in HEADINGS and (not furniture or stack[-1][0] == "header" and "article" in path)
+                heading = int(name[1]) if titled else 0
             classes = ""
             if tag[4]:
                 named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(tag[4])]
-                words = {w for _, value in named for w in re.split(r"[^a-z]+", value.lower())}
-                furniture = furniture or not FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(tag[4]))
+                if name not in ARTICLE and any(names_furniture(one) for _, value in named for one in value.split()):
+                    around += (n_named,)
+                    n_named += 1
+                furniture = furniture or bool(_HIDDEN.search(tag[4]))
                 classes = "".join(sorted("." + re.sub(r"\d+", "#", c) for kind, value in named if kind == "class" for c in value.split()))
             if name in CONTAINERS:
                 path = f"{path}>{name}{classes}"
-            stack.append((name, path, furniture or name in FURNITURE))
+            stack.append((name, path, furniture or name in FURNITURE, around))
     if not stack[-1][2]:
         text.append(html[at:])
     flush()
-    return blocks
+
+    held, plain = [0] * n_named, [0] * n_named
+    for block in blocks:
+        for i in block.named:
+            held[i] += block.weight
+            plain[i] += 0 if block.level else block.weight
+    half, all_plain = sum(b.weight for b in blocks) / 2, sum(b.weight for b in blocks if not b.level)
+    # The title is sought outside named furniture first, which may have headings of its own.
+    title = find_title([b for b in blocks if not b.named]) or find_title(blocks)
+    kept = {i for i in range(n_named) if held[i] > half and (title is None or i in title.named or plain[i] == all_plain)}
+    return [b for b in blocks if kept.issuperset(b.named)]
+
+
+def _holds(container: str, path: str) -> bool:
+    return not container or path == container or path.startswith(container + ">")
 
 
-def propose(blocks: list[tuple[str, str, int]]) -> str:
-    """Path of the deepest container that holds MOST of the blocks' weight."""
-    total = sum(max(w, 0) for _, _, w in blocks)
+def propose(blocks: list[Block]) -> str:
+    """Path of the deepest container that holds MOST of the blocks' weight, headings a quarter of the text more."""
+    total = sum(b.weight for b in blocks if not b.level)
     held: dict[str, float] = defaultdict(float)
-    for path, whole, weight in blocks:
-        share = len(whole) + total / 4 if weight < 0 else weight
+    for block in blocks:
+        path, share = block.path, block.weight + (total / 4 if block.level else 0)
         while path:
             held[path] += share
             path = path.rpartition(">")[0]
@@ -126,10 +178,10 @@ def propose(blocks: list[tuple[str, str, int]]) -> str:
     return max((p for p, w in held.items() if w >= most), key=lambda p: (p.count(">"), held[p], p), default="")
 
 
-def text_within(blocks: list[tuple[str, str, int]], path: str | None) -> str:
+def text_within(blocks: list[Block], path: str | None) -> str:
     """The blocks in container ``path``, or in the page's own proposal where it has none."""
     def inside(container: str) -> list[str]:
-        return [whole for p, whole, _ in blocks if p == container or p.startswith(container + ">") or not container]
+        return [b.text for b in blocks if _holds(container, b.path)]
 
     return "\n\n".join((inside(path) if path else []) or inside(propose(blocks)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from natalis.llm import host_rules, quality_model
-from natalis.llm.page_text import extract_pages
+from natalis.llm.page_text import extract_pages, propose, read_blocks, text_within
 from natalis.llm.piece_encoding import encode_pieces
 from natalis.llm.sequence_packing import cut_pieces, pack_sequences, plan_sequences
 from natalis.llm.similar_texts import add_fingerprints, fingerprint, group_similar, keep_one_of_each
@@ -145,3 +145,23 @@ def test_article_text_of_pages(spark):
         (3, None, None), (4, "x", ""), (5, "https://a.example/5", "<p>Only this"), (6, "https://b.example", "<nav>menu</nav>")],
         "page_id int, url string, html string")
     assert {r.page_id: r.text for r in extract_pages(pages).collect()} == {0: want, 1: want, 2: want, 3: "", 4: "", 5: "Only this", 6: ""}
+
+
+LONG = "A long text that makes up the article. " * 20
+
+
+def parts_of(html):
+    blocks = read_blocks(html)
+    return text_within(blocks, propose(blocks)).replace(LONG.strip(), "LONG").split("\n\n")
+
+
+@pytest.mark.parametrize("html, want", [
+    ('<body class="single has-sidebar"><h1>T</h1><p>{}</p><div class="sidebar">x</div></body>', ["T", "LONG"]),
+    ('<body class="sidebar"><article class="post comments"><h1>T</h1><p>{}</p></article></body>', ["T", "LONG"]),
+    ('<article><h1>T</h1><p>{}</p><section id="related-work">R</section><p id="social-policy">S</p></article>', ["T", "LONG", "R", "S"]),
+    ('<div class="wrapper sidebar-right"><h1>T</h1><p>{}</p><div class="sidebar-right">x</div></div>', ["T", "LONG"]),
+    ('<h1>T</h1><div class="social"><p>{}</p></div>', ["T", "LONG"]),
+    ('<div><h1>T</h1><p>short</p></div><section id="comments"><p>{}</p></section>', ["T", "short"]),
+])
+def test_names_with_a_furniture_word_keep_the_article(html, want):
+    assert parts_of(html.format(LONG)) == want
