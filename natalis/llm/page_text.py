@@ -166,16 +166,16 @@ def _holds(container: str, path: str) -> bool:
 
 
 def propose(blocks: list[Block]) -> str:
-    """Path of the deepest container that holds MOST of the blocks' weight, headings a quarter of the text more."""
-    total = sum(b.weight for b in blocks if not b.level)
-    held: dict[str, float] = defaultdict(float)
+    """Path of the deepest container that holds the title and MOST of the blocks' weight."""
+    held: dict[str, int] = defaultdict(int)
     for block in blocks:
-        path, share = block.path, block.weight + (total / 4 if block.level else 0)
+        path = block.path
         while path:
-            held[path] += share
+            held[path] += block.weight
             path = path.rpartition(">")[0]
-    most = MOST * max(held.values(), default=0)
-    return max((p for p, w in held.items() if w >= most), key=lambda p: (p.count(">"), held[p], p), default="")
+    most, title = MOST * max(held.values(), default=0), find_title(blocks)
+    return max((p for p, w in held.items() if w >= most and (title is None or _holds(p, title.path))),
+               key=lambda p: (p.count(">"), held[p], p), default="")
 
 
 def text_within(blocks: list[Block], path: str | None) -> str:

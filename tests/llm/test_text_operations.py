@@ -165,3 +165,12 @@ def parts_of(html):
 ])
 def test_names_with_a_furniture_word_keep_the_article(html, want):
     assert parts_of(html.format(LONG)) == want
+
+
+@pytest.mark.parametrize("html", [
+    "<article><h1>T</h1><div class=content><p>{0}</p><h2>A</h2><p>{0}</p></div></article>",
+    "<article><h1>T</h1><p>lead</p><div class=content><p>{0}</p><h2>A</h2><h2>B</h2><h2>C</h2><p>{0}</p></div></article>",
+])
+def test_subheadings_do_not_outvote_the_title(html):
+    found = parts_of(html.format(LONG))
+    assert found[0] == "T" and found.count("LONG") == 2 and ("lead" in found) == ("lead" in html)
