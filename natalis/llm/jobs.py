@@ -35,8 +35,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts by pattern and all spans."""
     docs = read_table(spark, tables_dir, "documents")
     found = checkpoint(docs.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found")))
-    limit = secret_scan.random_token_limit(found, "found")
-    spans = found.select("doc_id", secret_scan.accepted(F.col("found"), limit).alias("s"))
+    limits = secret_scan.random_token_limit(found, "found")
+    spans = found.select("doc_id", secret_scan.accepted(F.col("found"), limits).alias("s"))
     return spans.select("doc_id", *_span_columns(F.col("s"), secret_scan.KINDS[:3]))
 
 
