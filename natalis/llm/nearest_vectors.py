@@ -6,10 +6,14 @@ three rounds of random sign flips and a fast Hadamard transform. A query also lo
 the cells of its next closest axes (multiprobe), which saves tables. Everything found is
 then ranked by the exact cosine of the original vectors.
 
-With eight tables and twelve probes a query meets about half of all vectors when those
-have no structure, and finds more than nine in ten of its true neighbours; clustered
-vectors need far fewer. Cells are cut into parts that are compared pairwise, so neither a
-large cell nor many queries gather in one task, and equal vectors are represented by the
+How many tables and probes are needed depends on the vectors: their length, and how they
+cluster. The true neighbours of some queries are found by comparing them with all vectors,
+and the setting with the fewest comparisons that would find enough of them is used. Where
+none does with less work than comparing everything, as for long vectors without structure,
+everything is compared; so are queries that found fewer neighbours than asked for.
+
+Cells are cut into parts that are compared pairwise, so neither a large cell nor many
+queries gather in one task, and equal vectors are represented by the
 few with the smallest ids, since no others can be among the nearest.
 """
 
@@ -24,7 +28,10 @@ from pyspark.sql import functions as F
 
 from natalis.sources.tables import checkpoint
 
-TABLES, PROBES = 8, 12
+# Settings to choose from; more would copy the vectors too often.
+TABLES, PROBES = (1, 2, 4, 8), (1, 2, 3, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32)
+# Queries whose true neighbours are found first, and vectors that stand for all in counting comparisons.
+SAMPLE_QUERIES, SAMPLE_VECTORS = 64, 256
 SEED = 11
 # Vectors of a cell, and queries to it, that are compared in one task.
 PART_ROWS = 20_000
@@ -57,17 +64,40 @@ def nearest_axes(x: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-along, axis=1, kind="stable")[:, :probes]
 
 
-def _cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
-    """One row per table and probe; vectors of different lengths never share a cell."""
+def choose_setting(queries: np.ndarray, neighbours: np.ndarray, others: np.ndarray, recall: float) -> tuple[int, int] | None:
+    """Tables and probes with the fewest comparisons that find ``recall`` of the pairs.
+
+    Row ``i`` of ``neighbours`` is a true neighbour of row ``i`` of ``queries``; ``others``
+    is a sample of all vectors. None if comparing every pair is no more work.
+    """
+    near, met = [], []
+    for table in range(max(TABLES)):
+        # The probe of each query that looks into a vector's cell.
+        probe = np.argsort(nearest_axes(queries, table, 4 * queries.shape[1]), axis=1)
+        near.append(probe[np.arange(len(queries)), nearest_axes(neighbours, table, 1)[:, 0]])
+        met.append(probe[:, nearest_axes(others, table, 1)[:, 0]])
+    fit = [(sum((m < probes).mean() for m in met[:tables]), tables, probes) for tables in TABLES for probes in PROBES
+           if (np.min(near[:tables], axis=0) < probes).mean() >= recall]
+    work, tables, probes = min(fit, default=(1, 0, 0))
+    return (tables, probes) if work < 1 else None
+
+
+def _cells(vectors: DataFrame, settings: dict[int, tuple[int, int]], probing: bool) -> DataFrame:
+    """One row per table and probe; vectors of different lengths never share a cell, and
+    those of a length without a setting are all in one."""
     def to_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, rows in batch.groupby(batch["v"].map(len)):
+                if length not in settings:
+                    yield pd.DataFrame({"cell": -1 - length, "id": rows["id"], "v": rows["v"]})
+                    continue
                 x = np.stack(rows["v"].to_numpy()).astype(np.float64)
+                tables, probes = settings[length]
                 for table in range(tables):
-                    axes = nearest_axes(x, table, probes)
+                    axes = nearest_axes(x, table, probes if probing else 1)
                     width = axes.shape[1]
                     yield pd.DataFrame({
-                        "cell": ((length * tables + table) * 2 * (1 << max(length - 1, 0).bit_length()) + axes).ravel(),
+                        "cell": ((length * max(TABLES) + table) * 2 * (1 << max(length - 1, 0).bit_length()) + axes).ravel(),
                         "id": rows["id"].repeat(width).to_numpy(), "v": rows["v"].repeat(width).to_numpy()})
 
     return vectors.mapInPandas(to_cells, "cell long, id long, v array<double>")
@@ -80,13 +110,15 @@ def usable(vector: str) -> Column:
 
 
 def find_nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding",
-                 tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+                 recall: float = 0.96) -> DataFrame:
     """For each row of ``queries`` its ``k`` nearest of ``vectors`` found:
     ``query_id, rank, <key>, score``.
 
     ``score`` is the cosine in double precision; ties go to the smaller key. Rows with
     the query's own key are not its neighbours. Vectors that are null, zero or hold null
     or non-finite components take no part, nor do null keys; repeated rows count once.
+    ``recall`` is the share of true neighbours to find, measured on some of the queries;
+    every query gets ``k`` rows, or all other vectors of its length if there are fewer.
     """
     def clean(rows: DataFrame) -> DataFrame:
         return (rows.filter(usable(vector) & F.col(key).isNotNull())
@@ -94,20 +126,12 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec
 
     # A query equal to its neighbours may be one of them, hence one more than k.
     place = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    items = clean(vectors).withColumn("_n", place).filter(F.col("_n") <= k + 1).drop("_n")
-    held, asked = checkpoint(_cells(items, tables, 1)), checkpoint(_cells(clean(queries), tables, probes))
+    items = checkpoint(clean(vectors).withColumn("_n", place).filter(F.col("_n") <= k + 1).drop("_n"))
+    wanted = checkpoint(clean(queries))
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
 
-    # At most two cells per axis and table, whatever the number of vectors.
-    sizes = F.broadcast(checkpoint(parts(held, "a").join(parts(asked, "b"), "cell")))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(sizes, "cell").select(
-            "cell", "id", "v", F.pmod(F.xxhash64("id"), own).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)).groupBy("cell", "a", "b")
-
     def compare(rows: pd.DataFrame, to: pd.DataFrame) -> pd.DataFrame:
         found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if len(rows) and len(to):
@@ -125,8 +149,40 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec
         query, item, score = (np.concatenate(side) for side in zip(*found))
         return pd.DataFrame({"query_id": query, key: item, "score": score})
 
-    pairs = dealt(held, "a", "b").cogroup(dealt(asked, "b", "a")).applyInPandas(
-        compare, f"query_id long, `{key}` long, score double")
-    best = pairs.groupBy("query_id", key).agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", key, "score")
+    def search(some: DataFrame, settings: dict[int, tuple[int, int]]) -> DataFrame:
+        held, asked = checkpoint(_cells(items, settings, False)), checkpoint(_cells(some, settings, True))
+        # At most two cells per axis and table, whatever the number of vectors.
+        sizes = F.broadcast(checkpoint(parts(held, "a").join(parts(asked, "b"), "cell")))
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return rows.join(sizes, "cell").select(
+                "cell", "id", "v", F.pmod(F.xxhash64("id"), own).cast("int").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)).groupBy("cell", "a", "b")
+
+        pairs = dealt(held, "a", "b").cogroup(dealt(asked, "b", "a")).applyInPandas(
+            compare, f"query_id long, `{key}` long, score double")
+        best = pairs.groupBy("query_id", key).agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
+        return checkpoint(best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", key, "score"))
+
+    def settings() -> dict[int, tuple[int, int]]:
+        some = checkpoint(wanted.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES))
+        others = [np.array(r.v) for r in items.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).collect()]
+        true = (search(some, {}).select("query_id", F.col(key).alias("id")).join(items, "id")
+                .join(some.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id")
+                .filter(F.size("q") == F.size("v")).select("q", "v").collect())
+        found = {}
+        for length in {len(r.q) for r in true} & {len(v) for v in others}:
+            q, v = (np.array([r[side] for r in true if len(r.q) == length]) for side in ("q", "v"))
+            found[length] = choose_setting(q, v, np.array([v for v in others if len(v) == length]), recall)
+        return {length: setting for length, setting in found.items() if setting}
+
+    chosen = settings()
+    found = search(wanted, chosen)
+    if not chosen:
+        return found
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    lacking = checkpoint(wanted.join(full, "id", "left_anti"))
+    if lacking.isEmpty():
+        return found
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(search(lacking, {}))

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from natalis.llm.nearest_vectors import find_nearest, rotate
 from natalis.llm.sharding import interleave_shards
@@ -35,6 +36,24 @@ def test_neighbours_against_brute_force(spark):
     assert [i for i, _ in got[150]] == [100, 101, 102, 103, 104]
 
 
+@pytest.mark.parametrize("kind", ["long", "clustered"])
+def test_every_query_finds_its_neighbours(spark, kind):
+    rng = np.random.default_rng(6)
+    if kind == "long":
+        x = rng.normal(size=(1_000, 384))
+    else:
+        x = rng.normal(size=(3, 64))[rng.integers(0, 3, 3_000)] + 0.05 * rng.normal(size=(3_000, 64))
+        x[::600] = rng.normal(size=(5, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for row in find_nearest(vectors, vectors.filter("vec_id % 50 = 0"), 5).collect():
+        got.setdefault(row.query_id, set()).add(row.vec_id)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, len(x), 50)}
+    assert all(len(got[q]) == 5 for q in true)
+    assert sum(len(got[q] & true[q]) for q in true) >= 0.93 * 5 * len(true)
+
+
 def test_shards_hold_one_mixture(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["big"] * 6 + ["b", "c", None])) for i in range(4_003)] + [(7, "big")] * 20
