@@ -73,6 +73,9 @@ _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b")
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 # What shows text or ends a line: strings, string arrays, and line operators.
 _TEXT = re.compile(rb"\((?:\\.|[^\\()])*\)|T\*|T[dD]\b|'|(?<=[\s)])-?\d+(?:\.\d+)?(?=\s*[(\]])", re.S)
+_LITERAL = re.compile(rb"\((?:\\.|[^\\()])*\)", re.S)
+# Strings of character codes in hexadecimal, shown alone or in an array.
+_SHOWN_HEX = re.compile(rb"<[0-9A-Fa-f\s]+>\s*(?:Tj|'|\")|<[0-9A-Fa-f\s]+>[^\[\]]*\]\s*TJ")
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 # A gap this wide inside a string array, in thousandths of the font size, is a space.
@@ -105,6 +108,8 @@ def _references(head: bytes, name: bytes) -> list[int]:
 
 
 def _shown_text(stream: bytes) -> str:
+    if _SHOWN_HEX.search(_LITERAL.sub(b"()", stream)):
+        raise ValueError("text in hexadecimal character codes")
     lines = [b""]
     for token in _TEXT.findall(stream):
         if token[:1] == b"(":
@@ -123,6 +128,8 @@ def simple_pdf_pages(content: bytes) -> list[str]:
     if not content.startswith(b"%PDF"):
         raise ValueError("not a PDF file")
     objects = _objects(content)
+    if any(re.search(rb"/Subtype\s*/Type0\b", head) for head, _ in objects.values()):
+        raise ValueError("a font with character codes of its own")
     waiting = [n for head, _ in objects.values() if re.search(rb"/Type\s*/Catalog", head) for n in _references(head, b"Pages")]
     if not waiting:
         raise ValueError("no page tree")

@@ -87,3 +87,16 @@ def test_pdf_pages(spark, which, request):
             assert r.metadata == {"source": r.source, "page": str(r.page)}
             assert not r.text or r.text.split("\n")[-1] == str(r.page + 1)
     assert any("ção" in (r.text or "") for r in rows)
+
+
+@pytest.mark.parametrize("shown, font", [
+    (b"<0048 0069> Tj", b"/Type1"), (b"[(a) <0048> -20 (b)] TJ", b"/Type1"), (b"(Hi) Tj", b"/Type0")])
+def test_pdf_text_in_unknown_codes_is_an_error(shown, font):
+    def made(shown, font):
+        return (b"%PDF-1.4 1 0 obj <</Type /Catalog /Pages 2 0 R>> endobj 2 0 obj <</Type /Pages /Count 1 /Kids [3 0 R]>> endobj "
+                b"3 0 obj <</Type /Page /Contents 4 0 R>> endobj 5 0 obj <</Type /Font /Subtype " + font + b">> endobj "
+                b"4 0 obj <</Length " + str(len(shown)).encode() + b">> stream\n" + shown + b"\nendstream endobj")
+
+    assert files.simple_pdf_pages(made(b"(a <41> b) Tj", b"/Type1")) == ["a <41> b"]
+    with pytest.raises(ValueError):
+        files.simple_pdf_pages(made(shown, font))
