@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm import (host_rules, nearest_vectors, page_text, piece_encoding, private_data, quality_model, secret_scan,
-                         sequence_packing, sharding, similar_texts)
+from natalis.llm import (host_rules, importance_sampling, nearest_vectors, page_text, piece_encoding, private_data, quality_model,
+                         secret_scan, sequence_packing, set_join, sharding, similar_texts)
 from natalis.llm.expressions import span_text
 from natalis.sources.tables import checkpoint, read_table
 
@@ -118,3 +118,14 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_pages(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all longer documents, drawn for their likeness to the benchmark's texts."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance_sampling.resample(docs, target, percent=10)
+
+
+def group_overlapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document among those that share most of their five-word shingles."""
+    return set_join.group_by_shingles(read_table(spark, tables_dir, "documents"))
