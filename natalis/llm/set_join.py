@@ -41,51 +41,46 @@ def _needed(a, b, percent: int):
     return -((-percent * (a + b)) // (100 + percent))
 
 
-def _index_entries(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """``shingle, name, size, at`` for the first shingles of every distinct set, but for
-    those that no other text can have."""
+def _index(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+    """``docs`` with the ``name`` and ``size`` of each set and its index ``entries``: its
+    first shingles with their places, but for those that no other text can have.
+
+    Equal sets of one partition have entries once.
+    """
     classes = docs.sparkSession.sparkContext.broadcast(word_classes(docs, text))
 
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
             found = []
             for one in shingle_sets(batch[text].tolist(), width, classes.value):
                 size, name = len(one.values), one.name
+                first = np.zeros(0, np.int64)
                 if size and name not in seen:
                     seen.add(name)
                     first = np.lexsort((one.values, one.rarity))[: size - -(-percent * size // 100) + 1]
-                    shared = one.rarity[first] > 1
-                    found.append((one.values[first[shared]], name, size, np.flatnonzero(shared)))
-            for at in range(0, len(found), 1_000):
-                shingles, names, sizes, places = zip(*found[at: at + 1_000])
-                counts = [len(s) for s in shingles]
-                yield pd.DataFrame({"shingle": np.concatenate(shingles).view(np.int64), "name": np.repeat(np.array(names, np.int64), counts),
-                                    "size": np.repeat(np.array(sizes, np.int32), counts), "at": np.concatenate(places).astype(np.int32)})
+                at = np.flatnonzero(one.rarity[first] > 1)
+                found.append((name, size, one.values[first[at]].view(np.int64), at.astype(np.int32)))
+            yield batch.drop(columns=text).assign(**dict(zip(("name", "size", "shingles", "places"), map(list, zip(*found)))))
 
-    return docs.select(text).mapInPandas(entries, "shingle long, name long, size int, at int").groupBy("shingle", "name").agg(
-        F.max("size").alias("size"), F.max("at").alias("at"))
+    kept = docs.drop(text).schema.simpleString()[len("struct<"):-1]
+    return docs.mapInPandas(index, f"{kept}, name bigint, size int, shingles array<bigint>, places array<int>")
 
 
-def _sets_of(docs: DataFrame, text: str, width: int, names: DataFrame) -> DataFrame:
-    """``name, shingles`` for the sets called ``names``."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
-        for batch in batches:
-            found = []
-            for one in shingle_sets(batch[text].tolist(), width):
-                if one.name not in seen:
-                    seen.add(one.name)
-                    found.append((one.name, one.values.view(np.int64)))
-            yield pd.DataFrame(found, columns=["name", "shingles"])
+def _sets_of(docs: DataFrame, text: str, width: int, indexed: DataFrame, names: DataFrame) -> DataFrame:
+    """``name, set`` for the sets called ``names``; only one text of each is read."""
+    @F.pandas_udf("array<long>")
+    def sets(texts: pd.Series) -> pd.Series:
+        return pd.Series([one.values.view(np.int64) for one in shingle_sets(texts.tolist(), width)], dtype=object)
 
-    every = docs.select(text).mapInPandas(sets, "name long, shingles array<long>")
-    return join_small(every, names, "name", "inner", MAX_BROADCAST_ROWS * 10).groupBy("name").agg(F.any_value("shingles").alias("shingles"))
+    wanted = indexed.join(names, "name", "left_semi").groupBy("name").agg(F.min("text_hash").alias("text_hash"))
+    texts = join_small(docs.select(F.col(text), F.xxhash64(text).alias("text_hash")), wanted, "text_hash", "inner", MAX_BROADCAST_ROWS)
+    return texts.dropDuplicates(["name"]).select("name", sets(text).alias("set"))
 
 
 def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: pairs of different groups that may be similar, from index lists with
-    ``shingle, name, size, at, group``."""
+    """``a, b, common``: pairs of sets in different groups that may be similar, and how many
+    lists they share, from index lists with ``shingle, name, size, at, group``."""
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in (*batches, None):
@@ -97,63 +92,77 @@ def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
             whole = len(rows) if batch is None else int(np.searchsorted(meeting, meeting[-1]))
             held = rows.iloc[whole:]
             edges = np.flatnonzero(np.diff(meeting[:whole])) + 1
-            columns = [rows[c].to_numpy()[:whole] for c in ("name", "size", "at", "group")]
-            for start, end in zip([0, *edges], [*edges, whole]):
-                yield from _pairs_of_list(*(c[start:end] for c in columns), percent)
+            columns = [rows[c].to_numpy()[:whole] for c in ("name", "size", "at", "group", "part")]
+            found = [p for start, end in zip([0, *edges], [*edges, whole]) for p in _pairs_of_list(*(c[start:end] for c in columns), percent)]
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b", "a_size", "b_size"])
 
     parts = lists.groupBy("shingle").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts"))
     dealt = lists.join(parts, "shingle").withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"), "name", "size", "at", "group")
-    return (met.repartition("meeting").sortWithinPartitions("meeting", "at")
-            .mapInPandas(pairs, "a long, b long").distinct())
-
-
-def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
-    """Pairs of one index list, sorted by position, that could be similar if they first
-    meet here. Of two blocks, the best case decides whether their sets are looked at."""
+        F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"),
+        "name", "size", "at", "group", F.when(F.col("part") != F.col("other"), F.col("part")).otherwise(-1).alias("part"))
+    tail = lambda size: F.ceil(F.col(size) * percent / 100) - 1
+    # A pair's first shingles hold all common ones but those in the tail of one of the sets.
+    return (met.repartition("meeting").sortWithinPartitions("meeting", "at").mapInPandas(pairs, "a long, b long, a_size long, b_size long")
+            .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("common"))
+            .filter(F.col("common") + F.greatest(tail("a_size"), tail("b_size")) >= F.ceil((F.col("a_size") + F.col("b_size")) * percent / (100 + percent)))
+            .select("a", "b"))
+
+
+def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np.ndarray, part: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of one index list, sorted by position, whose positions let them be similar.
+
+    Two sets share at most the lesser number of shingles before their places in the list,
+    and the lesser number from there on. Of two blocks, the best case decides whether
+    their sets are looked at. Where two parts of a list meet, only pairs across them count.
+    """
     rest = size - at
     starts = np.arange(0, len(name), BLOCK)
-    most, least_size = np.maximum.reduceat(rest, starts), np.minimum.reduceat(size, starts)
+    before, after, least = np.maximum.reduceat(at, starts), np.maximum.reduceat(rest, starts), np.minimum.reduceat(size, starts)
     for i, start in enumerate(starts):
         mine = slice(start, start + BLOCK)
-        for j in np.flatnonzero(np.minimum(most[i], most[i:]) >= _needed(least_size[i], least_size[i:], percent)) + i:
+        best = np.minimum(before[i], before[i:]) + np.minimum(after[i], after[i:])
+        for j in np.flatnonzero(best >= _needed(least[i], least[i:], percent)) + i:
             other = slice(starts[j], starts[j] + BLOCK)
-            fits = np.minimum(rest[mine, None], rest[None, other]) >= _needed(size[mine, None], size[None, other], percent)
-            a, b = np.nonzero(fits & (group[mine, None] != group[None, other]))
+            shared = np.minimum(at[mine, None], at[None, other]) + np.minimum(rest[mine, None], rest[None, other])
+            fits = (shared >= _needed(size[mine, None], size[None, other], percent)) & (group[mine, None] != group[None, other])
+            fits &= (part[mine, None] != part[None, other]) | (part[mine, None] < 0)
+            a, b = np.nonzero(np.triu(fits, 1) if i == j else fits)
             if len(a):
-                a, b = name[mine][a], name[other][b]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                a, b = a + start, b + starts[j]
+                a, b = np.where(name[a] < name[b], a, b), np.where(name[a] < name[b], b, a)
+                yield np.stack([name[a], name[b], size[a], size[b]], axis=1)
 
 
 def _similar(shared: str, a: str, b: str, percent: int):
     return F.col(shared) * 100 >= percent * (F.col(a) + F.col(b) - F.col(shared))
 
 
-def link_sets(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the names of different sets of at least ``percent`` similarity.
 
     Not every such pair is listed, but any two sets that are connected through such pairs
-    are connected through the links returned.
+    are connected through the links returned. ``indexed`` holds the index entries of ``docs``.
     """
-    entries = checkpoint(_index_entries(docs, text, width, percent))
+    entries = indexed.select("name", "size", F.explode(F.arrays_zip("shingles", "places")).alias("e")).select(
+        "name", "size", F.col("e.shingles").alias("shingle"), F.col("e.places").alias("at"))
     heads = entries.groupBy("shingle").agg(F.min("name").alias("leader"), F.max("name").alias("_last")).filter("leader < _last")
     lists = checkpoint(entries.join(heads.drop("_last"), "shingle"))
-    sets = checkpoint(_sets_of(docs, text, width, lists.select("name").distinct()))
 
     # What every set shares with its leader, and where the two differ.
-    chosen = (lists.filter("name != leader").groupBy("name", "leader").count()
-              .groupBy("name").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    leaders = sets.select(F.col("name").alias("leader"), F.col("shingles").alias("led"))
-    compared = checkpoint(chosen.join(sets, "name").join(leaders, "leader").select(
-        "name", "leader", F.size("shingles").alias("size"), F.size("led").alias("leader_size"),
-        F.array_except("led", "shingles").alias("lacks"), F.array_except("shingles", "led").alias("adds"))
-        .withColumn("shared", F.col("size") - F.size("adds")))
-    near = compared.filter(_similar("shared", "size", "leader_size", percent))
+    chosen = checkpoint(lists.filter("name != leader").groupBy("name", "leader").count()
+                        .groupBy("name").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    sets = checkpoint(_sets_of(docs, text, width, indexed, chosen.select("name").union(chosen.select("leader")).distinct()))
+    leaders = sets.select(F.col("name").alias("leader"), F.col("set").alias("led"))
+    near = checkpoint(chosen.join(sets, "name").join(leaders, "leader").select(
+        "name", "leader", F.size("set").alias("size"), F.size("led").alias("leader_size"),
+        F.array_except("led", "set").alias("lacks"), F.array_except("set", "led").alias("adds"))
+        .withColumn("shared", F.col("size") - F.size("adds")).filter(_similar("shared", "size", "leader_size", percent)))
     links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
     groups = checkpoint(connected_components(links, "a", "b"))
 
-    placed = lists.join(groups.withColumnRenamed("node", "name"), "name", "left").select(
+    placed = lists.drop("leader").distinct().join(groups.withColumnRenamed("node", "name"), "name", "left").select(
         "shingle", "name", "size", "at", F.coalesce("root", "name").alias("group"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).filter("_g < _h").select("shingle")
     pairs = checkpoint(_meeting_pairs(checkpoint(placed.join(mixed, "shingle", "left_semi")), percent))
@@ -161,15 +170,15 @@ def link_sets(docs: DataFrame, text: str = "text", width: int = 5, percent: int
     # A set close to its leader shares with others nearly what the leader does.
     close = near.select(F.col("name").alias("a"), "leader", "size", "lacks", "adds")
     led = pairs.join(close.select("a", "leader"), "a").select("leader", "b").distinct()
-    others = sets.select(F.col("name").alias("b"), F.col("shingles").alias("other"))
+    others = sets.select(F.col("name").alias("b"), F.col("set").alias("other"))
     answers = checkpoint(led.join(leaders, "leader").join(others, "b").select(
         "leader", "b", F.size("other").alias("other_size"), F.size(F.array_intersect("led", "other")).alias("common")))
     derived = pairs.join(close, "a").join(answers, ["leader", "b"]).withColumn("most", F.col("common") + F.size("adds"))
     open_pairs = derived.filter(_similar("most", "size", "other_size", percent)).join(others, "b").withColumn(
         "shared", F.col("common") - F.size(F.array_intersect("lacks", "other")) + F.size(F.array_intersect("adds", "other")))
-    plain = (pairs.join(close.select("a"), "a", "left_anti").join(sets.select(F.col("name").alias("a"), "shingles"), "a").join(others, "b")
-             .select("a", "b", F.size("shingles").alias("size"), F.size("other").alias("other_size"),
-                     F.size(F.array_intersect("shingles", "other")).alias("shared")))
+    plain = (pairs.join(close.select("a"), "a", "left_anti").join(sets.select(F.col("name").alias("a"), "set"), "a").join(others, "b")
+             .select("a", "b", F.size("set").alias("size"), F.size("other").alias("other_size"),
+                     F.size(F.array_intersect("set", "other")).alias("shared")))
     found = open_pairs.select(plain.columns).unionByName(plain).filter(_similar("shared", "size", "other_size", percent))
     return links.unionByName(found.select("a", "b"))
 
@@ -183,17 +192,12 @@ def group_by_shingles(docs: DataFrame, width: int = 5, percent: int = 80, key: s
     are linked with nothing. Null keys take part but name a group only if it has no other.
     Repeated rows stay; an empty table gives an empty result.
     """
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(one.name, len(one.values)) for one in shingle_sets(batch["text"].tolist(), width)]
-            yield batch[["key"]].assign(name=[n for n, _ in found], size=[s for _, s in found])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    named = checkpoint(rows.mapInPandas(describe, f"key {docs.schema[key].dataType.simpleString()}, name long, size long"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    named = checkpoint(_index(rows, "text", width, percent))
     first = named.filter("size > 0").groupBy("name").agg(F.min("key").alias("first"))
-    components = connected_components(link_sets(rows, "text", width, percent), "a", "b").withColumnRenamed("node", "name")
+    components = connected_components(link_sets(rows, named, "text", width, percent), "a", "b").withColumnRenamed("node", "name")
     groups = checkpoint(first.join(components, "name", "left").withColumn("root", F.coalesce("root", "name")))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     found = named.join(groups.join(smallest, "root").select("name", "component_id"), "name", "left")
-    return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
+    return found.select(F.col("key").alias(key), F.col("size").cast("long").alias("n_shingles"),
                         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
