@@ -8,13 +8,13 @@ word, and one with a word of a single text needs no list at all.
 Relations between the sets save most of the rest:
 
 * Equal sets are one entry of the index.
-* Every set is first compared with one leader, the set that heads most of its lists, and the
+* A set is first compared with one leader, the set that heads most of its lists, and the
   differences to it are kept. Sets that this connects need no comparison with each other.
-* Lists that still hold unconnected sets are sorted by position and cut into blocks. Where
-  two sets first meet, their positions limit how much they can share, so whole pairs of
-  blocks are skipped.
-* What a pair left over shares follows from what one of them shares with the other's
-  leader, less the shingles that only the leader has, plus those that it lacks.
+* Lists that still hold unconnected sets are sorted by position and cut into blocks. The
+  positions of two sets limit how much they can share, so whole pairs of blocks are skipped.
+* Bitmaps of the sets settle most pairs that are left.
+* What the others share follows from what one set shares with the other's leader, less the
+  shingles that only the leader has, plus those that it lacks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
@@ -33,6 +33,8 @@ from natalis.sources.tables import checkpoint
 
 # Entries of an index list that are compared as one block, and those that meet in one task.
 BLOCK, LIST_PART = 64, 4_096
+# Bits of a set's bitmap.
+BITS = 4_096
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -68,14 +70,21 @@ def _index(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, text: str, width: int, indexed: DataFrame, names: DataFrame) -> DataFrame:
-    """``name, set`` for the sets called ``names``; only one text of each is read."""
-    @F.pandas_udf("array<long>")
-    def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series([one.values.view(np.int64) for one in shingle_sets(texts.tolist(), width)], dtype=object)
+    """``name, set, bits`` for the sets called ``names``; only one text of each is read.
 
-    wanted = indexed.join(names, "name", "left_semi").groupBy("name").agg(F.min("text_hash").alias("text_hash"))
+    ``bits`` has one bit set for every shingle, chosen by its hash.
+    """
+    @F.pandas_udf("set array<long>, bits array<long>")
+    def sets(texts: pd.Series) -> pd.DataFrame:
+        found = [one.values for one in shingle_sets(texts.tolist(), width)]
+        flags = np.zeros((len(found), BITS), dtype=bool)
+        for row, values in zip(flags, found):
+            row[(values % np.uint64(BITS)).astype(np.int64)] = True
+        return pd.DataFrame({"set": [v.view(np.int64) for v in found], "bits": list(np.packbits(flags, axis=1).view(np.int64))})
+
+    wanted = indexed.join(names.distinct(), "name", "left_semi").groupBy("name").agg(F.min("text_hash").alias("text_hash"))
     texts = join_small(docs.select(F.col(text), F.xxhash64(text).alias("text_hash")), wanted, "text_hash", "inner", MAX_BROADCAST_ROWS)
-    return texts.dropDuplicates(["name"]).select("name", sets(text).alias("set"))
+    return texts.dropDuplicates(["name"]).select("name", sets(text).alias("s")).select("name", "s.set", "s.bits")
 
 
 def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -102,12 +111,9 @@ def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"),
         "name", "size", "at", "group", F.when(F.col("part") != F.col("other"), F.col("part")).otherwise(-1).alias("part"))
-    tail = lambda size: F.ceil(F.col(size) * percent / 100) - 1
-    # A pair's first shingles hold all common ones but those in the tail of one of the sets.
     return (met.repartition("meeting").sortWithinPartitions("meeting", "at").mapInPandas(pairs, "a long, b long, a_size long, b_size long")
             .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("common"))
-            .filter(F.col("common") + F.greatest(tail("a_size"), tail("b_size")) >= F.ceil((F.col("a_size") + F.col("b_size")) * percent / (100 + percent)))
-            .select("a", "b"))
+            .filter(_may_be_similar("common", "a_size", "b_size", percent)).drop("common"))
 
 
 def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np.ndarray, part: np.ndarray, percent: int) -> Iterator[np.ndarray]:
@@ -135,10 +141,22 @@ def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np
                 yield np.stack([name[a], name[b], size[a], size[b]], axis=1)
 
 
-def _similar(shared: str, a: str, b: str, percent: int):
+def _similar(shared: str, a: str, b: str, percent: int) -> Column:
     return F.col(shared) * 100 >= percent * (F.col(a) + F.col(b) - F.col(shared))
 
 
+def _may_be_similar(lists: str, a: str, b: str, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that meet in so many index lists can be similar:
+    all that they share stands there, but for the shingles after the first of one of them."""
+    after = F.ceil(F.greatest(a, b) * percent / 100) - 1
+    return (F.col(lists) + after) * (100 + percent) >= (F.col(a) + F.col(b)) * percent
+
+
+def _only(these: str, those: str) -> Column:
+    """How many bits are set in ``these`` alone."""
+    return F.aggregate(F.zip_with(these, those, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, bits: n + bits)
+
+
 def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the names of different sets of at least ``percent`` similarity.
 
@@ -151,21 +169,30 @@ def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percen
     lists = checkpoint(entries.join(heads.drop("_last"), "shingle"))
 
     # What every set shares with its leader, and where the two differ.
-    chosen = checkpoint(lists.filter("name != leader").groupBy("name", "leader").count()
-                        .groupBy("name").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    sets = checkpoint(_sets_of(docs, text, width, indexed, chosen.select("name").union(chosen.select("leader")).distinct()))
-    leaders = sets.select(F.col("name").alias("leader"), F.col("set").alias("led"))
-    near = checkpoint(chosen.join(sets, "name").join(leaders, "leader").select(
-        "name", "leader", F.size("set").alias("size"), F.size("led").alias("leader_size"),
-        F.array_except("led", "set").alias("lacks"), F.array_except("set", "led").alias("adds"))
+    sizes = indexed.groupBy(F.col("name").alias("leader")).agg(F.max("size").alias("leader_size"))
+    chosen = checkpoint(lists.filter("name != leader").groupBy("name", "size", "leader").agg(F.count("*").alias("lists"))
+                        .groupBy("name", "size").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"), F.max("lists").alias("lists"))
+                        # Those that share fewer than half of their first shingles rarely turn out similar.
+                        .filter(F.col("lists") * 200 >= (100 - percent) * F.col("size")).join(sizes, "leader"))
+    heads_and_led = checkpoint(_sets_of(docs, text, width, indexed, chosen.select("name").union(chosen.select("leader"))).drop("bits"))
+    leaders = heads_and_led.select(F.col("name").alias("leader"), F.col("set").alias("led"))
+    near = checkpoint(chosen.join(heads_and_led, "name").join(leaders, "leader").select(
+        "name", "leader", "size", "leader_size", F.array_except("led", "set").alias("lacks"), F.array_except("set", "led").alias("adds"))
         .withColumn("shared", F.col("size") - F.size("adds")).filter(_similar("shared", "size", "leader_size", percent)))
     links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
     groups = checkpoint(connected_components(links, "a", "b"))
 
-    placed = lists.drop("leader").distinct().join(groups.withColumnRenamed("node", "name"), "name", "left").select(
+    placed = lists.drop("leader").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
         "shingle", "name", "size", "at", F.coalesce("root", "name").alias("group"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).filter("_g < _h").select("shingle")
-    pairs = checkpoint(_meeting_pairs(checkpoint(placed.join(mixed, "shingle", "left_semi")), percent))
+    met = checkpoint(_meeting_pairs(checkpoint(placed.join(mixed, "shingle", "left_semi").distinct()), percent))
+    sets = checkpoint(_sets_of(docs, text, width, indexed, met.select(F.col("a").alias("name")).union(met.select("b"))))
+
+    # A shingle whose bit the other set lacks is not shared, which settles most pairs.
+    bits = lambda side: sets.select(F.col("name").alias(side), F.col("bits").alias(f"{side}_bits"))
+    pairs = checkpoint(met.join(bits("a"), "a").join(bits("b"), "b").withColumn("most", F.least(
+        F.col("a_size") - _only("a_bits", "b_bits"), F.col("b_size") - _only("b_bits", "a_bits")))
+        .filter(_similar("most", "a_size", "b_size", percent)).select("a", "b"))
 
     # A set close to its leader shares with others nearly what the leader does.
     close = near.select(F.col("name").alias("a"), "leader", "size", "lacks", "adds")
