@@ -1,12 +1,11 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Pages of one site share a template, so the container that holds the article has the same
-place in most of them. Each page proposes one: the deepest container that holds its title and
-nearly all of its text, headings and paragraphs counted, links and page furniture not. Containers are
-named by their path of tags and classes, with numbers generalised, so that
-``div.post-17`` and ``div.post-18`` agree. Spark counts the proposals by host, and every
-page is then extracted again from its host's winning container. A page without that
-container keeps its own proposal.
+Pages of one site share a template, so a container has the same role in most of them.
+Containers are named by their path of tags and classes, with numbers generalised, so that
+``div.post-17`` and ``div.post-18`` agree. Every page scores its containers by how much of
+their text is not links, Spark counts the votes by host and path, and every page is then
+extracted again: it keeps the text of all winning containers, wherever they stand. A
+container that no other page of the host has is judged by its own page.
 """
 
 from __future__ import annotations
@@ -43,11 +42,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+    # An unclosed tag or quote takes the rest of the page, so no part of it is tried again.
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-# Share of a page's text that its proposed container holds.
-MOST = 0.8
+# Elements nested deeper than this count as standing side by side.
+MAX_DEPTH = 256
 
 
 class Block(NamedTuple):
@@ -144,7 +144,8 @@ def read_blocks(html: str) -> list[Block]:
                 classes = "".join(sorted("." + re.sub(r"\d+", "#", c) for kind, value in named if kind == "class" for c in value.split()))
             if name in CONTAINERS:
                 path = f"{path}>{name}{classes}"
-            stack.append((name, path, furniture or name in FURNITURE, around))
+            if len(stack) < MAX_DEPTH:
+                stack.append((name, path, furniture or name in FURNITURE, around))
     if not stack[-1][2]:
         text.append(html[at:])
     flush()
@@ -161,29 +162,18 @@ def read_blocks(html: str) -> list[Block]:
     return [b for b in blocks if kept.issuperset(b.named)]
 
 
-def _holds(container: str, path: str) -> bool:
-    return not container or path == container or path.startswith(container + ">")
-
-
-def propose(blocks: list[Block]) -> str:
-    """Path of the deepest container that holds the title and MOST of the blocks' weight."""
-    held: dict[str, int] = defaultdict(int)
+def score_containers(blocks: list[Block]) -> dict[str, int]:
+    """For each container with text of its own, how much more of it is text than links."""
+    scores: dict[str, int] = defaultdict(int)
     for block in blocks:
-        path = block.path
-        while path:
-            held[path] += block.weight
-            path = path.rpartition(">")[0]
-    most, title = MOST * max(held.values(), default=0), find_title(blocks)
-    return max((p for p, w in held.items() if w >= most and (title is None or _holds(p, title.path))),
-               key=lambda p: (p.count(">"), held[p], p), default="")
+        scores[block.path] += block.weight or -len(block.text)
+    return scores
 
 
-def text_within(blocks: list[Block], path: str | None) -> str:
-    """The blocks in container ``path``, or in the page's own proposal where it has none."""
-    def inside(container: str) -> list[str]:
-        return [b.text for b in blocks if _holds(container, b.path)]
-
-    return "\n\n".join((inside(path) if path else []) or inside(propose(blocks)))
+def text_of(blocks: list[Block], votes: dict[str, bool]) -> str:
+    """The blocks whose container wins by ``votes``, or by its own score where it has none."""
+    own = score_containers(blocks)
+    return "\n\n".join(b.text for b in blocks if votes.get(b.path, own[b.path] >= 0))
 
 
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", max_broadcast_rows: int = 100_000) -> DataFrame:
@@ -192,17 +182,20 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", max_br
     A null page counts as empty. Pages without a host in their url agree among themselves.
     All other columns and rows stay; a column called ``text`` is replaced.
     """
-    @F.pandas_udf("string")
-    def proposal(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: propose(read_blocks(t)) if t else "")
+    @F.pandas_udf("array<struct<path string, wins boolean>>")
+    def ballot(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"path": p, "wins": s >= 0} for p, s in score_containers(read_blocks(t)).items()] if t else [])
 
     @F.pandas_udf("string")
-    def extraction(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([text_within(read_blocks(t), p) if t else "" for t, p in zip(texts, paths)], dtype=object)
+    def extraction(texts: pd.Series, votes: pd.Series) -> pd.Series:
+        found = [text_of(read_blocks(t), {v["path"]: v["wins"] for v in vs} if vs is not None else {}) if t else "" for t, vs in zip(texts, votes)]
+        return pd.Series(found, dtype=object)
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    votes = (pages.select(host.alias("_host"), proposal(html).alias("path")).filter("path != ''")
-             .groupBy("_host", "path").count())
-    winners = checkpoint(votes.groupBy("_host").agg(F.max_by("path", F.struct("count", "path")).alias("_path")))
-    joined = join_small(pages.drop("text").withColumn("_host", host), winners, "_host", "left", max_broadcast_rows)
-    return joined.withColumn("text", extraction(html, "_path")).drop("_host", "_path")
+    share = F.avg(F.col("wins").cast("int"))
+    # Only what a page would not decide by itself: containers that its own host disagrees on.
+    disputed = (pages.select(host.alias("_host"), F.inline(ballot(html))).groupBy("_host", "path")
+                .agg((share >= 0.5).alias("wins"), share.alias("share")).filter("share not in (0, 1)"))
+    verdicts = checkpoint(disputed.groupBy("_host").agg(F.collect_list(F.struct("path", "wins")).alias("_votes")))
+    joined = join_small(pages.drop("text").withColumn("_host", host), verdicts, "_host", "left", max_broadcast_rows)
+    return joined.withColumn("text", extraction(html, "_votes")).drop("_host", "_votes")

@@ -1,15 +1,16 @@
 """Documents whose word shingles overlap, found without comparing all of them.
 
 Two sets can only reach a Jaccard similarity if they share a shingle among the first of
-each, in any order common to all sets. Shingles with the rarest words come first here, so
-the index lists of these prefixes stay short: a shingle is in no more texts than its rarest
-word, and one with a word of a single text needs no list at all.
+each, in any order common to all sets. Shingles with the rarest word pairs come first
+here, so the index lists of these prefixes stay short: a shingle is in no more texts than its
+rarest pair, and one with a pair of a single text needs no list at all.
 
 Relations between the sets save most of the rest:
 
 * Equal sets are one entry of the index.
-* A set is first compared with one leader, the set that heads most of its lists, and the
-  differences to it are kept. Sets that this connects need no comparison with each other.
+* Sets are first compared with one leader each, the set that leads most of their lists, and
+  the differences to it are kept. Sets that this connects need no comparison with each other.
+  New leaders are tried as long as they connect many more.
 * Lists that still hold unconnected sets are sorted by position and cut into blocks. The
   positions of two sets limit how much they can share, so whole pairs of blocks are skipped.
 * Bitmaps of the sets settle most pairs that are left.
@@ -20,6 +21,7 @@ Relations between the sets save most of the rest:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
-from natalis.llm.shingle_sets import shingle_sets, word_classes
+from natalis.llm.shingle_sets import shingle_sets, pair_classes
 from natalis.operators.joins import join_small
 from natalis.sources.tables import checkpoint
 
@@ -36,6 +38,8 @@ BLOCK, LIST_PART = 64, 4_096
 # Bits of a set's bitmap.
 BITS = 4_096
 MAX_BROADCAST_ROWS = 200_000
+# New leaders are tried as long as they connect one in so many of the sets left.
+LEAST_GAIN = 20
 
 
 def _needed(a, b, percent: int):
@@ -49,7 +53,7 @@ def _index(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
 
     Equal sets of one partition have entries once.
     """
-    classes = docs.sparkSession.sparkContext.broadcast(word_classes(docs, text))
+    classes = docs.sparkSession.sparkContext.broadcast(pair_classes(docs, text))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -157,6 +161,28 @@ def _only(these: str, those: str) -> Column:
     return F.aggregate(F.zip_with(these, those, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, bits: n + bits)
 
 
+def _near_leaders(docs: DataFrame, indexed: DataFrame, lists: DataFrame, text: str, width: int, percent: int, turn: int) -> DataFrame:
+    """Sets that are similar to the leader of most of their lists, if it is in another group:
+    ``name, leader, size, lacks, adds``, the last two being where they differ.
+
+    A list is led by one of its sets, another one every ``turn``.
+    """
+    order = F.xxhash64(F.lit(turn), "name")
+    heads = lists.groupBy("shingle").agg(F.min_by("name", order).alias("leader"), F.min_by("group", order).alias("_group"))
+    sizes = indexed.groupBy(F.col("name").alias("leader")).agg(F.max("size").alias("leader_size"))
+    chosen = checkpoint(lists.join(heads, "shingle").filter(F.col("group") != F.col("_group"))
+                        .groupBy("name", "size", "leader").agg(F.count("*").alias("lists"))
+                        .groupBy("name", "size").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"), F.max("lists").alias("lists"))
+                        # Those that share fewer than half of their first shingles rarely turn out similar.
+                        .filter(F.col("lists") * 200 >= (100 - percent) * F.col("size")).join(sizes, "leader"))
+    sets = checkpoint(_sets_of(docs, text, width, indexed, chosen.select("name").union(chosen.select("leader"))).drop("bits"))
+    leaders = sets.select(F.col("name").alias("leader"), F.col("set").alias("led"))
+    return (chosen.join(sets, "name").join(leaders, "leader").select(
+        "name", "leader", "size", "leader_size", F.array_except("led", "set").alias("lacks"), F.array_except("set", "led").alias("adds"))
+        .withColumn("shared", F.col("size") - F.size("adds")).filter(_similar("shared", "size", "leader_size", percent))
+        .drop("leader_size", "shared"))
+
+
 def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the names of different sets of at least ``percent`` similarity.
 
@@ -165,27 +191,23 @@ def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percen
     """
     entries = indexed.select("name", "size", F.explode(F.arrays_zip("shingles", "places")).alias("e")).select(
         "name", "size", F.col("e.shingles").alias("shingle"), F.col("e.places").alias("at"))
-    heads = entries.groupBy("shingle").agg(F.min("name").alias("leader"), F.max("name").alias("_last")).filter("leader < _last")
-    lists = checkpoint(entries.join(heads.drop("_last"), "shingle"))
-
-    # What every set shares with its leader, and where the two differ.
-    sizes = indexed.groupBy(F.col("name").alias("leader")).agg(F.max("size").alias("leader_size"))
-    chosen = checkpoint(lists.filter("name != leader").groupBy("name", "size", "leader").agg(F.count("*").alias("lists"))
-                        .groupBy("name", "size").agg(F.max_by("leader", F.struct("lists", "leader")).alias("leader"), F.max("lists").alias("lists"))
-                        # Those that share fewer than half of their first shingles rarely turn out similar.
-                        .filter(F.col("lists") * 200 >= (100 - percent) * F.col("size")).join(sizes, "leader"))
-    heads_and_led = checkpoint(_sets_of(docs, text, width, indexed, chosen.select("name").union(chosen.select("leader"))).drop("bits"))
-    leaders = heads_and_led.select(F.col("name").alias("leader"), F.col("set").alias("led"))
-    near = checkpoint(chosen.join(heads_and_led, "name").join(leaders, "leader").select(
-        "name", "leader", "size", "leader_size", F.array_except("led", "set").alias("lacks"), F.array_except("set", "led").alias("adds"))
-        .withColumn("shared", F.col("size") - F.size("adds")).filter(_similar("shared", "size", "leader_size", percent)))
+    shared = entries.groupBy("shingle").agg(F.min("name").alias("_first"), F.max("name").alias("_last")).filter("_first < _last")
+    lists = checkpoint(entries.join(shared.select("shingle"), "shingle", "left_semi").distinct().withColumn("group", F.col("name")))
+    near = None
+    for turn in count():
+        found = checkpoint(_near_leaders(docs, indexed, lists, text, width, percent, turn))
+        near = found if near is None else near.unionByName(found)
+        if found.count() * LEAST_GAIN < lists.select("name").distinct().count():
+            break
+        links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
+        groups = checkpoint(connected_components(links, "a", "b"))
+        placed = lists.drop("group").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
+            "shingle", "name", "size", "at", F.coalesce("root", "name").alias("group"))
+        mixed = placed.groupBy("shingle").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).filter("_g < _h").select("shingle")
+        lists = checkpoint(placed.join(mixed, "shingle", "left_semi"))
     links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
-    groups = checkpoint(connected_components(links, "a", "b"))
-
-    placed = lists.drop("leader").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
-        "shingle", "name", "size", "at", F.coalesce("root", "name").alias("group"))
-    mixed = placed.groupBy("shingle").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).filter("_g < _h").select("shingle")
-    met = checkpoint(_meeting_pairs(checkpoint(placed.join(mixed, "shingle", "left_semi").distinct()), percent))
+    near = near.dropDuplicates(["name"])
+    met = checkpoint(_meeting_pairs(lists, percent))
     sets = checkpoint(_sets_of(docs, text, width, indexed, met.select(F.col("a").alias("name")).union(met.select("b"))))
 
     # A shingle whose bit the other set lacks is not shared, which settles most pairs.
@@ -198,6 +220,8 @@ def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percen
     close = near.select(F.col("name").alias("a"), "leader", "size", "lacks", "adds")
     led = pairs.join(close.select("a", "leader"), "a").select("leader", "b").distinct()
     others = sets.select(F.col("name").alias("b"), F.col("set").alias("other"))
+    leaders = checkpoint(_sets_of(docs, text, width, indexed, led.select(F.col("leader").alias("name")))).select(
+        F.col("name").alias("leader"), F.col("set").alias("led"))
     answers = checkpoint(led.join(leaders, "leader").join(others, "b").select(
         "leader", "b", F.size("other").alias("other_size"), F.size(F.array_intersect("led", "other")).alias("common")))
     derived = pairs.join(close, "a").join(answers, ["leader", "b"]).withColumn("most", F.col("common") + F.size("adds"))

@@ -1,4 +1,4 @@
-"""The distinct word shingles of texts, as sorted hashes, and how rare their words are."""
+"""The distinct word shingles of texts, as sorted hashes, and how rare their word pairs are."""
 
 from __future__ import annotations
 
@@ -9,18 +9,18 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from natalis.llm.text_batches import text_runs
 
 SEED = 42
-# Words share this many counters, by hash.
-WORD_SLOTS = 1 << 24
+# Word pairs share this many counters, by hash.
+PAIR_SLOTS = 1 << 24
 _SLOTS_IN_ROW = 1 << 12
+_FACTORS = np.random.default_rng(SEED).integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 
 
 class ShingleSet(NamedTuple):
-    """Distinct shingles in rising order, and the class of each one's rarest word."""
+    """Distinct shingles in rising order, and the class of each one's rarest word pair."""
 
     values: np.ndarray
     rarity: np.ndarray
@@ -39,57 +39,70 @@ def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray]]
     return np.array([xxhash.xxh3_64_intdigest(w, SEED) for w in known], dtype=np.uint64), codes
 
 
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    """The counter of each pair of neighbouring words, given their hashes in order; a
+    text of one word is paired with itself."""
+    first, second = (words[:-1], words[1:]) if len(words) > 1 else (words, words)
+    mixed = first * _FACTORS[0] + second * _FACTORS[1]
+    return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(PAIR_SLOTS)).astype(np.int64)
+
+
 def shingle_sets(texts: list[str | None], width: int, classes: np.ndarray | None = None) -> Iterator[ShingleSet]:
     """The set of each text: runs of ``width`` words, or all its words if it has fewer.
 
     Letters A-Z count as lower case, and a text without words has an empty set. Shingles are
-    64-bit hashes of their words in order. ``classes`` gives the class of each word slot.
+    64-bit hashes of their words in order. ``classes`` gives the class of each pair's counter.
     """
-    factors = np.random.default_rng(SEED).integers(1 << 62, 1 << 63, width, dtype=np.uint64) | np.uint64(1)
     for run in text_runs([t or "" for t in texts]):
         hashes, codes = _word_hashes(run)
-        word_class = classes[hashes % np.uint64(WORD_SLOTS)] if classes is not None else np.zeros(len(hashes), np.uint8)
         for words in codes:
             if not len(words):
                 yield ShingleSet(np.zeros(0, np.uint64), np.zeros(0, np.uint8))
                 continue
-            size, h, c = min(width, len(words)), hashes[words], word_class[words]
+            size, h = min(width, len(words)), hashes[words]
             count = len(words) - size + 1
-            mixed, rarity = np.full(count, size, dtype=np.uint64), c[:count]
+            mixed = np.full(count, size, dtype=np.uint64)
             for k in range(size):
-                mixed = mixed + h[k: k + count] * factors[k]
-                rarity = np.minimum(rarity, c[k: k + count])
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * factors[0]
+                mixed = mixed + h[k: k + count] * _FACTORS[k % len(_FACTORS)] ** np.uint64(1 + k // len(_FACTORS))
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * _FACTORS[0]
+            rarity = np.zeros(count, np.uint8)
+            if classes is not None:
+                c = classes[_pair_slots(h)]
+                rarity = c[:count]
+                for k in range(1, size - 1):
+                    rarity = np.minimum(rarity, c[k: k + count])
             values, first = np.unique(mixed ^ (mixed >> np.uint64(29)), return_index=True)
             yield ShingleSet(values, rarity[first])
 
 
-def word_classes(docs: DataFrame, text: str) -> np.ndarray:
-    """For each word slot the rounded logarithm of how many texts hold its words, plus one:
-    1 means that one text alone does. Words that share a slot are counted together.
+def pair_classes(docs: DataFrame, text: str) -> np.ndarray:
+    """For each counter the rounded logarithm of how many texts hold its word pairs, plus
+    one: 1 means that one text alone does. Pairs that share a counter are counted together.
 
-    The counts cover all texts; only their classes, one byte per slot, come to the driver.
+    The counts cover all texts; only their classes, one byte per counter, come to the driver.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(WORD_SLOTS, dtype=np.int32)
+        held = np.zeros(PAIR_SLOTS, dtype=np.int32)
         for batch in batches:
             for run in text_runs(batch[text].fillna("").tolist()):
                 hashes, codes = _word_hashes(run)
-                texts = np.bincount(np.concatenate([np.unique(c) for c in codes]), minlength=len(hashes))
-                np.add.at(held, (hashes % np.uint64(WORD_SLOTS)).astype(np.int64), texts.astype(np.int32))
-        slots = np.flatnonzero(held)
-        for at in range(0, len(slots), 1 << 16):
-            some = slots[at: at + (1 << 16)]
-            yield pd.DataFrame({"slot": some.astype(np.int32), "n": held[some]})
+                for words in codes:
+                    if len(words):
+                        held[np.unique(_pair_slots(hashes[words]))] += 1
+        rows = held.reshape(-1, _SLOTS_IN_ROW)
+        used = np.flatnonzero(rows.any(axis=1))
+        for some in np.array_split(used, -(-len(used) // 256)) if len(used) else []:
+            yield pd.DataFrame({"at": some.astype(np.int32), "counts": [row.tobytes() for row in rows[some]]})
 
     def classify(rows: pd.DataFrame) -> pd.DataFrame:
-        row = np.zeros(_SLOTS_IN_ROW, dtype=np.uint8)
-        row[rows["slot"] % _SLOTS_IN_ROW] = np.ceil(np.log2(rows["n"])) + 1
-        return pd.DataFrame({"at": [rows["slot"].iloc[0] // _SLOTS_IN_ROW], "classes": [row.tobytes()]})
-
-    counts = docs.select(text).mapInPandas(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    classes = np.zeros((WORD_SLOTS // _SLOTS_IN_ROW, _SLOTS_IN_ROW), dtype=np.uint8)
-    rows = counts.groupBy(F.floor(F.col("slot") / _SLOTS_IN_ROW)).applyInPandas(classify, "at int, classes binary")
-    for row in rows.collect():
+        total = np.zeros(_SLOTS_IN_ROW, dtype=np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, dtype=np.int32)
+        classes = np.where(total, np.ceil(np.log2(np.maximum(total, 1))) + 1, 0).astype(np.uint8)
+        return pd.DataFrame({"at": rows["at"].iloc[:1], "classes": [classes.tobytes()]})
+
+    classes = np.zeros((PAIR_SLOTS // _SLOTS_IN_ROW, _SLOTS_IN_ROW), dtype=np.uint8)
+    counted = docs.select(text).mapInPandas(count, "at int, counts binary").groupBy("at").applyInPandas(classify, "at int, classes binary")
+    for row in counted.collect():
         classes[row["at"]] = np.frombuffer(row["classes"], dtype=np.uint8)
     return classes.ravel()

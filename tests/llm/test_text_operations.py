@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from natalis.llm import host_rules, quality_model
-from natalis.llm.page_text import extract_pages, propose, read_blocks, text_within
+from natalis.llm.page_text import extract_pages, read_blocks, text_of
 from natalis.llm.piece_encoding import encode_pieces
 from natalis.llm.sequence_packing import cut_pieces, pack_sequences, plan_sequences
 from natalis.llm.similar_texts import add_fingerprints, fingerprint, group_similar, keep_one_of_each
@@ -151,8 +152,7 @@ LONG = "A long text that makes up the article. " * 20
 
 
 def parts_of(html):
-    blocks = read_blocks(html)
-    return text_within(blocks, propose(blocks)).replace(LONG.strip(), "LONG").split("\n\n")
+    return text_of(read_blocks(html), {}).replace(LONG.strip(), "LONG").split("\n\n")
 
 
 @pytest.mark.parametrize("html, want", [
@@ -174,3 +174,32 @@ def test_names_with_a_furniture_word_keep_the_article(html, want):
 def test_subheadings_do_not_outvote_the_title(html):
     found = parts_of(html.format(LONG))
     assert found[0] == "T" and found.count("LONG") == 2 and ("lead" in found) == ("lead" in html)
+
+
+def test_articles_in_several_sections_stay_whole(spark):
+    page = ("<body><div class=intro><h1>T</h1><p>{0}</p></div><div class=more-{1}><h2>A</h2><p>{0}</p></div><section><h2>End</h2><p>Last words</p></section>"
+            "<div class=list><a href=x>One</a></div></body>")
+    assert parts_of(page.format(LONG, 1)) == ["T", "LONG", "A", "LONG", "End", "Last words"]
+    pages = spark.createDataFrame([(i, "https://a.example/", page.format(LONG, i)) for i in range(5)], "page_id int, url string, html string")
+    assert {r.text.replace(LONG.strip(), "LONG") for r in extract_pages(pages).collect()} == {"T\n\nLONG\n\nA\n\nLONG\n\nEnd\n\nLast words"}
+
+
+def test_pages_of_a_host_vote_on_containers(spark):
+    rows = []
+    for i in range(9):
+        # Lists of links everywhere, but for one page whose list has a remark.
+        extra = "Remarks without any link to go with it" if i == 4 else f"<a href=x>Another story {i}</a>"
+        rows.append((i, f"https://a.example/{i}", f"<div class=text><h1>T{i}</h1><p>Story {i}</p></div><div class=list-{i}><p>{extra}</p></div>"))
+    rows.append((9, "https://b.example/9", rows[4][2]))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text.split("\n\n") for r in extract_pages(pages).collect()}
+    assert all(got[i] == [f"T{i}", f"Story {i}"] for i in range(9))
+    assert got[9] == ["T4", "Story 4", "Remarks without any link to go with it"]
+    assert extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<b>", "<!x", "<a b='", "</b>", "<p c=\"d\" "])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    read_blocks(piece * 60_000)
+    assert time.process_time() - start < 3
