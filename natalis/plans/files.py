@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions import codes
+from natalis.operators.joins import join_small
 from natalis.sources import csv_files, files
 from natalis.sources.tables import checkpoint, read_table, table_version, work_dir
 
@@ -17,15 +18,22 @@ def _staged_downloads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def _staged_births(spark: SparkSession, tables_dir: str, status: DataFrame, staging: str) -> DataFrame:
-    """Typed births of the staged files; lines of the wrong length go to quarantine."""
+    """Typed births of the staged files with their ``url``; ``source_file`` is what follows its
+    last slash. Lines of the wrong length go to quarantine."""
     if status.filter("status = 'ok'").isEmpty():
-        return spark.createDataFrame([], "source_file string, " + ", ".join(
+        return spark.createDataFrame([], "url string, source_file string, " + ", ".join(
             [f"{c} string" for c in codes.REGISTRY_TEXT] + [f"{c} double" for c in codes.REGISTRY_NUMERIC]))
+    files_of = status.filter("status = 'ok'").select(
+        "url", F.element_at(F.split("url", "/"), -1).alias("name"), F.element_at(F.split("staged_path", "/"), -1).alias("source_file"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return join_small(rows, files_of, "source_file", "inner", csv_files.MAX_BROADCAST_FILES).withColumn("source_file", F.col("name")).drop("name")
+
     lines = csv_files.read_lines(spark, staging)
     wrong = lines.filter(~csv_files.has_all_fields(lines) & ~csv_files.is_blank(F.col("line")))
-    wrong.select("source_file", "line", F.lit("field_count").alias("reason")).write.mode("overwrite").parquet(
+    named(wrong).select("source_file", "line", F.lit("field_count").alias("reason")).write.mode("overwrite").parquet(
         work_dir(spark, tables_dir, "registry_file_quarantine"))
-    return csv_files.read_registry_files(spark, staging)
+    return named(csv_files.read_registry_files(spark, staging))
 
 
 def load_yearly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +42,8 @@ def load_yearly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines with another number of fields than their header go to a quarantine table with
     file and reason.
     """
-    return _staged_births(spark, tables_dir, *_staged_downloads(spark, tables_dir))
+    births = _staged_births(spark, tables_dir, *_staged_downloads(spark, tables_dir))
+    return births.select("source_file", *codes.REGISTRY_TEXT, *codes.REGISTRY_NUMERIC)
 
 
 def fetch_registry_urls(spark: SparkSession, tables_dir: str, births_path: str | None = None) -> DataFrame:
@@ -43,9 +52,8 @@ def fetch_registry_urls(spark: SparkSession, tables_dir: str, births_path: str |
     status, staging = _staged_downloads(spark, tables_dir)
     births_path = births_path or work_dir(spark, tables_dir, "fetched_births")
     _staged_births(spark, tables_dir, status, staging).write.mode("overwrite").parquet(births_path)
-    loaded = spark.read.parquet(births_path).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    name = F.element_at(F.split("staged_path", "/"), -1)
-    return status.withColumn("source_file", name).join(loaded, "source_file", "left").select(
+    loaded = spark.read.parquet(births_path).groupBy("url").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return status.join(loaded, "url", "left").select(
         "url", "status", "staged_path", "bytes", "error", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"))
 
 

@@ -28,7 +28,7 @@ STATUS_SCHEMA = "url string, staged_path string, status string, bytes bigint, er
 
 
 def stage_files(files: DataFrame, staging_dir: str, timeout: float = 60.0) -> DataFrame:
-    """Copy every distinct ``url`` to ``staging_dir/<digest>/<file name>``: a status row each.
+    """Copy every distinct ``url`` to a file of its own in ``staging_dir``: a status row each.
 
     Where ``files`` has a column ``content``, it holds what the address serves, null for
     nothing; otherwise the address is downloaded. ``staging_dir`` is a folder, or a URI of
@@ -49,17 +49,17 @@ def stage_files(files: DataFrame, staging_dir: str, timeout: float = 60.0) -> Da
         for batch in batches:
             rows, held = [], "content" in batch
             for url, content in zip(batch["url"], batch["content"] if held else [None] * len(batch)):
-                folder = f"{base}/{hashlib.sha1(url.encode()).hexdigest()}"
-                name = os.path.basename(url.split("?")[0]) or "download"
-                part = f"{folder}/_{uuid.uuid4().hex}"
+                # Named by a digest, as readers skip or escape some of the names that addresses end in.
+                path = f"{base}/{hashlib.sha1(url.encode()).hexdigest()}"
+                part = f"{base}/_{uuid.uuid4().hex}"
                 try:
                     with fetch(url, content, held) as source:
-                        disk.create_dir(folder)
+                        disk.create_dir(base)
                         with disk.open_output_stream(part) as out:
                             shutil.copyfileobj(source, out)
                     size = disk.get_file_info(part).size
-                    disk.move(part, f"{folder}/{name}")
-                    rows.append((url, f"{folder}/{name}", "ok", size, None))
+                    disk.move(part, path)
+                    rows.append((url, path, "ok", size, None))
                 except Exception as exc:
                     rows.append((url, None, "failed", None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=["url", "staged_path", "status", "bytes", "error"])

@@ -44,6 +44,16 @@ def test_fetched_files_are_reported_and_stored(spark, tables, tmp_path):
     assert births == sum(r.rows_loaded for r in status) == len(list(births_by_reader(tables)))
 
 
+def test_files_with_unusual_or_equal_names(spark, tmp_path):
+    names = ["a/_x.csv", "a/births 2013.csv", "a/get?f=y.csv", "a/data.csv", "b/data.csv", "a/.hidden", "a/100%25.csv"]
+    rows = [(f"https://files.example/{name}", bytearray(b"PESO\n" + b"3000\n" * n)) for n, name in enumerate(names, 1)]
+    spark.createDataFrame(rows, "url string, content binary").write.parquet(str(tmp_path / "registry_downloads.parquet"))
+    loaded = sorted(r.source_file for r in P.load_yearly_files(spark, str(tmp_path)).collect())
+    assert loaded == sorted(name.split("/")[-1] for n, name in enumerate(names, 1) for _ in range(n))
+    status = P.fetch_registry_urls(spark, str(tmp_path), str(tmp_path / "births")).collect()
+    assert {r.url: r.rows_loaded for r in status} == {f"https://files.example/{name}": n for n, name in enumerate(names, 1)}
+
+
 def test_addresses_are_downloaded(spark, tmp_path):
     (tmp_path / "a.csv").write_text("PESO\n3000\n")
     urls = spark.createDataFrame([(f"file://{tmp_path}/{n}.csv",) for n in ("a", "a", "absent")], "url string")
