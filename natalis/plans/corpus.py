@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.operators import retrieval, text
+from natalis.operators import latent_terms, retrieval, text
+from natalis.operators.vector_index import indexed_knn_join
 from natalis.sources.registry import one_per_key
-from natalis.sources.tables import read_table, table_version, work_dir
+from natalis.sources.tables import path_exists, read_table, table_version, work_dir
 
 CHUNK_SIZE, CHUNK_OVERLAP = 2000, 200
 
@@ -181,14 +185,26 @@ FROM d QUALIFY rank <= 3
 
 
 def similarity_top_k_approx(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Approximate 3 nearest neighbours per vector with a measured recall; distances exact."""
+    """Approximate 3 nearest neighbours per vector from an inverted file index; distances exact."""
     emb = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
-    out, stated = retrieval.knn_join_approx(emb, k, "vec_id", "embedding")
-    # The recall measured on the sample and the chosen setting, kept with the run.
-    spark.createDataFrame([stated]).coalesce(1).write.mode("overwrite").json(
-        work_dir(spark, tables_dir, "similarity_top_k_approx_recall")
-    )
-    return out.select(
-        F.col("q_vec_id").alias("vec_id"), F.col("rank").cast("int").alias("rank"),
-        F.col("n_vec_id").alias("neighbour_id"), "distance",
-    )
+    out, stated = indexed_knn_join(emb, k, "vec_id", "embedding")
+    # The recall measured on held-out queries and the work done, kept with the run.
+    spark.createDataFrame([(json.dumps(stated),)], "value string").coalesce(1).write.mode("overwrite").text(
+        work_dir(spark, tables_dir, "similarity_top_k_approx_recall"))
+    return out.withColumnRenamed("neighbour", "neighbour_id")
+
+
+def train_text_encoder(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Learn an encoder from the chunks of all pages and save it: one row per term with its
+    weight and its vector, so that related passages are found without shared words."""
+    path = path or work_dir(spark, tables_dir, "text_encoder", table_version(spark, tables_dir, "corpus_pages"))
+    latent_terms.train(chunk_documents(spark, tables_dir).select("text")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def trained_encoder(spark: SparkSession, tables_dir: str) -> latent_terms.LatentTermEncoder:
+    """The saved encoder of these tables' pages, trained first if there is none."""
+    path = work_dir(spark, tables_dir, "text_encoder", table_version(spark, tables_dir, "corpus_pages"))
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        train_text_encoder(spark, tables_dir, path)
+    return latent_terms.LatentTermEncoder(path)

@@ -1,10 +1,12 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
-from natalis.operators import retrieval
+from natalis.operators import latent_terms, retrieval
 from natalis.operators.text import python_clean_text, split_text
+from natalis.operators.vector_index import indexed_knn_join
 from natalis.plans import corpus as C
 from tests.conftest import assert_same, duck
 
@@ -99,27 +101,50 @@ def test_blocked_knn_equals_single_block(spark, tables):
     assert (one.n_vec_id == many.n_vec_id).all() and ((one.distance - many.distance).abs() < 1e-12).all()
 
 
-def test_lsh_search_path(spark, tables):
-    emb = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
-    exact = C.similarity_top_k(spark, tables).toPandas()
-    out, stated = retrieval.knn_join_approx(emb, 3, "vec_id")
-    assert stated["bits"] > 0 and stated["sampled_recall"] >= 0.95
-    got = out.toPandas()
-    want = set(zip(exact.vec_id, exact.neighbour_id))
-    found = set(zip(got.q_vec_id, got.n_vec_id))
-    assert len(want & found) / len(want) >= 0.9
-    assert not got.duplicated(["q_vec_id", "n_vec_id"]).any() and got["rank"].max() <= 3
-
-
-def test_approximate_search_uses_structure(spark):
-    """Vectors in tight clusters are found with buckets that hold few others."""
+def test_index_finds_neighbours_among_few_vectors(spark):
+    """Vectors in clusters, some of them equal, are found by reading few lists."""
     rng = np.random.default_rng(5)
-    centres = rng.standard_normal((100, 16))
-    rows = [(i, (centres[i % 100] + 0.01 * rng.standard_normal(16)).tolist()) for i in range(600)]
-    out, stated = retrieval.knn_join_approx(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 3, "vec_id")
-    found = out.collect()
-    assert stated["tables"] / 2 ** stated["bits"] < 0.1
-    assert sum(r.q_vec_id % 100 == r.n_vec_id % 100 for r in found) >= 0.9 * 3 * len(rows)
+    x = rng.normal(size=(50, 16))[rng.integers(0, 50, 3_000)] + 0.1 * rng.normal(size=(3_000, 16))
+    x[1_000:1_400] = x[7]
+    odd = [(9_000, None), (9_001, [None] * 16), (9_002, [1.0, 2.0]), (9_003, [1.0, 2.5]), (None, [1.0, 2.0]), (5, x[5].tolist())]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "id bigint, v array<double>")
+    out, stated = indexed_knn_join(vectors, 3, "id", "v")
+    found = {}
+    for r in sorted(out.collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.id, []).append((r.neighbour, r.distance))
+    assert found.pop(9_002) == [(9_003, 0.25)] and found.pop(9_003) == [(9_002, 0.25)]
+    hits = 0
+    for i in range(3_000):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        best = np.lexsort((np.arange(len(x)), d))[:3]
+        hits += len(set(best) & {n for n, _ in found[i]})
+        assert len(found[i]) == 3 and all(math.isclose(d[n], s, abs_tol=1e-12) for n, s in found[i])
+    assert found[1_300] == [(7, 0.0), (1_000, 0.0), (1_001, 0.0)]
+    measured = next(s for s in stated["by_length"] if s["length"] == 16)
+    assert hits >= 0.9 * 9_000 and measured["recall"] >= 0.9 and measured["pairs_compared"] < 0.2
+    assert indexed_knn_join(vectors.limit(0), 3, "id", "v")[0].count() == 0
+
+
+def test_trained_encoder_keeps_what_the_best_table_keeps(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    topics = [[f"T{t}w{i}" for i in range(12)] for t in range(9)]
+    texts = [" ".join(rng.choice(topics[i % 9], 25)) + " and, the_end!" for i in range(200)] + ["", None, "único"]
+    chunks = spark.createDataFrame([(t,) for t in texts], "text string")
+    latent_terms.train(chunks, dim=8).write.parquet(str(tmp_path / "encoder"))
+    rows = spark.read.parquet(str(tmp_path / "encoder")).collect()
+    found = [re.findall(r"\w+", (t or "").lower()) for t in texts]
+    terms = sorted(set(sum(found, [])))
+    held = {t: sum(t in f for f in found) for t in terms}
+    assert {r.term: r.chunks for r in rows} == held and all(math.isclose(r.idf, math.log(len(texts) / held[r.term])) for r in rows)
+    a = np.array([[f.count(t) * math.log(len(texts) / held[t]) for t in terms] for f in found])
+    u = np.array([r.vector for r in sorted(rows, key=lambda r: r.term)])
+    assert np.allclose(u.T @ u, np.eye(8), atol=1e-6)
+    assert ((a @ u) ** 2).sum() >= 0.99 * (np.linalg.svd(a, compute_uv=False)[:8] ** 2).sum()
+    encoder = latent_terms.LatentTermEncoder(str(tmp_path / "encoder"))
+    asked = spark.createDataFrame([(1, "T3W1"), (2, "t3w2, t3w5"), (3, "t4w1"), (4, None), (5, "unseen")], "id int, text string")
+    v = {r.id: np.array(r.e) for r in encoder.embed(asked, "text", "e").collect()}
+    assert v[1] @ v[2] > 0.9 > 0.3 > abs(v[1] @ v[3]) and not v[4].any() and not v[5].any()
 
 
 def test_embeddings_laws(spark, tables):
