@@ -76,8 +76,8 @@ def yearly_rates(births: DataFrame, *group_cols: str, text_name: str = "AVG_BAIX
     return agg.select(*group_cols, *rate_columns(F.col("_low"), F.col("_births"), text_name))
 
 
-def birth_counts(rows: DataFrame) -> DataFrame:
-    """Births and low weights per year and state, each record counted once.
+def birth_marks(rows: DataFrame) -> DataFrame:
+    """What each record adds to the rates: its birth year, state number and low-weight flag.
 
     ``rows`` are registry rows, copies included. Dates and municipality codes become
     numbers before copies are dropped: with columns of fixed width only, that is a hash
@@ -86,12 +86,16 @@ def birth_counts(rows: DataFrame) -> DataFrame:
     uf = state_code("CODMUNNASC")
     # 99 is the registry's unknown state; codes that are no numbers are as unknown.
     number = F.when(uf.isNotNull(), F.coalesce(uf.try_cast("int"), F.lit(99)))
-    once = rows.select(
+    return rows.select(
         "record_id", F.year(parse_packed_date("DTNASC")).alias("ANO"), number.alias("_uf"),
         low_weight_flag("PESO", inclusive=True).alias("_low"),
     ).dropDuplicates(["record_id"])
+
+
+def birth_counts(rows: DataFrame) -> DataFrame:
+    """Births and low weights per year and state, each record counted once."""
     code = F.lpad(F.col("_uf").cast("string"), 2, "0")
-    return once.groupBy("ANO", "_uf").agg(F.sum("_low").alias("_low"), F.count(F.lit(1)).alias("_births")).select(
+    return birth_marks(rows).groupBy("ANO", "_uf").agg(F.sum("_low").alias("_low"), F.count(F.lit(1)).alias("_births")).select(
         "ANO", region_of_state(code).alias("REGIAO"), state_abbreviation(code).alias("ESTADO"), "_low", "_births")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from natalis.operators import latent_terms, retrieval, text
 from natalis.operators.vector_index import indexed_knn_join
 from natalis.sources.registry import one_per_key
-from natalis.sources.tables import path_exists, read_table, table_version, work_dir
+from natalis.sources.tables import checkpoint, path_exists, read_table, table_version, work_dir
+from natalis.sources.versions import VersionedTable
 
 CHUNK_SIZE, CHUNK_OVERLAP = 2000, 200
 
@@ -208,3 +209,36 @@ def trained_encoder(spark: SparkSession, tables_dir: str) -> latent_terms.Latent
     if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         train_text_encoder(spark, tables_dir, path)
     return latent_terms.LatentTermEncoder(path)
+
+
+def refresh_document_index(pages: DataFrame, path: str, encoder=retrieval.DEFAULT_ENCODER) -> DataFrame:
+    """Bring the index stored at ``path`` in line with ``pages``, or build it.
+
+    Only pages that are new or differ from the stored ones are cut and embedded; chunks of
+    removed pages and of replaced texts go. The result is the current index, with ``renewed``
+    for chunks that the last change wrote. Earlier versions stay readable, and an index made
+    by another encoder is refused.
+    """
+    spark = pages.sparkSession
+    table = VersionedTable(spark, path, ["page_id"])
+    base = table.manifest()
+    made_by = base["properties"].get("encoder", encoder.name)
+    if made_by != encoder.name:
+        raise retrieval.EncoderMismatch(f"{path} holds vectors of {made_by}; got {encoder.name}")
+    mark = F.xxhash64("text", "source", "page", F.to_json(F.array_sort(F.map_entries("metadata"))))
+    wanted = checkpoint(one_per_key(pages, "page_id").withColumn("page_mark", mark))
+    stored = table.read()
+    changed, gone = wanted, None
+    if stored is not None:
+        held = checkpoint(stored.select("page_id", "page_mark").distinct())
+        changed = wanted.join(held, ["page_id", "page_mark"], "left_anti")
+        gone = held.join(wanted, ["page_id", "page_mark"], "left_anti").select("page_id")
+    chunks = text.chunk_pages(changed, CHUNK_SIZE, CHUNK_OVERLAP).join(changed.select("page_id", "page_mark"), "page_id")
+    rows = checkpoint(encoder.embed(chunks, "text", "embedding").select(
+        *INDEX_COLUMNS[:-2], F.lit(encoder.name).alias("encoder"), "embedding", "page_mark", F.lit(base["version"] + 1).alias("version")))
+    dims = {r[0] for r in rows.select(F.size("embedding")).distinct().collect()} | {base["properties"].get("dim")} - {None}
+    if len(dims) > 1:
+        raise retrieval.EncoderMismatch(f"vectors of {sorted(dims)} dimensions for {path}")
+    if stored is None or not rows.isEmpty() or not gone.isEmpty():
+        base = table.commit(base, rows, gone, encoder=encoder.name, dim=next(iter(dims), None))
+    return table.read().select(*INDEX_COLUMNS, (F.col("version") == base["version"]).alias("renewed"))

@@ -8,12 +8,14 @@ reads materialized rows instead of recomputing the deduplication.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.functions import codes
+from natalis.functions.registry import age_band, cap_count, nan_to_null
 from natalis.operators import metrics, models, sampling
 from natalis.operators.features import feature_pipeline
+from natalis.operators.risk_factors import adjusted_odds
 from natalis.plans.training_data import SEED, patient_sheet_rows, train_rows
 from natalis.sources.registry import one_per_key, registry_exports, with_nan_as_null
 from natalis.sources.registry import birth_records
@@ -287,3 +289,19 @@ def calibrate_platt(spark: SparkSession, tables_dir: str, folds: int = 5) -> Dat
         )
         calibrated = v if calibrated is None else calibrated.unionByName(v)
     return calibrated.groupBy("record_id", LABEL).agg(F.avg("c").alias("calibrated"))
+
+
+# ------------------------------------------------------------------ risk factors
+
+
+def estimate_risk_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds of low birth weight at each level of every parental attribute, the other
+    attributes held equal, with 95% limits."""
+    def level(name: str) -> Column:
+        if name in codes.AGE_FEATURES:
+            return age_band(name)
+        value = cap_count(name) if name in codes.COUNT_FEATURES else nan_to_null(name)
+        return F.coalesce(value.cast("long").cast("string"), F.lit(codes.UNKNOWN_BAND))
+
+    rows = train_rows(spark, tables_dir).select(LABEL, *[level(c).alias(c) for c in codes.SHEET_FEATURES])
+    return adjusted_odds(rows, codes.SHEET_FEATURES, LABEL)
