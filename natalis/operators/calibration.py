@@ -8,8 +8,10 @@ scores that are worked on side by side:
   ranges are pooled once more. Blocks have strictly rising means, and N rows allow only
   about N^(2/3) different means, so this last step stays small.
 * Venn-Abers: a range sees its own scores in full and all others as such blocks, which
-  is all that a fit with one more row depends on.
-* Platt: Newton's method, each step one aggregate over the histogram of all groups.
+  is all that a fit with one more row depends on. The blocks are merged in a tree of ranges,
+  so a range receives a few sets per level instead of one per range.
+* Platt: Newton's method, first on a coarse histogram of fixed size, then with a few steps
+  over the whole one, each a single aggregate for all groups.
 
 A fitted isotonic calibrator is a small table of lines between neighbouring scores; it
 can be stored and applied to scores that it was not fitted on.
@@ -30,8 +32,12 @@ from natalis.sources.tables import checkpoint
 
 # Distinct scores of one group that are fitted in one task, on average.
 RANGE_SCORES = 4_000
+# Ranges that are merged into one at each level.
+FAN = 16
 # Cells of the score range from 0 to 1 that bring a score to its calibration line.
 CELLS = 1_000
+# Cells of the histogram on which sigmoids are fitted first.
+COARSE_CELLS = 2_048
 # Rows of a side that may be broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -179,9 +185,19 @@ def venn_abers(hist: DataFrame, group_cols, score_col: str = "score") -> DataFra
     ``venn_abers`` probability."""
     ranged, ranges = _in_ranges(hist, group_cols, score_col)
     cells = checkpoint(ranged.select(*group_cols, "_range", F.col(score_col).alias("lo"), F.col(score_col).alias("hi"), "pos", "n"))
-    others = _pooled(cells, [*group_cols, "_range"]).withColumnRenamed("_range", "_own").withColumn(
-        "_range", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1)))).filter("_own <> _range").drop("_own")
-    both = cells.withColumn("_full", F.lit(True)).unionByName(others.withColumn("_full", F.lit(False)))
+    both = cells.withColumn("_full", F.lit(True))
+    # FAN neighbouring ranges are pooled into a node, FAN nodes into a larger one, and so on.
+    # A range sees the other nodes under its own parent at every level, which are all others.
+    nodes, size = cells.withColumnRenamed("_range", "_node"), 1
+    while size < ranges:
+        nodes = _pooled(nodes, [*group_cols, "_node"])
+        if size * FAN < ranges:
+            nodes = checkpoint(nodes)
+        first = F.floor(F.col("_node") / FAN) * size * FAN
+        met = nodes.withColumn("_range", F.explode(F.sequence(first, first + size * FAN - 1)).cast("int"))
+        met = met.filter((F.col("_range") < ranges) & (F.floor(F.col("_range") / size) != F.col("_node")))
+        both = both.unionByName(met.drop("_node").withColumn("_full", F.lit(False)))
+        nodes, size = nodes.withColumn("_node", F.floor(F.col("_node") / FAN).cast("int")), size * FAN
     keys = list(group_cols)
     schema = ", ".join([f"`{k}` {hist.schema[k].dataType.simpleString()}" for k in keys]
                        + [f"`{score_col}` double", "pos double", "n double", "p0 double", "p1 double"])
@@ -200,6 +216,20 @@ def venn_abers(hist: DataFrame, group_cols, score_col: str = "score") -> DataFra
 # ---------------------------------------------------------------- Platt
 
 
+def _fit_sigmoid(s: np.ndarray, pos: np.ndarray, n: np.ndarray, hi: float, lo: float, start: np.ndarray) -> np.ndarray:
+    """Newton's method for ``A`` and ``B`` on a small histogram; ``start`` if it goes astray."""
+    ab, wanted = start, pos * hi + (n - pos) * lo
+    for _ in range(25):
+        p = 1 / (1 + np.exp(np.clip(ab[0] * s + ab[1], -500, 500)))
+        slope, bend = wanted - n * p, n * p * (1 - p)
+        step = np.linalg.lstsq(np.array([[(bend * s * s).sum(), (bend * s).sum()], [(bend * s).sum(), bend.sum()]]),
+                               np.array([(slope * s).sum(), slope.sum()]), rcond=None)[0]
+        ab = ab - step
+        if np.abs(step).max() < 1e-10 * (1 + np.abs(ab).max()):
+            return ab
+    return start
+
+
 def platt(hist: DataFrame, group_cols, score_col: str = "score", max_steps: int = 100) -> DataFrame:
     """``hist`` with ``platt`` = 1 / (1 + exp(A s + B)), fitted per group to Platt's smoothed
     labels (N1 + 1) / (N1 + 2) and 1 / (N0 + 2) without penalty.
@@ -211,6 +241,13 @@ def platt(hist: DataFrame, group_cols, score_col: str = "score", max_steps: int
     totals = hist.groupBy(*keys).agg(F.sum("pos").alias("n1"), F.sum(F.col("n") - F.col("pos")).alias("n0")).collect()
     target = {tuple(r[k] for k in keys): ((r.n1 + 1) / (r.n1 + 2), 1 / (r.n0 + 2)) for r in totals}
     ab = {tuple(r[k] for k in keys): np.array([0.0, math.log((r.n0 + 1) / (r.n1 + 1))]) for r in totals}
+    cell = F.floor(F.col(score_col) * COARSE_CELLS)
+    coarse = hist.groupBy(*keys, cell.alias("_cell")).agg(
+        F.sum("pos").alias("pos"), F.sum("n").alias("n"), (F.sum(F.col(score_col) * F.col("n")) / F.sum("n")).alias("s")).toPandas()
+    for k, own in coarse.groupby(keys, dropna=False) if keys else [((), coarse)]:
+        k = tuple(k)
+        if k in ab:
+            ab[k] = _fit_sigmoid(own["s"].to_numpy(), own["pos"].to_numpy(), own["n"].to_numpy(), *target[k], ab[k])
     schema = ", ".join([f"`{k}` {hist.schema[k].dataType.simpleString()}" for k in keys] + ["_hi double", "_lo double", "_a double", "_b double"])
 
     def with_parameters(values: dict) -> DataFrame:

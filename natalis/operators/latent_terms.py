@@ -9,9 +9,11 @@ entries; only matrices as wide as the basis, never terms or texts, come to the d
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +31,35 @@ def terms(text: Column) -> Column:
 
 
 def _times(rows: DataFrame, basis: DataFrame, on: str, by: str, width: int) -> DataFrame:
-    """Per ``by``, the sum of ``weight`` times the basis row of ``on``."""
-    sums = [F.sum(F.col("weight") * F.col(f"c{i}")).alias(f"c{i}") for i in range(width)]
-    return rows.join(basis, on).groupBy(by).agg(*sums)
+    """Per ``by``, the sum of ``weight`` times the basis row ``v`` of ``on``."""
+    sums = [F.sum(F.col("weight") * F.get("v", F.lit(i))).alias(f"c{i}") for i in range(width)]
+    return rows.join(basis, on).groupBy(by).agg(*sums).select(by, F.array(*[f"c{i}" for i in range(width)]).alias("v"))
 
 
 def _gram(rows: DataFrame, width: int) -> np.ndarray:
-    """The products of all columns of ``rows`` with each other."""
-    sums = rows.agg(*[F.sum(F.col(f"c{i}") * F.col(f"c{j}")) for i in range(width) for j in range(i + 1)]).first()
-    gram = np.zeros((width, width))
-    gram[np.tril_indices(width)] = [s or 0.0 for s in sums]
-    return gram + np.tril(gram, -1).T
+    """The products of all columns of ``rows`` with each other, summed task by task."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gram = np.zeros((width, width))
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["v"].to_numpy())
+                gram += x.T @ x
+        yield pd.DataFrame({"at": np.arange(width * width), "x": gram.ravel()})
 
+    sums = rows.select("v").mapInPandas(part, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toPandas()
+    gram = np.zeros(width * width)
+    gram[sums["at"]] = sums["x"]
+    return gram.reshape(width, width)
 
-def _turned(rows: DataFrame, key: str, by: np.ndarray, width: int) -> DataFrame:
-    """``rows`` with their columns multiplied by a small matrix."""
-    return rows.select(key, *[sum((F.col(f"c{i}") * float(by[i, j]) for i in range(width)), F.lit(0.0)).alias(f"c{j}") for j in range(by.shape[1])])
+
+def _turned(rows: DataFrame, key: str, by: np.ndarray) -> DataFrame:
+    """``rows`` with their vectors multiplied by a small matrix."""
+    def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(v=list(np.stack(batch["v"].to_numpy()) @ by))
+
+    return rows.select(key, "v").mapInPandas(turn, f"{key} string, v array<double>")
 
 
 def train(texts: DataFrame, text: str = "text", dim: int = DIMENSIONS, seed: int = 7) -> DataFrame:
@@ -61,13 +76,13 @@ def train(texts: DataFrame, text: str = "text", dim: int = DIMENSIONS, seed: int
     vocabulary = checkpoint(counts.groupBy("term").agg(F.count("*").alias("chunks")).withColumn("idf", F.log(F.lit(float(total)) / F.col("chunks"))))
     entries = checkpoint(counts.join(vocabulary, "term").select("id", "term", (F.col("n") * F.col("idf")).alias("weight")).filter("weight > 0"))
     width = dim + SPARE
-    start = [((F.xxhash64(F.lit(seed + i), "term") / float(2**63)).alias(f"c{i}")) for i in range(width)]
-    basis, kept = vocabulary.select("term", *start), 0.0
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64(i + seed, F.col("term")) / float(2**63))
+    basis, kept = vocabulary.select("term", start.alias("v")), 0.0
     for _ in range(MAX_ROUNDS):
         # Orthogonal columns first; directions that the corpus lacks become zero.
         values, vectors = np.linalg.eigh(_gram(basis, width))
         scale = np.where(values > 1e-10 * max(values.max(), 1e-300), 1 / np.sqrt(np.maximum(values, 1e-300)), 0.0)
-        basis = checkpoint(_turned(basis, "term", vectors * scale, width))
+        basis = checkpoint(_turned(basis, "term", vectors * scale))
         seen = checkpoint(_times(entries, basis, "term", "id", width))
         energy, best = np.linalg.eigh(_gram(seen, width))
         now = float(energy[::-1][:dim].sum())
@@ -77,8 +92,8 @@ def train(texts: DataFrame, text: str = "text", dim: int = DIMENSIONS, seed: int
         basis = checkpoint(_times(entries, seen, "id", "term", width))
     if not kept:
         return vocabulary.withColumn("vector", F.array_repeat(F.lit(0.0), dim))
-    final = _turned(basis_now, "term", turn, width)
-    vector = F.array(*[F.coalesce(f"c{i}", F.lit(0.0)) for i in range(dim)])
+    final = _turned(basis_now, "term", turn)
+    vector = F.coalesce("v", F.array_repeat(F.lit(0.0), dim))
     return vocabulary.join(final, "term", "left").select("term", "chunks", "idf", vector.alias("vector"))
 
 

@@ -35,9 +35,10 @@ def cells_of(rows, model):
     return [(s, *found[s]) for s in sorted(found)]
 
 
-@pytest.mark.parametrize("range_scores", [5, 4_000])
-def test_fits_match_their_definitions(history, range_scores, monkeypatch):
+@pytest.mark.parametrize("range_scores, fan", [(5, 16), (5, 2), (3, 3), (4_000, 16)])
+def test_fits_match_their_definitions(history, range_scores, fan, monkeypatch):
     monkeypatch.setattr(cal, "RANGE_SCORES", range_scores)
+    monkeypatch.setattr(cal, "FAN", fan)
     rows, scored = history
     hist = cal.score_histogram(scored, ["model"])
     isotonic = {(r.model, r.score): r.calibrated for r in cal.apply_isotonic(hist, cal.fit_isotonic(hist, ["model"]), ["model"]).collect()}
