@@ -193,8 +193,8 @@ def venn_abers(hist: DataFrame, group_cols, score_col: str = "score") -> DataFra
         nodes = _pooled(nodes, [*group_cols, "_node"])
         if size * FAN < ranges:
             nodes = checkpoint(nodes)
-        first = F.floor(F.col("_node") / FAN) * size * FAN
-        met = nodes.withColumn("_range", F.explode(F.sequence(first, first + size * FAN - 1)).cast("int"))
+        first = (F.floor(F.col("_node") / FAN) * size * FAN).cast("int")
+        met = nodes.withColumn("_range", F.explode(F.sequence(first, first + size * FAN - 1)))
         met = met.filter((F.col("_range") < ranges) & (F.floor(F.col("_range") / size) != F.col("_node")))
         both = both.unionByName(met.drop("_node").withColumn("_full", F.lit(False)))
         nodes, size = nodes.withColumn("_node", F.floor(F.col("_node") / FAN).cast("int")), size * FAN
