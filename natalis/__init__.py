@@ -1,7 +1,7 @@
 """natalis: low-birth-weight analytics on Spark.
 
 The package turns live-birth registry tables into published prevalence
-summaries, trains and applies a low-birth-weight risk model with Spark MLlib,
+summaries, trains and applies a low-birth-weight risk model with Spark ML,
 evaluates and calibrates logged model scores, and runs document retrieval and
 question answering as batch jobs over tables.
 
@@ -16,4 +16,4 @@ Layout:
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -1,4 +1,4 @@
-"""Risk-model classifiers on Spark MLlib, their scores, and persistence.
+"""Risk-model classifiers as Spark ML estimators, their scores, and persistence.
 
 Every model is a ``PipelineModel``: the fitted feature preparation followed by
 the classifier, so one ``save`` writes both and one ``load`` restores both. The
@@ -11,38 +11,27 @@ import os
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalis.operators.boosting import HistogramBoostedTrees
 from natalis.operators.features import feature_pipeline
 
 LABEL = "PESO_BAIXO"
 SEED = 42
 
 
-def boosted_trees(weight_col: str | None = None) -> GBTClassifier:
-    """The chosen model: 100 rounds of log-loss boosting, learning rate 0.1.
+def boosted_trees(weight_col: str | None = None, rounds: int = 100, max_leaves: int = 31,
+                  learning_rate: float = 0.1) -> HistogramBoostedTrees:
+    """The chosen model: trees grown leaf by leaf on log loss."""
+    return HistogramBoostedTrees(labelCol=LABEL, weightCol=weight_col, rounds=rounds, maxLeaves=max_leaves, learningRate=learning_rate)
 
-    Trees are grown level by level to depth 4, so each has at most 16 leaves,
-    within a limit of 31 leaves per tree.
-    """
-    gbt = GBTClassifier(
-        labelCol=LABEL, featuresCol="features", lossType="logistic", maxIter=100, stepSize=0.1,
-        maxDepth=4, minInstancesPerNode=20, seed=SEED,
-    )
-    if weight_col:
-        gbt.setWeightCol(weight_col)
-    return gbt
 
-
-def boosted_trees_deep() -> GBTClassifier:
-    """Second boosting candidate: depth-6 trees, row subsampling 0.8."""
-    return GBTClassifier(
-        labelCol=LABEL, featuresCol="features", lossType="logistic", maxIter=100, stepSize=0.1,
-        maxDepth=6, subsamplingRate=0.8, seed=SEED,
-    )
+def boosted_trees_deep() -> HistogramBoostedTrees:
+    """Second boosting candidate: symmetric trees of depth 6, with smoothed leaf values."""
+    return HistogramBoostedTrees(labelCol=LABEL, symmetricDepth=6, smoothing=3.0)
 
 
 def random_forest() -> RandomForestClassifier:

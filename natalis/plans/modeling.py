@@ -7,6 +7,8 @@ reads materialized rows instead of recomputing the deduplication.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_boosted_trees_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The depth-6 boosting candidate fitted on the training part; validation scores."""
+    """Symmetric boosted trees of depth 6 fitted on the training part; validation scores."""
     split = split_training_rows(spark, tables_dir)
     model = models.fit_pipeline(split.filter(~F.col("is_validation")), models.boosted_trees_deep())
     return _scored_validation(model, split)
@@ -196,6 +198,37 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, ["sheet_id", "row_no"], "inner").withColumn("threshold", F.lit(stored_threshold))
 
 
+# Settings that ``tune_risk_model`` tries: rounds, most leaves of a tree, learning rate.
+TREE_SETTINGS = ((100, 31, 0.1), (50, 31, 0.1), (100, 15, 0.1), (100, 7, 0.1), (100, 31, 0.05))
+
+
+def tune_risk_model(spark: SparkSession, tables_dir: str, settings: tuple[tuple[int, int, float], ...] = TREE_SETTINGS) -> DataFrame:
+    """Boosted trees with each of ``settings``, judged on validation rows at their best threshold.
+
+    The model with the highest F1 (then the lowest Brier score, then the earlier setting) is
+    saved with its preparation and threshold.
+    """
+    split = split_training_rows(spark, tables_dir)
+    prep = feature_pipeline().fit(split.filter(~F.col("is_validation")))
+    feats = checkpoint(prep.transform(split).select(LABEL, "is_validation", "features"))
+    train, valid = feats.filter(~F.col("is_validation")), feats.filter("is_validation")
+    fitted = [models.boosted_trees(None, *setting).fit(train) for setting in settings]
+    scored = checkpoint(reduce(DataFrame.unionByName, [
+        m.transform(valid).select(F.lit(i).alias("setting"), LABEL, models.positive_probability().alias("score")) for i, m in enumerate(fitted)]))
+    error = F.col("score") - F.col(LABEL)
+    rest = scored.groupBy("setting").agg(F.avg(error * error).alias("brier"), F.count("*").alias("n"))
+    tried = checkpoint(metrics.threshold_grid_best(scored, ["setting"], label_col=LABEL).join(rest, "setting"))
+    best = tried.orderBy(F.desc("f1"), "brier", "setting").first()
+    path = work_dir(spark, tables_dir, "tuned_risk_model", table_version(spark, tables_dir, "birth_records"))
+    models.save_model(PipelineModel(stages=[*prep.stages, fitted[best["setting"]]]), best["threshold"], path, spark)
+    used = spark.createDataFrame([(i, *setting) for i, setting in enumerate(settings)],
+                                 "setting int, rounds int, max_leaves int, learning_rate double")
+    return tried.join(used, "setting").select(
+        "rounds", "max_leaves", "learning_rate", "threshold", *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn")],
+        (F.col("n") - F.col("tp") - F.col("fp") - F.col("fn")).cast("bigint").alias("tn"), "f1", "brier",
+        (F.col("setting") == best["setting"]).alias("chosen"))
+
+
 # ------------------------------------------------------------------ out of time
 
 

@@ -89,7 +89,7 @@ def test_naive_bayes_matches_formula(spark, tables):
 
 
 def test_tree_candidates_beat_constant(spark, tables):
-    for job in (M.train_boosted_trees, M.train_random_forest):
+    for job in (M.train_boosted_trees, M.train_boosted_trees_deep, M.train_random_forest):
         df = job(spark, tables).toPandas()
         p = df.PESO_BAIXO.mean()
         assert ((df.score - df.PESO_BAIXO) ** 2).mean() < p * (1 - p)
@@ -112,3 +112,17 @@ def test_score_three_named_rows(spark, tables, report):
     assert [r.NOME_PACIENTE for r in out] == ["Helena", "Sem dados", "Gemeos"]
     assert all(r.band is not None and 0 <= r.probability <= 1 for r in out)
     assert out[2].probability > out[0].probability
+
+
+def test_tuning_keeps_the_best_setting(spark, tables):
+    settings = ((10, 4, 0.1), (30, 31, 0.1), (30, 8, 0.3))
+    df = M.tune_risk_model(spark, tables, settings).toPandas()
+    assert set(zip(df.rounds, df.max_leaves, df.learning_rate)) == set(settings)
+    assert (df.tp + df.fn).nunique() == (df.tp + df.fp + df.fn + df.tn).nunique() == 1
+    assert np.allclose(df.f1, 2 * df.tp / (2 * df.tp + df.fp + df.fn))
+    best = df.sort_values(["f1", "brier"], ascending=[False, True]).iloc[0]
+    assert best.chosen and df.chosen.sum() == 1
+    path = M.work_dir(spark, tables, "tuned_risk_model", M.table_version(spark, tables, "birth_records"))
+    model, threshold = M.models.load_model(spark, path)
+    valid = M.models.score(model, M.split_training_rows(spark, tables).filter("is_validation")).toPandas()
+    assert threshold == best.threshold and ((valid.score > threshold) & (valid.PESO_BAIXO == 1)).sum() == best.tp
