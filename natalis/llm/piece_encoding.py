@@ -8,7 +8,9 @@ the work ends when no word has a pair left.
 
 A round may join every occurrence of a word's best pair when no piece that the joined
 symbol could join next has a better rank; otherwise only the leftmost is joined. Both give
-the order of the sequential algorithm. No piece spans the start of a word (a run of word
+the order of the sequential algorithm. A long word joins pairs in many places a round: one
+that no better pair comes near, within the length of the longest piece, cannot be affected
+by any join that precedes it. No piece spans the start of a word (a run of word
 marks and what follows it), so words are independent and each distinct one is encoded once.
 """
 
@@ -35,6 +37,8 @@ REMEMBERED_WORDS = 250_000
 RUN_CHARACTERS = 1_000_000
 # Symbols that are merged together: few enough for the processor's cache.
 MERGED_SYMBOLS = 200_000
+# Words of more characters join pairs in many places a round.
+LONG_WORD = 200
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -79,6 +83,7 @@ class PieceEncoder:
             self.joined[r] = pieces[piece]
             self.safe[r] = pieces[piece] not in unsafe
         self.piece_count = size
+        self.longest = max(map(len, pieces), default=1)
 
     def _ranks_at(self, at: np.ndarray, symbol: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each position, or _NEVER."""
@@ -92,6 +97,10 @@ class PieceEncoder:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Piece ids of each word as 32-bit integers; characters outside the model become
         their bytes."""
+        if long := [i for i, w in enumerate(words) if len(w) > LONG_WORD]:
+            found = iter(self.encode_words([w for w in words if len(w) <= LONG_WORD]))
+            apart = {i: self._encode_block([words[i]]) for i in long}
+            return [apart[i][0] if i in apart else next(found) for i in range(len(words))]
         out: list[bytes] = []
         at = 0
         while at < len(words):
@@ -103,6 +112,31 @@ class PieceEncoder:
             at = end
         return out
 
+    def _best_of_words(self, rank: np.ndarray, word: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Where to join the best pair of every word."""
+        hits = np.flatnonzero(rank == best)
+        # Overlapping occurrences are joined from the left: every second one of a run.
+        fresh = np.concatenate(([True], np.diff(hits) > 1))
+        run = np.maximum.accumulate(np.where(fresh, np.arange(len(hits)), 0))
+        hits = hits[(np.arange(len(hits)) - run) % 2 == 0]
+        leftmost = np.concatenate(([True], word[hits[1:]] != word[hits[:-1]]))
+        return hits[self.safe[rank[hits]] | leftmost]
+
+    def _best_nearby(self, rank: np.ndarray) -> np.ndarray:
+        """Where to join pairs of one word that are the best within the longest piece's reach."""
+        before, after, reach = rank.copy(), rank.copy(), 1
+        while reach <= self.longest:
+            before[reach:] = np.minimum(before[reach:], before[:-reach])
+            after[:-reach] = np.minimum(after[:-reach], after[reach:])
+            reach *= 2
+        good = (rank <= before) & (rank <= after) & (rank != _NEVER)
+        # A run of overlapping pairs is joined from its start, so it waits until that is free.
+        places = np.arange(len(rank))
+        start = np.maximum.accumulate(np.where(np.concatenate(([True], rank[1:] != rank[:-1])), places, 0))
+        hits = np.flatnonzero(good & good[start] & ((places - start) % 2 == 0))
+        first = np.where(hits > 0, before[hits - 1], _NEVER) > rank[hits]
+        return hits[self.safe[rank[hits]] | first]
+
     def _encode_block(self, words: list[str]) -> list[bytes]:
         # A character that no piece holds gets a negative symbol, which joins nothing.
         symbol = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)].astype(np.int64)
@@ -122,13 +156,7 @@ class PieceEncoder:
                 best, lengths = best[open_word], lengths[open_word]
                 if not len(symbol):
                     break
-            hits = np.flatnonzero(rank == np.repeat(best, lengths))
-            # Overlapping occurrences are joined from the left: every second one of a run.
-            fresh = np.concatenate(([True], np.diff(hits) > 1))
-            run = np.maximum.accumulate(np.where(fresh, np.arange(len(hits)), 0))
-            hits = hits[(np.arange(len(hits)) - run) % 2 == 0]
-            leftmost = np.concatenate(([True], word[hits[1:]] != word[hits[:-1]]))
-            hits = hits[self.safe[rank[hits]] | leftmost]
+            hits = self._best_nearby(rank) if len(symbol) > LONG_WORD and len(words) == 1 else self._best_of_words(rank, word, np.repeat(best, lengths))
             symbol[hits] = self.joined[rank[hits]]
             keep = np.ones(len(symbol), dtype=bool)
             keep[hits + 1] = False

@@ -4,7 +4,8 @@ A logistic model on shares measured in the text gives each document its own
 evidence. Sites add what they are known for: the expected share of good documents is
 summed by host and by path within the host. A host's share is shrunk towards that of
 the whole corpus, and a path's share towards its host's, each by a beta prior fitted
-to the corpus, so a sparse site says little and a large one speaks for itself. By
+to the corpus, so a sparse site says little and a large one speaks for itself. A document
+is left out of the shares that it is judged by, so its own evidence counts once. By
 Bayes' rule the site's log-odds then replace the corpus-wide ones in the document's
 evidence.
 """
@@ -84,9 +85,20 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _path_strength(sites: DataFrame, rate: float) -> float:
+    """How many documents a host's share weighs in those of its paths.
+
+    It follows from the spread of paths around their hosts, less what chance alone gives.
+    """
+    apart = F.col("good") / F.col("n") - F.col("host_good") / F.col("host_n")
+    documents, squares, free = sites.agg(F.sum("n"), F.sum(F.col("n") * apart * apart), F.count("*") - F.count_distinct("_host")).first()
+    between = (squares - rate * (1 - rate) * free) / documents if documents else 0.0
+    return min(max(rate * (1 - rate) / between - 1, 2.0), 1000.0) if between > 1e-9 else 1000.0
+
+
 def judge_quality(scored: DataFrame, evidence: str = "evidence", host: str = "source", path: str = "lang",
                   threshold: float = 0.5, max_broadcast_rows: int = 100_000) -> DataFrame:
-    """``scored`` with ``site_quality`` (the shrunk share of good documents on its path),
+    """``scored`` with ``site_quality`` (the shrunk share of good ones among the other documents on its path),
     ``quality`` (probability that the document is good) and ``kept``.
 
     ``evidence`` is the classifier's log-odds. Null hosts and paths form sites of their
@@ -98,11 +110,14 @@ def judge_quality(scored: DataFrame, evidence: str = "evidence", host: str = "so
     good = 1 / (1 + F.exp(-F.col(evidence)))
     paths = checkpoint(keyed.groupBy("_host", "_path").agg(F.sum(good).alias("good"), F.count("*").alias("n")))
     hosts = checkpoint(paths.groupBy("_host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n")))
-    over_hosts, over_paths = fit_prior(hosts, "host_good", "host_n"), fit_prior(paths, "good", "n")
-    host_rate = over_hosts.shrink(F.col("host_good"), F.col("host_n"))
-    path_rate = (F.col("good") + host_rate * over_paths.strength) / (F.col("n") + over_paths.strength)
-    sites = paths.join(hosts, "_host").select("_host", "_path", path_rate.alias("site_quality"))
-    joined = join_small(keyed.drop("site_quality"), sites, ["_host", "_path"], "left", max_broadcast_rows)
+    over_hosts = fit_prior(hosts, "host_good", "host_n")
+    sites = checkpoint(paths.join(hosts, "_host"))
+    weight = _path_strength(sites, over_hosts.rate)
+    packed = sites.select("_host", "_path", F.struct("good", "n", "host_good", "host_n").alias("_site"))
+    joined = join_small(keyed.drop("site_quality"), packed, ["_host", "_path"], "left", max_broadcast_rows)
+    others = lambda total: F.greatest(F.col(f"_site.{total}") - good, F.lit(0.0))
+    host_rate = over_hosts.shrink(others("host_good"), F.col("_site.host_n") - 1)
+    joined = joined.withColumn("site_quality", (others("good") + host_rate * weight) / (F.col("_site.n") - 1 + weight)).drop("_site")
     odds = F.col(evidence) + _log_odds(F.col("site_quality")) - _log_odds(F.lit(over_hosts.rate))
     quality = 1 / (1 + F.exp(-odds))
     return joined.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold).drop("_host", "_path")

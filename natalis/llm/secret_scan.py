@@ -134,7 +134,7 @@ def _text_chance(token: Column) -> Column:
 def find_secrets(text: Column) -> Column:
     """Spans of all kinds in ``text`` with what the corpus-wide judgement needs.
 
-    ``array<struct<start, end, rank, kind, chance, group>>`` sorted by start, then kind;
+    ``array<struct<start, end, rank, kind, chance, group, token>>`` sorted by start, then kind;
     ``chance`` is null for the three patterns and the log10 p-value of a token that
     may be random, which is judged among those of its ``group``. Tokens inside a pattern's span are not listed again.
     """
@@ -144,7 +144,8 @@ def find_secrets(text: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(KINDS[rank]).alias("kind"),
             (_text_chance(s["hit"]) if judged else F.lit(None).cast("double")).alias("chance"),
-            (_group(s["hit"]) if judged else F.lit(None).cast("int")).alias("group")))
+            (_group(s["hit"]) if judged else F.lit(None).cast("int")).alias("group"),
+            (F.xxhash64(s["hit"]) if judged else F.lit(None).cast("long")).alias("token")))
 
     assigned = F.filter(find_spans(whole, ASSIGN, 2), lambda s: F.length(s["part"]) >= 8)
     base = F.concat(tagged(assigned, 0), tagged(find_spans(whole, ACCESS), 1), tagged(find_spans(whole, HEX), 2))
@@ -156,12 +157,12 @@ def find_secrets(text: Column) -> Column:
 def random_token_limit(found: DataFrame, spans: str, false_discovery: float = 0.01) -> dict[int, float]:
     """Largest log10 p-value that the Benjamini-Hochberg rule accepts in each group of tokens.
 
-    The p-values are counted in fixed steps, so at most 10,001 counts a group are compared
+    A token that occurs many times is one test. The p-values are counted in fixed steps, so at most 10,001 counts a group are compared
     whatever the corpus size. Groups of which none is accepted are left out.
     """
     step = F.least(F.floor(-F.col("chance") * _STEPS_PER_DECADE), F.lit(_STEPS_PER_DECADE * _DECADES))
     counts = (found.select(F.explode(F.filter(spans, lambda s: s["chance"].isNotNull())).alias("s"))
-              .select("s.group", "s.chance").groupBy("group", step.alias("step")).count())
+              .select("s.group", "s.token", "s.chance").select("group", "token", step.alias("step")).distinct().groupBy("group", "step").count())
     # Steps run from the smallest p-value up; a step's upper end stands for all in it.
     group = Window.partitionBy("group")
     ranked = counts.select("group", "step", F.sum("count").over(group.orderBy(F.desc("step"))).alias("found"),

@@ -1,5 +1,6 @@
 """Encoding, packing, near-copies, quality, page text: exact comparisons on small rows."""
 
+import math
 import os
 import random
 import re
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from natalis.llm import host_rules, quality_model
 from natalis.llm.page_text import extract_pages, read_blocks, text_of
-from natalis.llm.piece_encoding import encode_pieces
+from natalis.llm.piece_encoding import PieceEncoder, encode_pieces
 from natalis.llm.sequence_packing import cut_pieces, pack_sequences, plan_sequences
 from natalis.llm.similar_texts import add_fingerprints, fingerprint, group_similar, keep_one_of_each
 
@@ -36,6 +37,25 @@ def test_pieces_equal_the_library(spark, texts):
         assert row.ids == want and row.decoded == library.decode(want)
 
 
+def test_long_words_equal_the_library_and_take_little_time():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        encoder = PieceEncoder(f.read())
+    rng = random.Random(6)
+    alphabets = ["ab", "aab", "etaoinshrdlu", "abcdefghijklmnopqrstuvwxyz", "=-_", "0123456789", "日本語中国人的", "thethingisandor", "ABCabcé😀"]
+    words = ["".join(rng.choices(a, k=rng.randint(150, 900))) for a in alphabets for _ in range(40)]
+    words += [a * 400 for a in ("a", "the", "=", "ing", "aab")]
+    words += ["".join(rng.choices(["the", "aaaa", "ing", "international", "q", "----", "ation"], k=200)) for _ in range(60)]
+    for word, ids in zip(words, encoder.encode_words(["▁" + w for w in words])):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(word), word
+    long = "".join(rng.choices("etaoinshrdlucmfw", k=160_000))
+    start = time.process_time()
+    ids = encoder.encode_words(["▁" + long])[0]
+    assert time.process_time() - start < 2
+    assert np.frombuffer(ids, np.int32).tolist() == library.encode(long)
+
+
 def test_cut_and_packed_tokens_restore_every_text(spark, texts):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -136,6 +156,16 @@ def test_quality_model_on_held_out_documents(spark, tables):
     assert set(empty.weights) == {0.0}
 
 
+def test_a_document_is_judged_by_the_others_of_its_site(spark):
+    rows = [(i, float(e), f"h{i % 3}", f"p{i % 2}") for i, e in enumerate([3, -2, 1, 4, -1, 2, 0.5, -3, 2, 1, -1, 5])] + [(50, 4.0, "alone", None), (51, -1.0, None, "p")]
+    judged = quality_model.judge_quality(spark.createDataFrame(rows, "k int, evidence double, source string, lang string")).collect()
+    rate = (sum(1 / (1 + math.exp(-r[1])) for r in rows) + 0.5) / (len(rows) + 1)
+    alone = {r.k: r for r in judged if r.k >= 50}
+    # Nothing else is known of these sites, so only the documents' own evidence counts.
+    for k, evidence in ((50, 4.0), (51, -1.0)):
+        assert alone[k].site_quality == pytest.approx(rate) and alone[k].quality == pytest.approx(1 / (1 + math.exp(-evidence)))
+
+
 def test_article_text_of_pages(spark):
     page = """<body><header><h1>Site</h1></header><div id="sidebar-2"><p>side</p></div><div class="cookie-notice">We use</div>
       <div class="post-{n}"><h1>Title &amp; more</h1><p>First  part <a href="x">link</a><br>goes on, long enough.</p>
