@@ -6,7 +6,8 @@ in the training sequences. ``run`` writes every stage's result as Parquet and re
 again as the next one's input, so a lost executor never repeats an earlier stage.
 
 A null text counts as empty. Repeated rows are judged alike, and near-copies, repeated rows
-among them, are reduced to one. An empty table passes through all stages.
+among them, are reduced to one. An empty table passes through all stages. Further columns
+of any name are kept as they are until the last stage.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from natalis.sources.tables import read_table, shared_root
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, given their text and site."""
     model = quality_model.fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    scored = docs.withColumn("evidence", model.log_odds(quality_model.features(F.col("text"))))
-    return quality_model.judge_quality(scored).filter("kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "source", "lang", model.log_odds(quality_model.features(F.col("text"))).alias("evidence"))
+    return quality_model.judge_quality(rows).filter("kept").select("row.*")
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their host."""
-    return host_rules.apply_host_rules(host_rules.measure(docs)).filter("kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "source", "text")
+    return host_rules.apply_host_rules(host_rules.measure(rows)).filter("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
