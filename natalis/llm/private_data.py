@@ -7,8 +7,10 @@ much each term tells about an entity: of the documents that hold the term, in
 what share does it stand beside that entity? A term above the disclosure limit is
 treated as personal data in every document, with or without the entity.
 
-Copies of one document would make all its words look telling. A term therefore
-needs several different surroundings beside its entity before it counts.
+Copies of one document would make all its words look telling. A term therefore has to
+stand beside its entity in several texts that are no near-copies of each other. What
+counts is the whole text, not the words beside the entity: a signature is the same under
+every letter.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.components import connected_components
 from natalis.llm.expressions import bind, find_spans, replace_spans
 from natalis.operators.joins import join_small
 from natalis.sources.tables import checkpoint
@@ -33,6 +36,11 @@ REACH = 5
 # A word as it is compared: its run of letters, digits, hyphens and apostrophes.
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}'-]*+"
 
+# Near-copies are found by their runs of RUN words. Texts that share a part s of their runs
+# agree in a band with probability s ** BAND_VALUES: nearly all pairs that share four fifths
+# agree in at least one, and of those that share a tenth one in a hundred does.
+RUN, BANDS, BAND_VALUES = 5, 8, 3
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -84,28 +92,63 @@ def _beside(entity: Column) -> Column:
     return _terms(F.array_join(near, " "))
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = 0.8, wordings: int = 3,
+def _bands(text: Column) -> Column:
+    """``BANDS`` hashes of ``text``, each of the smallest of its runs in ``BAND_VALUES`` random orders."""
+    def least(runs: Column, order: int) -> Column:
+        return F.array_min(F.transform(runs, lambda run: run.bitwiseXOR(F.xxhash64(F.lit(order)))))
+
+    def of_runs(runs: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(band), *(least(runs, band * BAND_VALUES + i) for i in range(BAND_VALUES)))
+                         for band in range(BANDS)))
+
+    def runs(words: Column) -> Column:
+        last = F.greatest(F.size(words) - RUN, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(RUN))))
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    return bind(bind(words, runs), of_runs)
+
+
+def near_copies(banded: DataFrame) -> DataFrame:
+    """``doc, family`` for each ``doc`` that has a near-copy; ``banded`` has ``doc, bands``.
+
+    Each text is linked with the first one of every band it agrees in, so a large group of
+    copies gives a few links for each of them and never all pairs.
+    """
+    bands = banded.select("doc", F.explode("bands").alias("band"))
+    first = bands.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    links = bands.join(first, "band").select("doc", "first")
+    return connected_components(links, "doc", "first").select(F.col("node").alias("doc"), F.col("root").alias("family"))
+
+
+def disclosing_terms(docs: DataFrame, disclosure: float = 0.8, texts: int = 3,
                      max_broadcast_rows: int = 100_000) -> DataFrame:
     """Terms that reveal a protected entity: ``term, beside, held``.
 
     ``docs`` has ``text`` and its ``entities``. Equal texts count once. ``beside``
     counts the texts where the term stands within ``REACH`` words of the entity,
     ``held`` all that hold the term. A term is returned when their ratio is at least
-    ``disclosure`` and it stands beside the entity in at least ``wordings`` different
-    surroundings; a term that reveals several entities is returned once.
+    ``disclosure`` and it stands beside the entity in at least ``texts`` texts, near-copies
+    counted once; a term that reveals several entities is returned once.
     """
     key = F.xxhash64("text").alias("doc")
-    near = (docs.select(key, "text", F.explode("entities").alias("e"))
-            .select("doc", F.md5(F.lower("e.hit")).alias("entity"), _beside(F.col("e")).alias("around"))
-            .select("doc", "entity", F.xxhash64("around").alias("wording"), F.explode("around").alias("term")))
-    pairs = checkpoint(near.groupBy("term", "entity", "doc").agg(F.min("wording").alias("wording")))
+    scanned = checkpoint(docs.select(key, bind(F.col("entities"), lambda found: F.when(F.size(found) > 0, F.struct(
+        _bands(F.col("text")).alias("bands"),
+        F.transform(found, lambda e: F.struct(F.md5(F.lower(e["hit"])).alias("entity"), _beside(e).alias("around"))).alias("near")
+    ))).alias("found")).filter("found is not null").dropDuplicates(["doc"]))
+    pairs = checkpoint(scanned.select("doc", F.explode("found.near").alias("e"))
+                       .select("doc", "e.entity", F.explode("e.around").alias("term")).distinct())
     # A term that stands beside many entities tells little about one: these texts alone
     # bring common words below the limit, before the whole corpus is counted.
     anywhere = pairs.groupBy("term").agg(F.count_distinct("doc").alias("anywhere"))
+    likely = checkpoint(pairs.groupBy("term", "entity").agg(F.count("*").alias("beside")).filter(F.col("beside") >= texts)
+                        .join(anywhere, "term").filter(F.col("beside") >= disclosure * F.col("anywhere")).drop("anywhere"))
+    members = checkpoint(join_small(pairs, likely, ["term", "entity"], "inner", max_broadcast_rows))
+    banded = scanned.join(members.select("doc").distinct(), "doc", "left_semi").select("doc", "found.bands")
+    family = F.coalesce("family", "doc")
     candidates = checkpoint(
-        pairs.groupBy("term", "entity").agg(F.count("*").alias("beside"), F.count_distinct("wording").alias("wordings"))
-        .filter(F.col("wordings") >= wordings).join(anywhere, "term")
-        .filter(F.col("beside") >= disclosure * F.col("anywhere"))
+        members.join(near_copies(banded), "doc", "left").groupBy("term", "entity", "beside")
+        .agg(F.count_distinct(family).alias("texts")).filter(F.col("texts") >= texts)
         .groupBy("term").agg(F.max("beside").alias("beside")))
     # Only the candidates are counted over the corpus; other words go before the shuffle.
     words = docs.select(key, F.explode(_terms(F.col("text"))).alias("term"))
@@ -114,7 +157,7 @@ def disclosing_terms(docs: DataFrame, disclosure: float = 0.8, wordings: int = 3
     return candidates.join(held, "term").filter(F.col("beside") >= disclosure * F.col("held"))
 
 
-def find_private_data(docs: DataFrame, text: str = "text", disclosure: float = 0.8, wordings: int = 3,
+def find_private_data(docs: DataFrame, text: str = "text", disclosure: float = 0.8, texts: int = 3,
                       max_broadcast_rows: int = 100_000) -> DataFrame:
     """``docs`` with ``spans``: all personal data in ``text``, by start, then kind.
 
@@ -126,7 +169,7 @@ def find_private_data(docs: DataFrame, text: str = "text", disclosure: float = 0
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     scanned = docs.select(whole.alias("text"), find_entities(whole).alias("entities"))
-    terms = checkpoint(disclosing_terms(scanned, disclosure, wordings, max_broadcast_rows))
+    terms = checkpoint(disclosing_terms(scanned, disclosure, texts, max_broadcast_rows))
     words = docs.select(F.xxhash64(whole).alias("_doc"), F.explode(_terms(whole)).alias("term"))
     telling = (join_small(words, terms.select("term"), "term", "inner", max_broadcast_rows)
                .groupBy("_doc").agg(F.collect_set("term").alias("_terms")))
