@@ -13,6 +13,9 @@ Relations between the sets save most of the rest:
   New leaders are tried as long as they connect many more.
 * Lists that still hold unconnected sets are sorted by position and cut into blocks. The
   positions of two sets limit how much they can share, so whole pairs of blocks are skipped.
+* Small parity maps go along with these lists: two sets differ in at least as many shingles
+  as their maps differ in bits. Members of one family that are not similar are told apart
+  where they meet, and never become a row.
 * Bitmaps of the sets settle most pairs that are left.
 * What the others share follows from what one set shares with the other's leader, less the
   shingles that only the leader has, plus those that it lacks.
@@ -35,8 +38,8 @@ from natalis.sources.tables import checkpoint
 
 # Entries of an index list that are compared as one block, and those that meet in one task.
 BLOCK, LIST_PART = 64, 4_096
-# Bits of a set's bitmap.
-BITS = 4_096
+# Bits of a set's bitmap, and of the smaller map that goes along with index entries.
+BITS, PARITY_BITS = 4_096, 1_024
 MAX_BROADCAST_ROWS = 200_000
 # New leaders are tried as long as they connect one in so many of the sets left.
 LEAST_GAIN = 20
@@ -47,9 +50,14 @@ def _needed(a, b, percent: int):
     return -((-percent * (a + b)) // (100 + percent))
 
 
+def _parity(values: np.ndarray) -> bytes:
+    """One bit for each class of shingle hashes: whether the set has an odd number of them."""
+    return np.packbits(np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _index(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """``docs`` with the ``name`` and ``size`` of each set and its index ``entries``: its
-    first shingles with their places, but for those that no other text can have.
+    """``docs`` with the ``name``, ``size`` and ``parity`` of each set and its index entries:
+    its first shingles with their places, but for those that no other text can have.
 
     Equal sets of one partition have entries once.
     """
@@ -66,11 +74,11 @@ def _index(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
                     seen.add(name)
                     first = np.lexsort((one.values, one.rarity))[: size - -(-percent * size // 100) + 1]
                 at = np.flatnonzero(one.rarity[first] > 1)
-                found.append((name, size, one.values[first[at]].view(np.int64), at.astype(np.int32)))
-            yield batch.drop(columns=text).assign(**dict(zip(("name", "size", "shingles", "places"), map(list, zip(*found)))))
+                found.append((name, size, _parity(one.values) if len(at) else None, one.values[first[at]].view(np.int64), at.astype(np.int32)))
+            yield batch.drop(columns=text).assign(**dict(zip(("name", "size", "parity", "shingles", "places"), map(list, zip(*found)))))
 
     kept = docs.drop(text).schema.simpleString()[len("struct<"):-1]
-    return docs.mapInPandas(index, f"{kept}, name bigint, size int, shingles array<bigint>, places array<int>")
+    return docs.mapInPandas(index, f"{kept}, name bigint, size int, parity binary, shingles array<bigint>, places array<int>")
 
 
 def _sets_of(docs: DataFrame, text: str, width: int, indexed: DataFrame, names: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def _sets_of(docs: DataFrame, text: str, width: int, indexed: DataFrame, names:
 
 def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """``a, b, common``: pairs of sets in different groups that may be similar, and how many
-    lists they share, from index lists with ``shingle, name, size, at, group``."""
+    lists they share, from index lists with ``shingle, name, size, at, group, parity``."""
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in (*batches, None):
@@ -106,6 +114,7 @@ def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
             held = rows.iloc[whole:]
             edges = np.flatnonzero(np.diff(meeting[:whole])) + 1
             columns = [rows[c].to_numpy()[:whole] for c in ("name", "size", "at", "group", "part")]
+            columns.append(np.frombuffer(b"".join(rows["parity"].iloc[:whole]), dtype=np.uint64).reshape(whole, -1))
             found = [p for start, end in zip([0, *edges], [*edges, whole]) for p in _pairs_of_list(*(c[start:end] for c in columns), percent)]
             if found:
                 yield pd.DataFrame(np.concatenate(found), columns=["a", "b", "a_size", "b_size"])
@@ -114,18 +123,19 @@ def _meeting_pairs(lists: DataFrame, percent: int) -> DataFrame:
     dealt = lists.join(parts, "shingle").withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"),
-        "name", "size", "at", "group", F.when(F.col("part") != F.col("other"), F.col("part")).otherwise(-1).alias("part"))
+        "name", "size", "at", "group", "parity", F.when(F.col("part") != F.col("other"), F.col("part")).otherwise(-1).alias("part"))
     return (met.repartition("meeting").sortWithinPartitions("meeting", "at").mapInPandas(pairs, "a long, b long, a_size long, b_size long")
             .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("common"))
             .filter(_may_be_similar("common", "a_size", "b_size", percent)).drop("common"))
 
 
-def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np.ndarray, part: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np.ndarray, part: np.ndarray,
+                   parity: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """Pairs of one index list, sorted by position, whose positions let them be similar.
 
     Two sets share at most the lesser number of shingles before their places in the list,
     and the lesser number from there on. Of two blocks, the best case decides whether
-    their sets are looked at. Where two parts of a list meet, only pairs across them count.
+    their sets are looked at, and their parity maps settle what is left. Where two parts of a list meet, only pairs across them count.
     """
     rest = size - at
     starts = np.arange(0, len(name), BLOCK)
@@ -139,8 +149,11 @@ def _pairs_of_list(name: np.ndarray, size: np.ndarray, at: np.ndarray, group: np
             fits = (shared >= _needed(size[mine, None], size[None, other], percent)) & (group[mine, None] != group[None, other])
             fits &= (part[mine, None] != part[None, other]) | (part[mine, None] < 0)
             a, b = np.nonzero(np.triu(fits, 1) if i == j else fits)
+            a, b = a + start, b + starts[j]
+            most = size[a] + size[b] - 2 * _needed(size[a], size[b], percent)
+            near = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64) <= most
+            a, b = a[near], b[near]
             if len(a):
-                a, b = a + start, b + starts[j]
                 a, b = np.where(name[a] < name[b], a, b), np.where(name[a] < name[b], b, a)
                 yield np.stack([name[a], name[b], size[a], size[b]], axis=1)
 
@@ -207,7 +220,9 @@ def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percen
         lists = checkpoint(placed.join(mixed, "shingle", "left_semi"))
     links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
     near = near.dropDuplicates(["name"])
-    met = checkpoint(_meeting_pairs(lists, percent))
+    maps = indexed.filter("parity is not null").groupBy("name").agg(F.first("parity").alias("parity"))
+    maps = checkpoint(maps.join(lists.select("name").distinct(), "name", "left_semi"))
+    met = checkpoint(_meeting_pairs(join_small(lists, maps, "name", "inner", MAX_BROADCAST_ROWS), percent))
     sets = checkpoint(_sets_of(docs, text, width, indexed, met.select(F.col("a").alias("name")).union(met.select("b"))))
 
     # A shingle whose bit the other set lacks is not shared, which settles most pairs.
