@@ -10,7 +10,8 @@ most pairs before the exact comparison.
 The range join on the grid uses one more property of that distance. The segments are
 dealt into blocks, a few more than ``d``. A pair within distance ``d`` must agree on all
 coordinates of every block but ``d``, so it meets in the cell of at least one choice of
-the remaining blocks. Cells hold distinct fingerprints only, and a cell with very many of
+the remaining blocks. The more fingerprints there are, the more blocks are used, so that cells
+stay small. Cells hold distinct fingerprints only, and a cell with very many of
 them is cut into parts that meet pairwise, so no task holds an unbounded cell.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,10 @@ from natalis.sources.tables import checkpoint
 
 SEED = 42
 SEGMENTS = 32
-# Blocks of segments beyond the distance: a cell fixes this many blocks.
-SPARE_BLOCKS = 3
+# Blocks of segments beyond the distance, at least and at most: a cell fixes this many blocks.
+SPARE_BLOCKS = range(3, 9)
+# Moving a fingerprint to a cell takes about as long as comparing it with so many others.
+COMPARISONS_PER_MOVE = 100
 # Fingerprints of one cell that are compared in one piece.
 CELL_PART = 4_096
 # Shingles whose bits are counted at once, to bound the memory of a long text.
@@ -69,15 +73,25 @@ def add_fingerprints(docs: DataFrame, shingle: int, text: str = "text", name: st
     return docs.withColumn(name, of(F.col(text)))
 
 
-def _cells(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
+def spare_blocks(prints: int, distance: int) -> int:
+    """The number of spare blocks that takes the least work for so many different fingerprints."""
+    def work(spare: int) -> float:
+        # Two random segments have equal coordinates with probability 3/8.
+        others = prints * (3 / 8) ** (SEGMENTS * spare / (distance + spare))
+        return comb(distance + spare, spare) * (COMPARISONS_PER_MOVE + others)
+
+    return min(SPARE_BLOCKS, key=work)
+
+
+def _cells(prints: np.ndarray, distance: int, spare: int) -> Iterator[np.ndarray]:
     """For each choice of blocks, the cell of every fingerprint (hashed coordinates)."""
     pairs = (prints[:, None] >> np.arange(0, 64, 2, dtype=np.uint64)) & np.uint64(3)
     point = np.array([0, 1, 1, 2], dtype=np.uint8)[pairs]
-    blocks = np.array_split(np.arange(SEGMENTS), distance + SPARE_BLOCKS)
+    blocks = np.array_split(np.arange(SEGMENTS), distance + spare)
     powers = np.array([pow(3, i) for i in range(SEGMENTS)], dtype=np.uint64)
     # Coordinates are 0 to 2, so base-3 digits number the cells of a choice without collision.
     values = [(point[:, b].astype(np.uint64) * powers[b]).sum(axis=1, dtype=np.uint64) for b in blocks]
-    for chosen in combinations(values, SPARE_BLOCKS):
+    for chosen in combinations(values, spare):
         yield np.sum(chosen, axis=0, dtype=np.uint64)
 
 
@@ -108,11 +122,12 @@ def link_fingerprints(prints: DataFrame, distance: int, name: str = "fingerprint
     are connected through the links returned.
     """
     distinct = prints.select(F.col(name).alias("f")).filter("f is not null").distinct()
+    spare = spare_blocks(distinct.agg(F.approx_count_distinct("f")).first()[0], distance)
 
     def to_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             f = batch["f"].to_numpy()
-            for choice, cell in enumerate(_cells(f.view(np.uint64), distance)):
+            for choice, cell in enumerate(_cells(f.view(np.uint64), distance, spare)):
                 yield pd.DataFrame({"choice": np.int32(choice), "cell": cell.view(np.int64), "f": f})
 
     cells = distinct.mapInPandas(to_cells, "choice int, cell long, f long")

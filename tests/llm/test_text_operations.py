@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from natalis.llm import host_rules, quality_model
 from natalis.llm.page_text import extract_pages, read_blocks, text_of
 from natalis.llm.piece_encoding import PieceEncoder, encode_pieces
 from natalis.llm.sequence_packing import cut_pieces, pack_sequences, plan_sequences
-from natalis.llm.similar_texts import add_fingerprints, fingerprint, group_similar, keep_one_of_each
+from natalis.llm.similar_texts import SPARE_BLOCKS, _cells, add_fingerprints, fingerprint, group_similar, keep_one_of_each, spare_blocks
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 ODD = [None, "", "  Hello   world\n\tfoo ▁x  ", "a" * 3_000, "thethe" * 500, "日本 é😀<s>", "\x00\x1c\x85 Σ' 's it's", "=== -----", "Ünḯ ǅ"]
@@ -112,6 +113,28 @@ def test_groups_equal_brute_force(spark, texts):
     assert got == dict(enumerate(root))
 
 
+@pytest.mark.parametrize("spare", SPARE_BLOCKS)
+def test_near_fingerprints_meet_with_any_number_of_blocks(spare):
+    rng = random.Random(spare)
+    left = [rng.getrandbits(64) for _ in range(2_000)]
+    right = [x ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 3))) for x in left]
+    cells = zip(_cells(np.array(left, np.uint64), 3, spare), _cells(np.array(right, np.uint64), 3, spare))
+    assert np.any([a == b for a, b in cells], axis=0).all()
+
+
+def test_more_fingerprints_are_cut_into_more_blocks():
+    chosen = [spare_blocks(10 ** k, 3) for k in range(13)]
+    assert chosen == sorted(chosen) and chosen[0] == 3 and chosen[-1] > 5
+
+
+def test_fingerprint_bits_equal_a_plain_count():
+    for text in [*ODD, *random_texts(300), "a b c " * 200]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+        runs = [" ".join(words[i: i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        assert fingerprint(text, 3) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_fingerprints_and_one_of_each(spark, texts):
     assert fingerprint(None, 3) == fingerprint(" \n", 3) == 0
     assert fingerprint("A b", 3) == fingerprint("a  B", 3) != 0
