@@ -210,7 +210,7 @@ def link_sets(docs: DataFrame, indexed: DataFrame, text: str, width: int, percen
     for turn in count():
         found = checkpoint(_near_leaders(docs, indexed, lists, text, width, percent, turn))
         near = found if near is None else near.unionByName(found)
-        if found.count() * LEAST_GAIN < lists.select("name").distinct().count():
+        if found.count() * LEAST_GAIN <= lists.select("name").distinct().count():
             break
         links = near.select(F.col("name").alias("a"), F.col("leader").alias("b"))
         groups = checkpoint(connected_components(links, "a", "b"))
