@@ -19,9 +19,11 @@ SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 3
 
 def _span_columns(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
     """A count per pattern kind, the digest of their spans, and all spans as text."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
     base = F.filter(spans, lambda s: s["rank"] < len(kinds))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(kinds)]
+    counts = [count(kind).alias(f"n_{kind}") for kind in kinds]
     return [*counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(spans).alias("spans")]
 
 
