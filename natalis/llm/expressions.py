@@ -61,6 +61,12 @@ def find_spans(text: Column, pattern: str, group: int | None = None) -> Column:
     return F.when(text.rlike(pattern), bind(steps, number)).otherwise(empty)
 
 
+def in_order(spans: Column) -> Column:
+    """``spans`` by start, then by the rank of their kind."""
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s.alias("span")))
+    return F.transform(F.sort_array(keyed), lambda k: k["span"])
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined, in the order given."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

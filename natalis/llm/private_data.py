@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.components import connected_components
-from natalis.llm.expressions import bind, find_spans, replace_spans
+from natalis.llm.expressions import bind, find_spans, in_order, replace_spans
 from natalis.operators.joins import join_small
 from natalis.sources.tables import checkpoint
 
@@ -72,7 +72,7 @@ def find_entities(text: Column) -> Column:
     cards = F.filter(find_spans(whole, CARD), lambda s: bind(_digits(s["hit"]), lambda d: F.when(
         F.length(d).between(12, 19), _passes_luhn(d)).otherwise(False)))
     phones = F.filter(find_spans(whole, PHONE), lambda s: F.length(_digits(s["hit"])).between(9, 15))
-    return F.sort_array(F.concat(
+    return in_order(F.concat(
         tagged(find_spans(whole, EMAIL), 0), tagged(F.filter(find_spans(whole, ADDRESS), in_range), 1),
         tagged(cards, 2), tagged(phones, 3)))
 
@@ -177,7 +177,7 @@ def find_private_data(docs: DataFrame, text: str = "text", disclosure: float = 0
     def with_terms(known: Column) -> Column:
         found = F.filter(find_spans(whole, WORD), lambda s: F.array_contains("_terms", F.lower(s["hit"])) & ~F.exists(
             known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-        return F.sort_array(F.concat(known, F.transform(found, lambda s: F.struct(
+        return in_order(F.concat(known, F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), F.lit(4).alias("rank"), F.lit(KINDS[4]).alias("kind"),
             s["hit"].alias("hit")))))
 

@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalis.llm.expressions import bind, find_spans, replace_spans
+from natalis.llm.expressions import bind, find_spans, in_order, replace_spans
 
 ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
           r"([A-Za-z0-9+/_.=-]+)")
@@ -150,7 +150,7 @@ def find_secrets(text: Column) -> Column:
     assigned = F.filter(find_spans(whole, ASSIGN, 2), lambda s: F.length(s["part"]) >= 8)
     base = F.concat(tagged(assigned, 0), tagged(find_spans(whole, ACCESS), 1), tagged(find_spans(whole, HEX), 2))
     tokens = tagged(find_spans(whole, CANDIDATE), 3, True)
-    return bind(base, lambda known: F.sort_array(F.concat(known, F.filter(tokens, lambda t: t["chance"].isNotNull() & ~F.exists(
+    return bind(base, lambda known: in_order(F.concat(known, F.filter(tokens, lambda t: t["chance"].isNotNull() & ~F.exists(
         known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))))))
 
 
