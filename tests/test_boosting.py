@@ -1,11 +1,15 @@
 """Boosted trees against a plain search over all splits, on rows made up for the tests."""
 
+import os
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from natalis.operators.boosting import HistogramBoostedTrees, HistogramBoostedTreesModel
+from natalis.sources.tables import shared_root
 
 
 def made_up_rows(n, seed=4):
@@ -71,6 +75,15 @@ def test_trees_of_several_jobs_build_on_each_other(rows):
     assert np.allclose(scores(many, rows), plain_boosting(x, y, np.ones(len(y)), 28, 6), atol=1e-6)
 
 
+def test_tasks_exchange_sums_quickly_and_leave_no_files(spark, rows):
+    trees = HistogramBoostedTrees(rounds=12, maxLeaves=12, rowsPerTask=400)
+    begin = time.monotonic()
+    model = trees.fit(rows)
+    # A dozen trees take over 50 exchanges.
+    assert time.monotonic() - begin < 40 and len(model.trees()) == 12
+    assert not [name for name in os.listdir(shared_root(spark)) if name.startswith("boosting-")]
+
+
 def test_symmetric_trees_share_a_split_per_level(rows):
     model = HistogramBoostedTrees(rounds=3, symmetricDepth=4, smoothing=3.0).fit(rows)
     for tree in model.trees():
