@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from natalis.operators import latent_terms, retrieval
+from natalis.operators import latent_terms, retrieval, vector_index
 from natalis.operators.text import python_clean_text, split_text
 from natalis.operators.vector_index import indexed_knn_join
 from natalis.plans import corpus as C
@@ -178,3 +178,12 @@ def test_clean_text_sql(spark, which, request):
 def test_documents_from_pages_sql(spark, which, request):
     t = request.getfixturevalue(which)
     assert_same(C.documents_from_pages(spark, t), C.DOCUMENTS_FROM_PAGES_SQL, t)
+
+
+def test_a_query_is_sent_once_for_many_lists(spark, monkeypatch):
+    vectors = spark.range(600).selectExpr("id AS key", "transform(sequence(1, 8), i -> rand(3) + i * 0) AS vector").localCheckpoint()
+    index, written = vector_index.build_index(vectors, 600), []
+    monkeypatch.setattr(vector_index, "checkpoint", lambda df: written.append(df.cache()) or written[-1])
+    found = vector_index.search_index(index, vectors.withColumnRenamed("key", "query"), 3, len(index.centroids))
+    assert len(index.centroids) > 40 and written[0].count() == 600
+    assert found.filter("query = key").count() == 600 and found.count() == 600 * 3 * vector_index.SPARE
