@@ -1,6 +1,7 @@
 """Boosted trees against a plain search over all splits, on rows made up for the tests."""
 
 import os
+import threading
 import time
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from natalis.operators.boosting import HistogramBoostedTrees, HistogramBoostedTreesModel
+from natalis.operators.boosting import HistogramBoostedTrees, HistogramBoostedTreesModel, add_trees, leaves_of
+from natalis.operators.models import side_by_side
 from natalis.sources.tables import shared_root
 
 
@@ -102,3 +104,35 @@ def test_saved_trees_score_alike_and_odd_rows_have_a_result(spark, rows, tmp_pat
     assert set(scores(HistogramBoostedTrees(rounds=2).fit(rows.limit(0)), rows)) == {0.5}
     assert scores(HistogramBoostedTrees(rounds=2).fit(rows.filter("label = 1")), rows).min() > 0.999
     assert model.transform(rows.limit(0)).count() == 0
+
+
+def random_tree(rng, leaves):
+    feature, cut, left, right = [-1], [0.0], [-1], [-1]
+    while feature.count(-1) < leaves:
+        node = int(rng.choice([n for n, f in enumerate(feature) if f < 0]))
+        feature[node], cut[node], left[node], right[node] = int(rng.integers(0, 3)), float(rng.integers(0, 9)), len(feature), len(feature) + 1
+        for field, value in ((feature, -1), (cut, 0.0), (left, -1), (right, -1)):
+            field += [value, value]
+    return tuple(map(np.array, (feature, cut, left, right)))
+
+
+def test_rows_reach_the_same_leaves_all_at_once():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 10, (5_000, 3)).astype(float)
+    x[::7, 1] = np.nan
+    trees = [(*random_tree(rng, leaves), rng.random(2 * leaves)) for leaves in (1, 2, 31, 64, 80)]
+    margin, expected = np.zeros(len(x)), np.zeros(len(x))
+    add_trees(margin, x, trees)
+    for *tree, value in trees:
+        expected += value[leaves_of(x, *tree)]
+    assert (margin == expected).all()
+
+
+def test_fits_run_at_the_same_time_and_keep_their_order(spark):
+    together = threading.Barrier(3, timeout=30)
+
+    def fit(n):
+        together.wait()
+        return spark.range(n).count()
+
+    assert side_by_side(spark, [lambda n=n: fit(n) for n in (3, 1, 2)]) == [3, 1, 2]
