@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from natalis.operators.boosting import HistogramBoostedTrees, HistogramBoostedTreesModel, add_trees, leaves_of
+from natalis.operators.boosting import MAX_CUTS, HistogramBoostedTrees, HistogramBoostedTreesModel, TreeGrower, add_trees, leaves_of
 from natalis.operators.models import side_by_side
 from natalis.sources.tables import shared_root
 
@@ -86,6 +86,25 @@ def test_tasks_exchange_sums_quickly_and_leave_no_files(spark, rows):
     assert not [name for name in os.listdir(shared_root(spark)) if name.startswith("boosting-")]
 
 
+def test_values_that_no_cut_tells_apart_are_counted_as_one(spark):
+    df = spark.range(3_000).select(array_to_vector(F.array(F.col("id") / 7)).alias("features"), (F.col("id") % 2).alias("label"))
+    counted, (cuts,), *_ = HistogramBoostedTrees()._counted(df)
+    assert len(cuts) <= MAX_CUTS and counted.count() <= len(cuts) + 1
+    assert counted.agg(F.sum("rows"), F.sum("positive")).first() == (3_000, 1_500)
+
+
+def test_features_counted_together_give_the_sums_of_each():
+    rng = np.random.default_rng(5)
+    sizes = [40, 3, 3, 1, 30, 60, 3]
+    codes = np.column_stack([rng.integers(0, size, 8_000) for size in sizes]).astype(np.uint8)
+    values = [rng.normal(size=8_000), rng.random(8_000), np.ones(8_000)]
+    grower = TreeGrower(codes, values[2], sizes, lambda sums: sums, 31, 0, 20, 1e-3)
+    some = np.flatnonzero(rng.random(8_000) < 0.3)
+    plain = [np.concatenate([np.bincount(codes[some, f], v[some], minlength=size) for f, size in enumerate(sizes)]) for v in values]
+    assert 1 < len(grower.cells) < len(sizes)
+    np.testing.assert_allclose(grower._histograms([some], values)[0], np.column_stack(plain), atol=1e-9)
+
+
 def test_symmetric_trees_share_a_split_per_level(rows):
     model = HistogramBoostedTrees(rounds=3, symmetricDepth=4, smoothing=3.0).fit(rows)
     for tree in model.trees():
