@@ -93,6 +93,16 @@ def test_values_that_no_cut_tells_apart_are_counted_as_one(spark):
     assert counted.agg(F.sum("rows"), F.sum("positive")).first() == (3_000, 1_500)
 
 
+def test_fits_with_several_settings_count_the_rows_once(rows, monkeypatch):
+    settings = [{"rounds": 3, "maxLeaves": 4}, {"rounds": 2, "learningRate": 0.3}, {"rounds": 2, "symmetricDepth": 2, "smoothing": 3.0}]
+    alone = [HistogramBoostedTrees(**one).fit(rows) for one in settings]
+    calls, count = [], HistogramBoostedTrees._counted
+    monkeypatch.setattr(HistogramBoostedTrees, "_counted", lambda *given: calls.append(given) or count(*given))
+    together = [fit() for fit in HistogramBoostedTrees().fits(rows, settings)]
+    assert len(calls) == 1
+    assert [m.getOrDefault("nodes") for m in together] == [m.getOrDefault("nodes") for m in alone]
+
+
 def test_features_counted_together_give_the_sums_of_each():
     rng = np.random.default_rng(5)
     sizes = [40, 3, 3, 1, 30, 60, 3]
