@@ -7,8 +7,10 @@ import time
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from natalis.operators import boosting
 from natalis.operators.boosting import MAX_CUTS, HistogramBoostedTrees, HistogramBoostedTreesModel, TreeGrower, add_trees, leaves_of
 from natalis.operators.models import side_by_side
 from natalis.sources.tables import shared_root
@@ -93,6 +95,25 @@ def test_values_that_no_cut_tells_apart_are_counted_as_one(spark):
     assert counted.agg(F.sum("rows"), F.sum("positive")).first() == (3_000, 1_500)
 
 
+def test_rows_with_equal_features_are_binned_once(rows, monkeypatch):
+    seen, binned = [], boosting._binned
+    monkeypatch.setattr(boosting, "_binned", lambda df, cuts: seen.append(df.count()) or binned(df, cuts))
+    counted, *_ = HistogramBoostedTrees(weightCol="w")._counted(rows)
+    x, y, w = made_up_rows(3_000)
+    assert seen == [len(np.unique(x, axis=0))] and seen[0] < 3_000
+    assert counted.agg(F.sum("rows"), F.sum("weight"), F.sum("positive")).first() == (3_000, w.sum(), (w * y).sum())
+
+
+def test_sparse_and_dense_vectors_score_alike(spark, rows):
+    model = HistogramBoostedTrees(rounds=2).fit(rows)
+    x, *_ = made_up_rows(500)
+    sparse = [Vectors.sparse(x.shape[1], np.flatnonzero(a), a[a != 0]) for a in x]
+    mixed = [(i, s if i % 3 else Vectors.dense(a)) for i, (s, a) in enumerate(zip(sparse, x))]
+    dense = [(i, Vectors.dense(a)) for i, a in enumerate(x)]
+    found, only_sparse, expected = (scores(model, spark.createDataFrame(v, ["k", "features"])) for v in (mixed, list(enumerate(sparse)), dense))
+    assert (found == expected).all() and (only_sparse == expected).all()
+
+
 def test_fits_with_several_settings_count_the_rows_once(rows, monkeypatch):
     settings = [{"rounds": 3, "maxLeaves": 4}, {"rounds": 2, "learningRate": 0.3}, {"rounds": 2, "symmetricDepth": 2, "smoothing": 3.0}]
     alone = [HistogramBoostedTrees(**one).fit(rows) for one in settings]
