@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from natalis.operators.features import SortedCategoryIndexer
 from natalis.plans import modeling as M
 from natalis.plans import training_data as T
 
@@ -126,3 +127,13 @@ def test_tuning_keeps_the_best_setting(spark, tables):
     model, threshold = M.models.load_model(spark, path)
     valid = M.models.score(model, M.split_training_rows(spark, tables).filter("is_validation")).toPandas()
     assert threshold == best.threshold and ((valid.score > threshold) & (valid.PESO_BAIXO == 1)).sum() == best.tp
+
+
+def test_a_category_is_searched_once_per_row(spark, capsys):
+    df = spark.createDataFrame([(3.0,), (1.0,), (7.0,), (None,)], "c double")
+    model = SortedCategoryIndexer(inputCols=["c"], outputCols=["slot"]).fit(df.filter("c < 5"))
+    found = model.transform(df)
+    assert [tuple(r) for r in found.select("slot", "slot_idx").collect()] == [(1, 1.0), (0, 0.0), (None, 2.0), (None, 2.0)]
+    capsys.readouterr()
+    found.select("slot_idx").explain()
+    assert capsys.readouterr().out.count("array_position(") == 1
